@@ -1,3 +1,101 @@
-"""modeling jobs."""
+"""Jobs for model inputs, metrics, trained models, explanations and audits."""
 
-JOBS: dict = {}
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlens.functions.columns import outcome_label, patient_age
+from cohortlens.operators import encoding, flags, metrics
+from cohortlens.operators import features as feat
+from cohortlens.plans.cohort import features_table, source
+
+# Numeric feature columns scored on their own by feature_auc.
+AUC_FEATURES = ("AGE", "GENDER", "HEALTHCARE_EXPENSES", "INCOME", "ICU_VISITS",
+                "CONDITION_COUNT", "MEDICATION_COUNT", "DIASTOLIC_BLOOD_PRESSURE", "HEART_RATE",
+                "SYSTOLIC_BLOOD_PRESSURE")
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.age_outcome(source(spark, data_dir, "patients"))
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer codes of race and ethnicity labels ('unknown' for NULL)."""
+    return encoding.category_codes(source(spark, data_dir, "patients", ["RACE", "ETHNICITY"]))
+
+
+def one_hot_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race and ethnicity as the model's fixed 0/1 indicator columns."""
+    return encoding.one_hot(source(spark, data_dir, "patients", ["Id", "RACE", "ETHNICITY"]))
+
+
+def coded_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with race and ethnicity replaced by their codes."""
+    f = features_table(spark, data_dir)
+    return encoding.apply_codes(f, encoding.category_codes(f))
+
+
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored model inputs (cohort mean, population deviation) in long form."""
+    coded = coded_features(spark, data_dir)
+    z = encoding.standardize(coded, encoding.scaling_stats(coded))
+    return encoding.to_long(z, "Id", feat.MODEL_INPUTS)
+
+
+def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 train/test fold per patients row, stratified by outcome."""
+    return encoding.stratified_split(_labels(spark, data_dir))
+
+
+def class_weight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts with balanced and positive-class weights."""
+    return encoding.class_weights(_labels(spark, data_dir))
+
+
+def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of each numeric feature as a mortality score."""
+    f = features_table(spark, data_dir)
+    long = encoding.to_long(f.withColumn("_y", F.col("DECEASED")), "_y", AUC_FEATURES,
+                            value="score")
+    return metrics.roc_auc(long, "_y", "score", ["feature"])
+
+
+def age_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of age as a mortality score."""
+    return metrics.roc_curve(_labels(spark, data_dir), "DECEASED", "AGE")
+
+
+def age_auc_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of age within each race group, with the best-worst gap."""
+    pats = source(spark, data_dir, "patients", ["BIRTHDATE", "DEATHDATE", "RACE"])
+    rows = pats.where(F.col("RACE").isNotNull()).select(
+        F.col("RACE").alias("group"), patient_age("BIRTHDATE", "DEATHDATE").alias("AGE"),
+        outcome_label("DEATHDATE").alias("DECEASED"))
+    per_group = metrics.roc_auc(rows, "DECEASED", "AGE", ["group"])
+    return metrics.auc_disparity(per_group)
+
+
+def patient_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain-language risk drivers per patient."""
+    return flags.risk_flags(features_table(spark, data_dir))
+
+
+def risk_flag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report of 'any risk flag' as a screen for death."""
+    return metrics.classification_report(flags.flagged(features_table(spark, data_dir)),
+                                         "DECEASED", "flagged")
+
+
+JOBS = {
+    "category_codes": category_codes,
+    "one_hot_demographics": one_hot_demographics,
+    "standardized_features": standardized_features,
+    "stratified_holdout_split": stratified_holdout_split,
+    "class_weight_table": class_weight_table,
+    "feature_auc": feature_auc,
+    "age_roc_curve": age_roc_curve,
+    "age_auc_by_group": age_auc_by_group,
+    "patient_risk_flags": patient_risk_flags,
+    "risk_flag_confusion": risk_flag_confusion,
+}
