@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import outcome_label, patient_age
+from cohortlens.ml import tabular, text_model, treeshap
+from cohortlens.ml.common import death_probability, split_metrics
+
+from cohortlens.functions.columns import dashboard_risk_tier, outcome_label, patient_age
 from cohortlens.operators import encoding, flags, metrics
 from cohortlens.operators import features as feat
 from cohortlens.plans.cohort import features_table, source
+from cohortlens.plans.store import Store
 
 # Numeric feature columns scored on their own by feature_auc.
 AUC_FEATURES = ("AGE", "GENDER", "HEALTHCARE_EXPENSES", "INCOME", "ICU_VISITS",
@@ -87,6 +94,314 @@ def risk_flag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "DECEASED", "flagged")
 
 
+# ---------------------------------------------------------------- trained models
+
+BOOSTED = "models/boosted"
+BOOSTED_TREES = "models/boosted_trees"
+LOGISTIC = "models/logistic"
+FOREST = "models/forest"
+MODEL_NAMES = {"boosted": "Boosted Trees", "logistic": "Logistic Regression",
+               "forest": "Random Forest"}
+
+
+def _model_done(store: Store, name: str) -> bool:
+    return store.has_table(f"{name}.info")
+
+
+def _save_model(store: Store, name: str, model, info: dict) -> None:
+    model.write().overwrite().save(store.path(name))
+    rows = [(k, None if v is None else str(v)) for k, v in sorted(info.items())]
+    store.write(f"{name}.info", store.spark.createDataFrame(rows, "key string, value string"))
+
+
+def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded feature rows with their train/test fold (seed 42, 20% test)."""
+    coded = coded_features(spark, data_dir)
+    folds = encoding.stratified_split(_labels(spark, data_dir)).dropDuplicates(["Id"])
+    return coded.join(folds.select("Id", "fold"), "Id")
+
+
+def ensure_boosted(spark: SparkSession, data_dir: str) -> Store:
+    """Train and store the boosted model, its importances and scores, once per snapshot."""
+    store = Store(spark, data_dir)
+    if _model_done(store, BOOSTED):
+        return store
+    rows = split_features(spark, data_dir)
+    stored_rows = store.write("model_input", rows)
+    train = stored_rows.where(F.col("fold") == "train")
+    model, info = tabular.train_boosted(train)
+    gbt = model.stages[-1]
+    gbt.write().overwrite().save(store.path(BOOSTED_TREES))
+    importances = gbt.featureImportances.toArray().tolist()
+    imp = spark.createDataFrame([(f, float(v)) for f, v in zip(feat.MODEL_INPUTS, importances)],
+                                "feature string, importance double")
+    ordered = [F.col("importance").desc(), F.col("feature").asc()]
+    store.write("boosted_importance", imp.select(
+        "feature", "importance", F.row_number().over(Window.orderBy(*ordered)).cast("int")
+        .alias("rank")))
+    store.write("boosted_features", spark.createDataFrame(
+        [(c, i) for i, c in enumerate(feat.MODEL_INPUTS)], "feature string, position int"))
+    store.write("category_codes", encoding.category_codes(features_table(spark, data_dir)))
+    raw = features_table(spark, data_dir).select("Id", F.col("RACE").alias("RACE_LABEL"),
+                                                 F.col("ETHNICITY").alias("ETHNICITY_LABEL"))
+    scored = death_probability(model, stored_rows)
+    keep = scored.select("Id", "DECEASED", "fold", "probability")
+    labelled = keep.join(raw.dropDuplicates(["Id"]), "Id")
+    store.write("boosted_scores", labelled)
+    _save_model(store, BOOSTED, model, info)
+    return store
+
+
+def train_mortality_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (once) the boosted model and report train and test AUC."""
+    store = ensure_boosted(spark, data_dir)
+    return store.table("boosted_metrics", lambda: split_metrics(store.read("boosted_scores")))
+
+
+def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised split-gain importance of each input of the boosted model."""
+    return ensure_boosted(spark, data_dir).read("boosted_importance")
+
+
+def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ensure_boosted(spark, data_dir).read("boosted_scores").where(F.col("fold") == "test")
+
+
+def model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted model at the 0.5 threshold on the test fifth."""
+    test = _test_scores(spark, data_dir).withColumn(
+        "pred", (F.col("probability") >= 0.5).cast("int"))
+    return metrics.classification_report(test, "DECEASED", "pred")
+
+
+def model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the boosted model on the test fifth."""
+    return metrics.roc_curve(_test_scores(spark, data_dir), "DECEASED", "probability")
+
+
+def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual vs predicted mortality by race and by ethnicity, whole cohort."""
+    store = ensure_boosted(spark, data_dir)
+    scored = store.read("boosted_scores")
+    parts = []
+    for attribute, col in (("race", "RACE_LABEL"), ("ethnicity", "ETHNICITY_LABEL")):
+        report = (scored.where(F.col(col).isNotNull()).groupBy(col).agg(
+            F.avg("DECEASED").alias("actual_mortality"),
+            F.avg("probability").alias("predicted_mortality"),
+            F.count(F.lit(1)).alias("count")))
+        stored = store.write(f"fairness_{attribute}", report)
+        parts.append(stored.select(F.lit(attribute).alias("attribute"),
+                                   F.col(col).alias("group"), "actual_mortality",
+                                   "predicted_mortality", "count"))
+    return parts[0].unionByName(parts[1])
+
+
+def group_auc_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-model AUC per race group on held-out patients, with the gap."""
+    test = _test_scores(spark, data_dir).where(F.col("RACE_LABEL").isNotNull())
+    per_group = metrics.roc_auc(test.withColumnRenamed("RACE_LABEL", "group"),
+                                "DECEASED", "probability", ["group"])
+    return metrics.auc_disparity(per_group)
+
+
+def ensure_baselines(spark: SparkSession, data_dir: str) -> Store:
+    """Train and store the logistic and forest baselines on the boosted split."""
+    store = ensure_boosted(spark, data_dir)
+    if _model_done(store, LOGISTIC) and _model_done(store, FOREST):
+        return store
+    train = store.read("model_input").where(F.col("fold") == "train")
+    _save_model(store, LOGISTIC, tabular.train_logistic(train), {"model": "logistic"})
+    _save_model(store, FOREST, tabular.train_forest(train), {"model": "forest"})
+    return store
+
+
+def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC leaderboard on the test fifth: forest, boosted trees, logistic regression."""
+    store = ensure_baselines(spark, data_dir)
+
+    def build():
+        test = store.read("model_input").where(F.col("fold") == "test")
+        parts = []
+        for key, path in (("forest", FOREST), ("boosted", BOOSTED), ("logistic", LOGISTIC)):
+            scored = death_probability(PipelineModel.load(store.path(path)), test)
+            auc = metrics.roc_auc(scored, "DECEASED", "probability")
+            parts.append(auc.select(F.lit(MODEL_NAMES[key]).alias("Model"),
+                                    F.col("auc").alias("AUC")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    return store.table("model_leaderboard", build)
+
+
+def explain_mortality_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact per-patient, per-feature tree attributions (log-odds) with feature values."""
+    store = ensure_boosted(spark, data_dir)
+
+    def build():
+        trees = treeshap.load_trees(spark, store.path(BOOSTED_TREES))
+        rows = store.read("model_input")
+        return treeshap.attributions(rows, trees, list(feat.MODEL_INPUTS))
+
+    return store.table("boosted_attributions", build)
+
+
+def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute attribution over all patients."""
+    store = Store(spark, data_dir)
+    shap = explain_mortality_attributions(spark, data_dir)
+
+    def build():
+        agg = shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_shap"))
+        ordered = [F.col("mean_shap").desc(), F.col("feature").asc()]
+        return agg.select("feature", "mean_shap",
+                          F.row_number().over(Window.orderBy(*ordered)).cast("int").alias("rank"))
+
+    return store.table("mean_abs_attribution", build)
+
+
+# ---------------------------------------------------------------- text and fusion
+
+TEXT = "models/text"
+STACKER = "models/stacker"
+BLEND_WEIGHTS = (0.7, 0.3)
+STACK_INPUTS = ("p_boosted", "p_text")
+
+
+def ensure_text(spark: SparkSession, data_dir: str) -> Store:
+    """Train and store the note-text model, its vocabulary and top terms, once."""
+    from cohortlens.plans.notes import note_patient_labels
+
+    store = Store(spark, data_dir)
+    if _model_done(store, TEXT):
+        return store
+    rows = note_patient_labels(spark, data_dir).withColumn(
+        "_key", F.concat_ws("|", F.col("note_id").cast("string"), F.col("Id")))
+    folds = encoding.stratified_split(rows.select("_key", "DECEASED"), key="_key")
+    tagged = rows.join(folds.dropDuplicates(["_key"]).select("_key", "fold"), "_key")
+    stored = store.write("text_input", tagged.drop("_key"))
+    train = stored.where(F.col("fold") == "train")
+    model, vocab = text_model.train_text_model(train)
+    store.write("text_vocabulary", vocab)
+    coef = spark.createDataFrame(text_model.coefficients(model), "word string, coefficient double")
+    ordered = [F.col("coefficient").desc(), F.col("word").asc()]
+    top = coef.orderBy(*ordered).limit(15)
+    store.write("text_top_terms", top.select(
+        "word", "coefficient", F.row_number().over(Window.orderBy(*ordered)).cast("int").alias("rank")))
+    scored = death_probability(model, stored.withColumn("text", F.col("transcription")))
+    store.write("text_scores", scored.select("note_id", "Id", "DECEASED", "fold", "probability"))
+    _save_model(store, TEXT, model, {"input": "text"})
+    return store
+
+
+def train_notes_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (once) the TF-IDF text model; train and test AUC."""
+    store = ensure_text(spark, data_dir)
+    return store.table("text_metrics", lambda: split_metrics(store.read("text_scores")))
+
+
+def text_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 terms with the largest signed coefficient of the text model."""
+    return ensure_text(spark, data_dir).read("text_top_terms")
+
+
+def patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``Id, DECEASED, fold, p_boosted, p_text, text`` for every feature row."""
+    from cohortlens.plans.notes import patient_note_text
+
+    store = ensure_text(spark, data_dir)
+    ensure_boosted(spark, data_dir)
+
+    def build():
+        boosted = store.read("boosted_scores").select(
+            "Id", "DECEASED", "fold", F.col("probability").alias("p_boosted"))
+        texts = patient_note_text(spark, data_dir)
+        model = PipelineModel.load(store.path(TEXT))
+        p_text = death_probability(model, texts, "p_text").select("Id", "p_text", "text")
+        return boosted.join(p_text, "Id", "left")
+
+    return store.table("patient_scores", build)
+
+
+def ensure_stacker(spark: SparkSession, data_dir: str) -> Store:
+    """Fit and store the stacker on scores of rows not used by either model."""
+    store = Store(spark, data_dir)
+    scores = patient_scores(spark, data_dir)
+    if _model_done(store, STACKER):
+        return store
+    text_train_ids = store.read("text_input").where(F.col("fold") == "train").select("Id").distinct()
+    held_out = (scores.where(F.col("fold") == "test").drop("fold")
+                .join(text_train_ids, "Id", "left_anti"))
+    folds = encoding.stratified_split(held_out.select("Id", "DECEASED"))
+    rows = held_out.join(folds.dropDuplicates(["Id"]).select("Id", "fold"), "Id")
+    stored = store.write("stacker_input", rows)
+    weighted = encoding.with_balanced_weight(stored.where(F.col("fold") == "train"))
+    vec = VectorAssembler(inputCols=list(STACK_INPUTS), outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                            maxIter=100)
+    model = Pipeline(stages=[vec, lr]).fit(weighted.withColumn("label", F.col("DECEASED").cast("double")))
+    _save_model(store, STACKER, model, {"inputs": ",".join(STACK_INPUTS),
+                                        "trained_on": "held-out scores, stacker train fold"})
+    return store
+
+
+def _blend(a: str = "p_boosted", b: str = "p_text"):
+    return F.lit(BLEND_WEIGHTS[0]) * F.col(a) + F.lit(BLEND_WEIGHTS[1]) * F.col(b)
+
+
+def train_fusion_stacker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of boosted, text, fixed blend and stacked scores on the stacker's test rows."""
+    store = ensure_stacker(spark, data_dir)
+
+    def build():
+        model = PipelineModel.load(store.path(STACKER))
+        test = death_probability(model, store.read("stacker_input").where(F.col("fold") == "test"),
+                                 "p_fusion").withColumn("p_blend", _blend())
+        parts = []
+        for name, col in (("Boosted Trees", "p_boosted"), ("NLP", "p_text"),
+                          ("Blend 0.7/0.3", "p_blend"), ("Fusion", "p_fusion")):
+            auc = metrics.roc_auc(test, "DECEASED", col)
+            parts.append(auc.select(F.lit(name).alias("Model"), F.col("auc").alias("AUC"),
+                                    F.lit("stacker test").alias("split")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    return store.table("fusion_comparison", build).select("Model", "AUC")
+
+
+def blend_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient: boosted, text and 0.7/0.3 blended probability."""
+    scores = patient_scores(spark, data_dir).dropDuplicates(["Id"])
+    return scores.select("Id", "p_boosted", "p_text", _blend().alias("p_blend"))
+
+
+def ensemble_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model's probability per patient, with percent and risk tier."""
+    store = ensure_stacker(spark, data_dir)
+    ensure_baselines(spark, data_dir)
+    base = store.read("model_input").dropDuplicates(["Id"])
+    scores = patient_scores(spark, data_dir).dropDuplicates(["Id"]).select(
+        "Id", "p_boosted", "p_text", "text")
+    rows = base.join(scores, "Id")
+    logistic = death_probability(PipelineModel.load(store.path(LOGISTIC)), rows, "p_logistic")
+    forest = death_probability(PipelineModel.load(store.path(FOREST)), logistic, "p_forest")
+    fused = death_probability(PipelineModel.load(store.path(STACKER)), forest, "p_fusion")
+    blank = F.trim(F.coalesce(F.col("text"), F.lit(""))) == ""
+    pairs = F.array(
+        F.struct(F.lit("Boosted Trees").alias("model"), F.col("p_boosted").alias("probability")),
+        F.struct(F.lit("Logistic Regression").alias("model"), F.col("p_logistic").alias("probability")),
+        F.struct(F.lit("Random Forest").alias("model"), F.col("p_forest").alias("probability")),
+        F.struct(F.lit("Fusion").alias("model"), F.col("p_fusion").alias("probability")),
+        F.when(~blank, F.struct(F.lit("NLP").alias("model"), F.col("p_text").alias("probability"))))
+    long = fused.select("Id", F.explode(F.array_compact(pairs)).alias("s")).select("Id", "s.*")
+    pct = F.least(F.greatest(F.col("probability") * 100.0, F.lit(0.0)), F.lit(99.9))
+    return long.select("Id", "model", "probability", pct.alias("percent"),
+                       dashboard_risk_tier("probability").alias("tier"))
+
+
 JOBS = {
     "category_codes": category_codes,
     "one_hot_demographics": one_hot_demographics,
@@ -98,4 +413,18 @@ JOBS = {
     "age_auc_by_group": age_auc_by_group,
     "patient_risk_flags": patient_risk_flags,
     "risk_flag_confusion": risk_flag_confusion,
+    "train_mortality_boosted": train_mortality_boosted,
+    "boosted_feature_importance": boosted_feature_importance,
+    "model_classification_report": model_classification_report,
+    "model_roc_curve": model_roc_curve,
+    "fairness_audit": fairness_audit,
+    "group_auc_audit": group_auc_audit,
+    "train_baseline_models": train_baseline_models,
+    "explain_mortality_attributions": explain_mortality_attributions,
+    "mean_abs_attribution": mean_abs_attribution,
+    "train_notes_text_model": train_notes_text_model,
+    "text_top_terms": text_top_terms,
+    "train_fusion_stacker": train_fusion_stacker,
+    "blend_risk_scores": blend_risk_scores,
+    "ensemble_patient_scores": ensemble_patient_scores,
 }
