@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Sampled keys per bucket when choosing bounds, and the bucket-count ceiling.
 SAMPLES_PER_BUCKET = 32
 MAX_BUCKETS = 4096
+# Inputs of at most this many rows (distinct keys) form one bucket: a task
+# then holds at most this many small rows, and no sampling job is needed.
+SINGLE_BUCKET_ROWS = 100_000
 # Up to this many distinct (group, value) rows, exact quantiles use Spark's
 # percentile aggregate with a frequency column: its state is one entry per
 # distinct value, so this is the proven bound on what a task holds.
@@ -85,6 +88,10 @@ def running_totals(df: DataFrame, order_cols: list[str], weights: list[str],
     group_cols = list(group_cols or [])
     key_cols = group_cols + list(order_cols)
     nb = num_buckets or _default_buckets(df)
+    if num_buckets is None:
+        rows = df.count() if rows is None else rows
+        if rows <= SINGLE_BUCKET_ROWS:
+            nb = 1
     bounds = bucket_bounds(df, key_cols, nb, seed, rows)
     tagged = df.withColumn("_bucket", bucket_of(df, key_cols, bounds))
 

@@ -68,7 +68,7 @@ def distinct_notes(notes: DataFrame) -> DataFrame:
 
 
 def tokens_and_terms(notes: DataFrame, stop_words: list[str] | None = None,
-                     text_col: str = "transcription") -> DataFrame:
+                     text_col: str = "transcription", bigrams: bool = True) -> DataFrame:
     """Adds ``terms``: kept unigrams followed by bigrams of consecutive kept tokens."""
     stop = default_stop_words() if stop_words is None else list(stop_words)
     toks = notes.withColumn(
@@ -76,15 +76,18 @@ def tokens_and_terms(notes: DataFrame, stop_words: list[str] | None = None,
                                         F.lit(TOKEN_PATTERN), 0))
     kept = StopWordsRemover(inputCol="_tokens", outputCol="_kept", stopWords=stop,
                             caseSensitive=True).transform(toks)
+    if not bigrams:
+        return kept.withColumn("terms", F.col("_kept")).drop("_tokens", "_kept")
     grams = NGram(n=2, inputCol="_kept", outputCol="_bigrams").transform(kept)
     return grams.withColumn("terms", F.concat("_kept", "_bigrams")).drop(
         "_tokens", "_kept", "_bigrams")
 
 
-def note_terms(notes: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
+def note_terms(notes: DataFrame, stop_words: list[str] | None = None,
+               bigrams: bool = True) -> DataFrame:
     """``note_id, term, count`` over distinct notes."""
     with_terms = tokens_and_terms(distinct_notes(notes).select("note_id", "transcription"),
-                                  stop_words)
+                                  stop_words, bigrams=bigrams)
     return (with_terms.select("note_id", F.explode("terms").alias("term"))
             .groupBy("note_id", "term").agg(F.count(F.lit(1)).alias("count")))
 

@@ -7,7 +7,7 @@ from cohortlens.plans import cohort
 
 def jobs() -> dict:
     """Job name -> function of ``(spark, data_dir)`` returning a DataFrame."""
-    from cohortlens.plans import modeling, notes, scoring
+    from cohortlens.plans import modeling, notes, pipeline, scoring
 
     table = {
         "build_patient_features": cohort.build_patient_features,
@@ -58,4 +58,5 @@ def jobs() -> dict:
     table.update(notes.JOBS)
     table.update(modeling.JOBS)
     table.update(scoring.JOBS)
+    table.update(pipeline.JOBS)
     return table

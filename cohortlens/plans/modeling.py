@@ -94,6 +94,27 @@ def risk_flag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "DECEASED", "flagged")
 
 
+def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced L2 (C = 1) logistic regression on the whole standardised cohort.
+
+    Minimises ``|w|^2 / 2 + sum(weight * logloss)`` with an unpenalised
+    intercept; MLlib's objective with ``regParam = 1 / sum(weight)`` and no
+    internal standardisation has the same optimum.
+    """
+    coded = coded_features(spark, data_dir)
+    z = encoding.standardize(coded, encoding.scaling_stats(coded))
+    weighted = encoding.with_balanced_weight(z)
+    total_w = weighted.agg(F.sum("weight")).first()[0]
+    vec = VectorAssembler(inputCols=list(feat.MODEL_INPUTS), outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                            regParam=1.0 / total_w, elasticNetParam=0.0, standardization=False,
+                            maxIter=10000, tol=1e-14)
+    model = lr.fit(vec.transform(weighted).withColumn("label", F.col("DECEASED").cast("double")))
+    rows = [(c, float(w)) for c, w in zip(feat.MODEL_INPUTS, model.coefficients.toArray())]
+    rows.append(("intercept", float(model.intercept)))
+    return spark.createDataFrame(rows, "feature string, coefficient double")
+
+
 # ---------------------------------------------------------------- trained models
 
 BOOSTED = "models/boosted"
@@ -404,6 +425,7 @@ def ensemble_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = {
     "category_codes": category_codes,
+    "logistic_coefficients": logistic_coefficients,
     "one_hot_demographics": one_hot_demographics,
     "standardized_features": standardized_features,
     "stratified_holdout_split": stratified_holdout_split,
