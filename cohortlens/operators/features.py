@@ -175,16 +175,23 @@ def fill_with_medians(unfilled: DataFrame, medians: DataFrame,
 def patient_features(patients: DataFrame, encounters: DataFrame, conditions: DataFrame,
                      medications: DataFrame, observations: DataFrame,
                      as_of: str = DEFAULT_AS_OF,
-                     labs: tuple[str, ...] = FEATURE_VITALS) -> DataFrame:
+                     labs: tuple[str, ...] = FEATURE_VITALS,
+                     stage=None) -> DataFrame:
     """The feature table: one row per patients row, 14 columns.
 
     Order of steps: counts without rows become 0; each NULL in AGE,
     HEALTHCARE_EXPENSES, INCOME and the vitals takes the column's exact median
     over all rows (AGE rounded down); diastolic pressure is clamped to
     [40, 150]; GENDER is coded M -> 0, F -> 1, else 0.
+
+    The unfilled rows feed both the medians and the fill.  ``stage``, when
+    given, materialises them once (for example by writing a table) so the
+    event tables are scanned and aggregated once rather than twice.
     """
     unfilled = unfilled_features(patients, encounters, conditions, medications,
                                  observations, as_of, labs)
+    if stage is not None:
+        unfilled = stage(unfilled)
     columns = fill_columns(labs)
     medians = feature_medians(unfilled, columns)
     filled = fill_with_medians(unfilled, medians, columns)

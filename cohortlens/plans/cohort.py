@@ -29,11 +29,17 @@ def source(spark: SparkSession, data_dir: str, name: str,
 
 def compute_features(spark: SparkSession, data_dir: str,
                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The feature table as a lazy plan over the five source tables."""
+    """The feature table over the five source tables.
+
+    The per-patient rows before the median fill are written to the store
+    once; medians and the fill read that narrow table.
+    """
+    store = Store(spark, data_dir)
     return feat.patient_features(
         source(spark, data_dir, "patients"), source(spark, data_dir, "encounters"),
         source(spark, data_dir, "conditions"), source(spark, data_dir, "medications"),
-        source(spark, data_dir, "observations"), as_of)
+        source(spark, data_dir, "observations"), as_of,
+        stage=lambda df: store.write(f"{FEATURES}_unfilled", df))
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +53,12 @@ def build_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.unfilled_features(
+    """Stored feature rows before the median fill (written with the feature table)."""
+    features_table(spark, data_dir)
+    return Store(spark, data_dir).table(f"{FEATURES}_unfilled", lambda: feat.unfilled_features(
         source(spark, data_dir, "patients"), source(spark, data_dir, "encounters"),
         source(spark, data_dir, "conditions"), source(spark, data_dir, "medications"),
-        source(spark, data_dir, "observations"))
+        source(spark, data_dir, "observations")))
 
 
 def cohort_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
