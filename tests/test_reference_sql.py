@@ -12,6 +12,7 @@ from tests.conftest import data_dir, duck, same_rows
 JOB_FOR_FILE = {"patient_features": "build_patient_features"}
 
 
+
 def _compare(spark, folder: str, name: str) -> None:
     job = jobs()[JOB_FOR_FILE.get(name, name)]
     got = [tuple(r) for r in job(spark, folder).collect()]
