@@ -1,11 +1,12 @@
 """Global order without a single-task window.
 
 A window with no partition key (or only a label) sends every row to one task.
-These helpers instead cut the ordered key space into range buckets whose
-bounds come from a seeded sample, total each bucket, add the totals of earlier
-buckets as offsets, and finish with a window partitioned by bucket.  Bucket
-membership is a deterministic function of the key, so a recomputed task puts
-every row back in the same bucket, and equal keys always share a bucket.
+These helpers instead range-partition the keys (``repartitionByRange``: Spark
+samples the keys and binary-searches the bounds), tag every row with its range
+bucket, total each bucket, add the totals of earlier buckets as offsets, and
+finish with a window partitioned by bucket.  Equal keys always share a bucket.
+The tagged rows are checkpointed to the shared checkpoint folder, so bucket
+numbers stay fixed when a lost task is recomputed, and lineage is cut.
 
 Inputs should be pre-aggregated to one row per distinct key (with a weight
 column) so that a hot value holding a third of all rows is a single row here.
@@ -13,11 +14,10 @@ column) so that a hot value holding a third of all rows is a single row here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled keys per bucket when choosing bounds, and the bucket-count ceiling.
-SAMPLES_PER_BUCKET = 32
+# Ceiling on the number of range buckets.
 MAX_BUCKETS = 4096
 # Inputs of at most this many rows (distinct keys) form one bucket: a task
 # then holds at most this many small rows, and no sampling job is needed.
@@ -33,51 +33,9 @@ def _default_buckets(df: DataFrame) -> int:
     return max(1, min(MAX_BUCKETS, int(conf)))
 
 
-def _order_struct(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
-def bucket_bounds(df: DataFrame, order_cols: list[str], num_buckets: int,
-                  seed: int = 17, rows: int | None = None) -> list[tuple]:
-    """Up to ``num_buckets - 1`` ascending bound keys from a seeded sample.
-
-    Only the sample (about ``SAMPLES_PER_BUCKET * num_buckets`` keys) reaches
-    the driver.
-    """
-    if num_buckets <= 1:
-        return []
-    n = df.count() if rows is None else rows
-    if n <= num_buckets:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * num_buckets / n)
-    sampled = (df.select(*order_cols).sample(False, fraction, seed)
-               .orderBy(*order_cols).collect())
-    if not sampled:
-        return []
-    step = len(sampled) / num_buckets
-    bounds = []
-    for i in range(1, num_buckets):
-        key = tuple(sampled[min(len(sampled) - 1, int(i * step))])
-        if not bounds or key > bounds[-1]:
-            bounds.append(key)
-    return bounds
-
-
-def bucket_of(df: DataFrame, order_cols: list[str], bounds: list[tuple]) -> Column:
-    """Bucket number: how many bounds are strictly below the row's key."""
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    literal = F.array(*[
-        F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order_cols, b)])
-        for b in bounds])
-    key = _order_struct(order_cols)
-    return F.size(F.filter(literal, lambda b: b < key))
-
-
 def running_totals(df: DataFrame, order_cols: list[str], weights: list[str],
                    group_cols: list[str] | None = None, num_buckets: int | None = None,
-                   seed: int = 17, rows: int | None = None) -> DataFrame:
+                   rows: int | None = None) -> DataFrame:
     """Add ``cum_<w>`` = sum of ``w`` over rows ordered at or before this row.
 
     Order is ascending by ``order_cols`` and restarts for every combination of
@@ -87,13 +45,16 @@ def running_totals(df: DataFrame, order_cols: list[str], weights: list[str],
     """
     group_cols = list(group_cols or [])
     key_cols = group_cols + list(order_cols)
-    nb = num_buckets or _default_buckets(df)
+    nb = min(MAX_BUCKETS, num_buckets or _default_buckets(df))
     if num_buckets is None:
         rows = df.count() if rows is None else rows
         if rows <= SINGLE_BUCKET_ROWS:
             nb = 1
-    bounds = bucket_bounds(df, key_cols, nb, seed, rows)
-    tagged = df.withColumn("_bucket", bucket_of(df, key_cols, bounds))
+    if nb <= 1:
+        tagged = df.withColumn("_bucket", F.lit(0))
+    else:
+        ranged = df.repartitionByRange(nb, *[F.col(c).asc_nulls_first() for c in key_cols])
+        tagged = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
     totals = tagged.groupBy("_bucket", *group_cols).agg(
         *[F.sum(w).alias(f"_t_{w}") for w in weights])
@@ -113,8 +74,9 @@ def running_totals(df: DataFrame, order_cols: list[str], weights: list[str],
     local = tagged.select(
         *df.columns, "_bucket",
         *[F.sum(w).over(inside).alias(f"_l_{w}") for w in weights])
-    joined = local.join(offsets.hint("broadcast") if len(bounds) < MAX_BUCKETS else offsets,
-                        ["_bucket", *group_cols])
+    # The offsets table is small (buckets + groups rows); AQE broadcasts it
+    # once its runtime size is known.
+    joined = local.join(offsets, ["_bucket", *group_cols])
     return joined.select(
         *df.columns,
         *[(F.col(f"_l_{w}") + F.col(f"_o_{w}")).alias(f"cum_{w}") for w in weights],
@@ -181,16 +143,3 @@ def exact_quantiles(df: DataFrame, value_cols: list[str], probs: list[float],
     wide = per_target.groupBy(*keys, "n").pivot("i", list(range(len(probs)))).agg(
         F.first(value))
     return wide.select(*keys, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
-
-
-def kth_smallest(df: DataFrame, order_cols: list[str], k_col: str,
-                 group_cols: list[str]) -> DataFrame:
-    """Per group, the order key of the ``k``-th smallest row (1-based).
-
-    ``df`` holds one row per distinct key with the group's wanted ``k`` in
-    ``k_col``; returns ``(group..., key cols...)`` for groups where k >= 1.
-    """
-    withw = df.withColumn("_one", F.lit(1))
-    ranked = running_totals(withw, order_cols, ["_one"], group_cols)
-    hit = ranked.where(F.col("cum__one") == F.col(k_col))
-    return hit.select(*group_cols, *order_cols)

@@ -47,11 +47,22 @@ def code_fingerprint() -> str:
     return h.hexdigest()
 
 
+_FINGERPRINTS: dict[tuple, str] = {}
+
+
 def source_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
-    """Short digest of the listed source tables' files and of the code."""
-    listing = [_file_status(spark, table_path(data_dir, t)) for t in sorted(tables)]
-    payload = json.dumps([data_dir, listing, code_fingerprint()])
-    return hashlib.sha256(payload.encode()).hexdigest()[:16]
+    """Short digest of the listed source tables' files and of the code.
+
+    Listing every file of a large table is costly, so the digest is computed
+    once per Spark application and folder: within one application run the
+    sources are treated as a fixed snapshot.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, tuple(sorted(tables)))
+    if key not in _FINGERPRINTS:
+        listing = [_file_status(spark, table_path(data_dir, t)) for t in sorted(tables)]
+        payload = json.dumps([data_dir, listing, code_fingerprint()])
+        _FINGERPRINTS[key] = hashlib.sha256(payload.encode()).hexdigest()[:16]
+    return _FINGERPRINTS[key]
 
 
 class Store:
