@@ -14,6 +14,19 @@ FEATURES_VEC = "features"
 LABEL = "DECEASED"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over all task slots when it has fewer partitions.
+
+    Small stored tables come back as a single partition; iterative fits and
+    Python batch work would then run in one task.  Large tables keep their
+    partitioning.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def death_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:
     """Apply ``model`` and keep the positive-class probability as a double."""
     scored = model.transform(df)

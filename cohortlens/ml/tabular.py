@@ -15,7 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.ml.common import FEATURES_VEC, LABEL, positive_weight_column, scaling_stage
+from cohortlens.ml.common import (FEATURES_VEC, LABEL, positive_weight_column, scaling_stage,
+                                  spread)
 from cohortlens.operators.encoding import stratified_split, with_balanced_weight
 from cohortlens.operators.features import MODEL_INPUTS
 
@@ -76,8 +77,8 @@ def train_boosted(train: DataFrame, inputs=MODEL_INPUTS, max_rounds: int = BOOST
     # Validation log-loss is unweighted.
     valid_rows = _label(vec.transform(tagged.where(F.col("_inner") == "test"))).withColumn(
         "weight", F.lit(1.0))
-    fit_rows = fit_rows.persist()
-    valid_rows = valid_rows.persist()
+    fit_rows = spread(fit_rows).persist()
+    valid_rows = spread(valid_rows).persist()
     budget = min(FIRST_BUDGET, max_rounds)
     while True:
         model = _gbt(budget, "weight").fit(fit_rows)
@@ -123,7 +124,7 @@ def train_logistic(train: DataFrame, inputs=MODEL_INPUTS, max_iter: int = 1000,
     lr = LogisticRegression(featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
                             regParam=1.0 / (c * total_w), elasticNetParam=0.0,
                             standardization=False, maxIter=max_iter, tol=1e-10)
-    return Pipeline(stages=[scale, vec, lr]).fit(_label(weighted))
+    return Pipeline(stages=[scale, vec, lr]).fit(spread(_label(weighted)))
 
 
 def train_forest(train: DataFrame, inputs=MODEL_INPUTS, trees: int = 100,
@@ -133,4 +134,4 @@ def train_forest(train: DataFrame, inputs=MODEL_INPUTS, trees: int = 100,
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
                                 numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
                                 seed=SEED)
-    return Pipeline(stages=[assembler(inputs), rf]).fit(_label(weighted))
+    return Pipeline(stages=[assembler(inputs), rf]).fit(spread(_label(weighted)))

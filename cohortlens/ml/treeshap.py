@@ -26,6 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.ml.common import spread
+
 
 @dataclass
 class Tree:
@@ -210,4 +212,5 @@ def attributions(df: DataFrame, trees: list[Tree], inputs: list[str],
     # code with the task instead of by import path.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = f"{key} string, feature string, value double, shap double, base double"
-    return df.select(key, *[F.col(c).cast("double").alias(c) for c in names]).mapInPandas(run, schema)
+    rows = spread(df.select(key, *[F.col(c).cast("double").alias(c) for c in names]))
+    return rows.mapInPandas(run, schema)

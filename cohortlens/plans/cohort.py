@@ -16,7 +16,8 @@ from cohortlens.operators import features as feat
 from cohortlens.operators import quality, reports, text
 from cohortlens.operators.ordering import exact_quantiles
 from cohortlens.plans.store import Store
-from cohortlens.sources.tables import read_table, table_inventory, write_table
+from cohortlens.sources.tables import (read_raw, read_table, resolve_column, table_inventory,
+                                       write_table)
 
 FEATURES = "patient_features"
 CLEAN_NOTES = "clinical_notes_clean"
@@ -154,36 +155,44 @@ def age_box_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.box_stats(features_table(spark, data_dir), "AGE", "DECEASED")
 
 
+# Candidate cost columns, first present wins (exports differ in naming).
+MEDICATION_COST = ("TOTALCOST", "BASE_COST", "COST")
+ENCOUNTER_COST = ("TOTAL_CLAIM_COST", "BASE_ENCOUNTER_COST", "BASE_COST", "COST")
+IMMUNIZATION_COST = ("BASE_COST", "COST")
+
+
+def _cost(spark: SparkSession, data_dir: str, table: str, candidates) -> tuple[DataFrame, str]:
+    raw = read_raw(spark, data_dir, table)
+    column = resolve_column(raw, candidates)
+    return raw.select(F.col(f"`{column}`").cast("double").alias(column)), column
+
+
 def medication_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cost_summary(source(spark, data_dir, "medications", ["TOTALCOST"]),
-                                "TOTALCOST")
+    return reports.cost_summary(*_cost(spark, data_dir, "medications", MEDICATION_COST))
 
 
 def medication_cost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.equal_width_histogram(
-        source(spark, data_dir, "medications", ["TOTALCOST"]), "TOTALCOST", 60)
+        *_cost(spark, data_dir, "medications", MEDICATION_COST), 60)
 
 
 def encounter_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cost_summary(source(spark, data_dir, "encounters", ["TOTAL_CLAIM_COST"]),
-                                "TOTAL_CLAIM_COST", median=True)
+    return reports.cost_summary(*_cost(spark, data_dir, "encounters", ENCOUNTER_COST),
+                                median=True)
 
 
 def encounter_cost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.capped_histogram(
-        source(spark, data_dir, "encounters", ["TOTAL_CLAIM_COST"]), "TOTAL_CLAIM_COST",
-        0.99, 60)
+    return reports.capped_histogram(*_cost(spark, data_dir, "encounters", ENCOUNTER_COST),
+                                    0.99, 60)
 
 
 def approx_encounter_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_quantiles(
-        source(spark, data_dir, "encounters", ["TOTAL_CLAIM_COST"]), "TOTAL_CLAIM_COST",
-        [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])
+    return reports.approx_quantiles(*_cost(spark, data_dir, "encounters", ENCOUNTER_COST),
+                                    [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])
 
 
 def immunization_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = reports.cost_summary(source(spark, data_dir, "immunizations", ["BASE_COST"]),
-                             "BASE_COST")
+    s = reports.cost_summary(*_cost(spark, data_dir, "immunizations", IMMUNIZATION_COST))
     return s.select(F.col("rows").alias("administered"), "mean_cost", "total_cost")
 
 

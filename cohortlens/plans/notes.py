@@ -9,6 +9,7 @@ from cohortlens.operators import features as feat
 from cohortlens.operators import text
 from cohortlens.operators.ordering import running_totals
 from cohortlens.plans.cohort import clean_notes_table, source
+from cohortlens.plans.store import Store
 
 # Positions per chunk when expanding a run of repeated rows into positions.
 POSITION_CHUNK = 100_000
@@ -59,8 +60,9 @@ def patient_note_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def note_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unigram and bigram counts per distinct cleaned note."""
-    return text.note_terms(clean_notes_table(spark, data_dir))
+    """Unigram and bigram counts per distinct cleaned note (stored once)."""
+    return Store(spark, data_dir).table(
+        "note_terms", lambda: text.note_terms(clean_notes_table(spark, data_dir)))
 
 
 def note_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,27 @@ def typed(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFra
     return df.select(*out)
 
 
+def resolve_column(df: DataFrame, candidates: tuple[str, ...]) -> str:
+    """The first of ``candidates`` that ``df`` has (exact name, then any case)."""
+    present = list(df.columns)
+    for c in candidates:
+        if c in present:
+            return c
+    lower = {c.lower(): c for c in present}
+    for c in candidates:
+        if c.lower() in lower:
+            return lower[c.lower()]
+    raise ValueError(f"none of {list(candidates)} in {present}")
+
+
+def normalise_names(df: DataFrame, upper: bool = False) -> DataFrame:
+    """Rename columns to lower case (or upper case) with spaces as underscores."""
+    def norm(c: str) -> str:
+        c = c.strip().replace(" ", "_")
+        return c.upper() if upper else c.lower()
+    return df.toDF(*[norm(c) for c in df.columns])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read source table ``name`` from ``data_dir`` with declared column types."""
