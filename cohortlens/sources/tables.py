@@ -81,7 +81,9 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
         return (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", name == "clinical_notes").csv(path))
+                .option("multiLine", name == "clinical_notes")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     return spark.read.parquet(path)
 
 
@@ -148,7 +150,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        (writer.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(path))
     else:
         writer.parquet(path)
 
