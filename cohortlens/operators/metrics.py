@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ordering import running_totals
+from cohortlens.operators.ordering import SINGLE_BUCKET_ROWS, running_totals
 
 
 def score_counts(df: DataFrame, label: str, score: str,
@@ -47,7 +47,11 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     next point is dropped (collinear); the first and last points stay.
     """
     counts = score_counts(df, label, score).withColumn("one", F.lit(1))
-    ranked = running_totals(counts, ["score"], ["neg", "pos", "one"])
+    rows = counts.count()
+    ranked = running_totals(counts, ["score"], ["neg", "pos", "one"], rows=rows)
+    if rows > SINGLE_BUCKET_ROWS:
+        # The points feed two neighbour joins; compute them once.
+        ranked = ranked.checkpoint(eager=True)
     # With ascending totals, rows scoring >= s are the group total minus rows below s.
     fp = F.col("grp_neg") - (F.col("cum_neg") - F.col("neg"))
     tp = F.col("grp_pos") - (F.col("cum_pos") - F.col("pos"))

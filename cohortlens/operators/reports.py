@@ -240,9 +240,14 @@ def sample_per_group(df: DataFrame, group: str, n: int, seed: int,
 
     Each row's draw order is a seeded hash of its content, so the sample does
     not depend on partitioning.  ``row_number() <= n`` is planned as a
-    per-partition group limit before the shuffle, so a hot group sends at
-    most ``n`` rows per map task.
+    per-partition group limit before the shuffle (the session's group-limit
+    threshold is raised to ``n`` when lower), so a hot group sends at most
+    ``n`` rows per map task.
     """
+    spark = df.sparkSession
+    threshold = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(threshold, "1000")) < n:
+        spark.conf.set(threshold, str(n))
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in hash_cols])
     w = Window.partitionBy(group).orderBy(key)
     return df.withColumn("_draw", F.row_number().over(w)).where(F.col("_draw") <= n).drop("_draw")
