@@ -28,6 +28,10 @@ BOOST_RATE = 0.1
 BOOST_SAMPLING = 0.8
 BOOST_PATIENCE = 20
 FIRST_BUDGET = 50
+# Leaves hold at least this many training rows: MLlib's nearest counterpart to
+# the minimum child weight (hessian sum >= 1) that gradient boosters apply by
+# default, which keeps depth-6 trees from fitting a handful of rows.
+BOOST_MIN_LEAF_ROWS = 5
 SEED = 42
 VALIDATION_FRACTION = 0.2
 
@@ -56,7 +60,7 @@ def _gbt(rounds: int, weight: str) -> GBTClassifier:
     return GBTClassifier(featuresCol=FEATURES_VEC, labelCol="label", weightCol=weight,
                          maxIter=rounds, maxDepth=BOOST_DEPTH, stepSize=BOOST_RATE,
                          subsamplingRate=BOOST_SAMPLING, featureSubsetStrategy=str(BOOST_SAMPLING),
-                         lossType="logistic", seed=SEED)
+                         minInstancesPerNode=BOOST_MIN_LEAF_ROWS, lossType="logistic", seed=SEED)
 
 
 def train_boosted(train: DataFrame, inputs=MODEL_INPUTS, max_rounds: int = BOOST_ROUNDS,
