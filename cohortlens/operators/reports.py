@@ -204,6 +204,14 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), column, "count")
 
 
+def top_by(df: DataFrame, metric: str, k: int, tie: str) -> DataFrame:
+    """The ``k`` rows with the largest ``metric`` (ties by ``tie`` ascending), ranked 1..k."""
+    ordered = [F.col(metric).desc(), F.col(tie).asc()]
+    top = df.orderBy(*ordered).limit(k)
+    return top.select(*df.columns, F.row_number().over(Window.orderBy(*ordered))
+                      .cast("int").alias("rank"))
+
+
 def numeric_observations(observations: DataFrame) -> DataFrame:
     """``DESCRIPTION, value`` of observation rows whose VALUE is a plain number."""
     return (observations.select("DESCRIPTION", numeric_value("VALUE").alias("value"))

@@ -12,7 +12,7 @@ from cohortlens.ml import tabular, text_model, treeshap
 from cohortlens.ml.common import death_probability, split_metrics
 
 from cohortlens.functions.columns import dashboard_risk_tier, outcome_label, patient_age
-from cohortlens.operators import encoding, flags, metrics
+from cohortlens.operators import encoding, flags, metrics, reports
 from cohortlens.operators import features as feat
 from cohortlens.plans.cohort import features_table, source
 from cohortlens.plans.store import Store
@@ -306,10 +306,7 @@ def ensure_text(spark: SparkSession, data_dir: str) -> Store:
     model, vocab = text_model.train_text_model(train)
     store.write("text_vocabulary", vocab)
     coef = spark.createDataFrame(text_model.coefficients(model), "word string, coefficient double")
-    ordered = [F.col("coefficient").desc(), F.col("word").asc()]
-    top = coef.orderBy(*ordered).limit(15)
-    store.write("text_top_terms", top.select(
-        "word", "coefficient", F.row_number().over(Window.orderBy(*ordered)).cast("int").alias("rank")))
+    store.write("text_top_terms", reports.top_by(coef, "coefficient", 15, "word"))
     scored = death_probability(model, stored.withColumn("text", F.col("transcription")))
     store.write("text_scores", scored.select("note_id", "Id", "DECEASED", "fold", "probability"))
     _save_model(store, TEXT, model, {"input": "text"})
