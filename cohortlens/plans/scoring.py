@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.ml.scoring import RequestScorer
 from cohortlens.operators.requests import distinct_requests, parse_requests

@@ -9,7 +9,6 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from cohortlens.operators.requests import parse_requests
 from cohortlens.streaming import requests as stream
