@@ -28,9 +28,17 @@ def _body(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+# Files that embed other files' complete statements, by placeholder.
+EMBEDDED = {"VALIDATE_FEATURE_TABLE": "validate_feature_table",
+            "VALIDATE_CLEAN_NOTES": "validate_clean_notes"}
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
     body = _body(name)
+    for placeholder, source in EMBEDDED.items():
+        if placeholder in body:
+            body = body.replace(placeholder, reference_sql(source))
     ctes = []
     for relation, source in DERIVED.items():
         if source != name and re.search(rf"\b{relation}\b", body):
