@@ -30,7 +30,8 @@ def _body(name: str) -> str:
 
 # Files that embed other files' complete statements, by placeholder.
 EMBEDDED = {"VALIDATE_FEATURE_TABLE": "validate_feature_table",
-            "VALIDATE_CLEAN_NOTES": "validate_clean_notes"}
+            "VALIDATE_CLEAN_NOTES": "validate_clean_notes",
+            "NOTE_TERMS": "note_terms", "NOTE_VOCABULARY": "note_vocabulary"}
 
 
 def reference_sql(name: str) -> str:
