@@ -136,3 +136,25 @@ def auc_disparity(group_auc: DataFrame, group: str = "group") -> DataFrame:
                            F.col("_worst.g").alias("worst_group"),
                            gap.alias("gap"), band.alias("band"))
     return group_auc.crossJoin(F.broadcast(facts))
+
+
+def calibration_bins(df: DataFrame, label: str, score: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed rate in equal-count bins of the score.
+
+    Bin edges are the exact ``i / bins`` quantiles of the score (one row,
+    broadcast); a row's bin is one plus the number of edges below its score.
+    Returns ``bin, rows, mean_predicted, observed_rate, min_score, max_score``.
+    """
+    from cohortlens.operators.ordering import exact_quantiles
+
+    probs = [i / bins for i in range(1, bins)]
+    edges = exact_quantiles(df, [score], probs).select(
+        F.array(*[F.col(f"q_{i}") for i in range(len(probs))]).alias("_edges"))
+    x = F.col(score)
+    b = F.lit(1) + F.size(F.filter("_edges", lambda e: e < x))
+    binned = df.where(x.isNotNull()).crossJoin(F.broadcast(edges)).select(
+        b.cast("int").alias("bin"), x.alias("_s"), F.col(label).alias("_y"))
+    return binned.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("_s").alias("mean_predicted"),
+        F.avg("_y").alias("observed_rate"), F.min("_s").alias("min_score"),
+        F.max("_s").alias("max_score"))

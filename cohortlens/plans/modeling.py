@@ -217,6 +217,16 @@ def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def model_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed death rate in probability deciles of the boosted model.
+
+    Class weights inflate the model's probabilities; this table shows by how
+    much, over every feature row.
+    """
+    scored = ensure_boosted(spark, data_dir).read("boosted_scores")
+    return metrics.calibration_bins(scored, "DECEASED", "probability", 10)
+
+
 def group_auc_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-model AUC per race group on held-out patients, with the gap."""
     test = _test_scores(spark, data_dir).where(F.col("RACE_LABEL").isNotNull())
@@ -438,6 +448,7 @@ JOBS = {
     "model_roc_curve": model_roc_curve,
     "fairness_audit": fairness_audit,
     "group_auc_audit": group_auc_audit,
+    "model_calibration_deciles": model_calibration_deciles,
     "train_baseline_models": train_baseline_models,
     "explain_mortality_attributions": explain_mortality_attributions,
     "mean_abs_attribution": mean_abs_attribution,

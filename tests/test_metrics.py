@@ -110,3 +110,13 @@ def test_risk_flags(spark):
     assert out[0] == ("a", 1, "No major risk flags")
     assert [r[2] for r in out[1:]] == ["Age > 75", "ICU Visits", "High Condition Count",
                                         "Low Income", "Hypertension", "High Medication Load"]
+
+
+def test_calibration_bins(spark):
+    rows = [(int(i % 4 == 0), i / 100.0) for i in range(100)]
+    df = spark.createDataFrame(rows, "y int, p double")
+    out = {r.bin: r for r in metrics.calibration_bins(df, "y", "p", 10).collect()}
+    assert sorted(out) == list(range(1, 11))
+    assert sum(r.rows for r in out.values()) == 100
+    assert all(r.min_score <= r.mean_predicted <= r.max_score for r in out.values())
+    assert out[1].max_score < out[2].min_score
