@@ -164,6 +164,23 @@ def cost_summary(df: DataFrame, column: str, median: bool = False) -> DataFrame:
     return joined.select("rows", "priced", "mean_cost", "median_cost", "total_cost")
 
 
+def cost_by_group(df: DataFrame, column: str, group: str) -> DataFrame:
+    """``group, rows, priced, mean_cost, median_cost, total_cost`` per group value.
+
+    Exact medians per group come from :func:`exact_quantiles`; NULL groups
+    are left out.
+    """
+    rows = df.where(F.col(group).isNotNull())
+    agg = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(column).alias("priced"),
+        F.avg(column).alias("mean_cost"),
+        F.coalesce(F.sum(column), F.lit(0.0)).alias("total_cost"))
+    med = exact_quantiles(rows, [column], [0.5], [group]).select(
+        group, F.col("q_0").alias("median_cost"))
+    return agg.join(med, group, "left").select(group, "rows", "priced", "mean_cost",
+                                               "median_cost", "total_cost")
+
+
 def capped_histogram(df: DataFrame, column: str, q: float, bins: int) -> DataFrame:
     """Values above their ``q`` quantile replaced by it, then equal-width bins."""
     vals = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("x"))

@@ -62,6 +62,20 @@ def keyword_frequency(notes: DataFrame, keywords: tuple[str, ...] = CLINICAL_KEY
             .select("keyword", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def keyword_frequency_by(notes: DataFrame, by: str,
+                         keywords: tuple[str, ...] = CLINICAL_KEYWORDS,
+                         text_col: str = "transcription") -> DataFrame:
+    """``keyword, <by>, count`` for every keyword and every value of ``by`` (zeros kept)."""
+    words = F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(WORD_CHAR + "+"), 0))
+    hits = (notes.select(F.col(by), words.alias("keyword")).where(F.col("keyword").isin(*keywords))
+            .groupBy("keyword", by).agg(F.count(F.lit(1)).alias("count")))
+    spark = notes.sparkSession
+    names = spark.createDataFrame([(k,) for k in keywords], "keyword string")
+    groups = notes.select(by).distinct()
+    return (names.crossJoin(groups).join(hits, ["keyword", by], "left")
+            .select("keyword", by, F.coalesce("count", F.lit(0)).cast("long").alias("count")))
+
+
 def distinct_notes(notes: DataFrame) -> DataFrame:
     """One row per note_id (rows equal in note_id are copies)."""
     return notes.dropDuplicates(["note_id"])

@@ -33,6 +33,7 @@ def jobs() -> dict:
         "encounter_cost_histogram": cohort.encounter_cost_histogram,
         "approx_encounter_cost_quantiles": cohort.approx_encounter_cost_quantiles,
         "immunization_cost_summary": cohort.immunization_cost_summary,
+        "encounter_cost_by_class": cohort.encounter_cost_by_class,
         "conditions_per_year": cohort.conditions_per_year,
         "encounters_per_year": cohort.encounters_per_year,
         "top_lab_distributions": cohort.top_lab_distributions,

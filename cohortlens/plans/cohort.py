@@ -191,6 +191,15 @@ def approx_encounter_cost_quantiles(spark: SparkSession, data_dir: str) -> DataF
                                     [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])
 
 
+def encounter_cost_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim cost count, mean, median and total per encounter class as stored."""
+    raw = read_raw(spark, data_dir, "encounters")
+    column = resolve_column(raw, ENCOUNTER_COST)
+    rows = raw.select(F.col("ENCOUNTERCLASS").cast("string").alias("ENCOUNTERCLASS"),
+                      F.col(f"`{column}`").cast("double").alias("cost"))
+    return reports.cost_by_group(rows, "cost", "ENCOUNTERCLASS")
+
+
 def immunization_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = reports.cost_summary(*_cost(spark, data_dir, "immunizations", IMMUNIZATION_COST))
     return s.select(F.col("rows").alias("administered"), "mean_cost", "total_cost")

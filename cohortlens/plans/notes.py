@@ -42,6 +42,12 @@ def _positions(df: DataFrame, key: str) -> DataFrame:
     return spread.select(key, F.explode(F.sequence(F.col("start"), end)).alias("position"))
 
 
+def note_keyword_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinical keyword counts in notes linked to a patient, split by the death label."""
+    linked = note_patient_labels(spark, data_dir)
+    return text.keyword_frequency_by(linked, "DECEASED")
+
+
 def positional_note_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the i-th cleaned note (by note_id) with the i-th patient row (by Id)."""
     notes = clean_notes_table(spark, data_dir).select("note_id")
@@ -81,6 +87,7 @@ def note_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = {
     "note_patient_labels": note_patient_labels,
+    "note_keyword_by_outcome": note_keyword_by_outcome,
     "positional_note_labels": positional_note_labels,
     "patient_note_text": patient_note_text,
     "note_terms": note_terms,
