@@ -13,6 +13,7 @@ from cohortlens.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments and run one job."""
     parser = argparse.ArgumentParser(prog="cohortlens")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

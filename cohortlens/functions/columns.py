@@ -26,6 +26,7 @@ DEFAULT_AS_OF = "2025-01-01"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -117,4 +118,5 @@ def dashboard_risk_tier(p: str | Column) -> Column:
 
 
 def sigmoid(c: str | Column) -> Column:
+    """Logistic function of a column."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-col_(c)))

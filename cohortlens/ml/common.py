@@ -43,6 +43,7 @@ def split_metrics(scored: DataFrame, split_col: str = "fold",
 
 
 def sql_literal(value) -> str:
+    """A Python value as a SQL literal."""
     if value is None:
         return "NULL"
     if isinstance(value, str):

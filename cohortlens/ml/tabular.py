@@ -41,6 +41,7 @@ def _label(df: DataFrame) -> DataFrame:
 
 
 def assembler(inputs=MODEL_INPUTS, prefix: str = "") -> VectorAssembler:
+    """Vector assembler over the model inputs (optionally prefixed columns)."""
     return VectorAssembler(inputCols=[f"{prefix}{c}" for c in inputs], outputCol=FEATURES_VEC,
                            handleInvalid="keep")
 

@@ -142,6 +142,7 @@ def tfidf(terms: DataFrame, vocabulary: DataFrame, num_docs) -> DataFrame:
 
 
 def note_word_counts(notes: DataFrame) -> DataFrame:
+    """Words per note (``words``)."""
     return notes.select(word_count("transcription").alias("words"))
 
 

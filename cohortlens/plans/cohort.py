@@ -25,6 +25,7 @@ CLEAN_NOTES = "clinical_notes_clean"
 
 def source(spark: SparkSession, data_dir: str, name: str,
            columns: list[str] | None = None) -> DataFrame:
+    """Typed source table ``name`` of ``data_dir`` (optionally only ``columns``)."""
     return read_table(spark, data_dir, name, columns)
 
 
@@ -82,19 +83,23 @@ def approx_cohort_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acute_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emergency and inpatient encounter rows per patient (the ICU-visit feature), exact class match."""
     return feat.acute_visit_counts(source(spark, data_dir, "encounters"))
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition and medication rows per patient, counted as stored."""
     return feat.event_counts(source(spark, data_dir, "conditions"),
                              source(spark, data_dir, "medications"))
 
 
 def lab_means_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean numeric value per patient of six key vital signs and labs, one column each."""
     return feat.lab_means(source(spark, data_dir, "observations"))
 
 
 def patient_age_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age in whole 365-day years and the death label for every patient row."""
     return feat.age_outcome(source(spark, data_dir, "patients"))
 
 
@@ -113,38 +118,46 @@ def patient_feature_export(spark: SparkSession, data_dir: str, n: int = 5000) ->
 # ---------------------------------------------------------------- reports
 
 def cohort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline cohort numbers: patients, deaths, rates and mean age, conditions, medications."""
     return reports.cohort_kpis(features_table(spark, data_dir))
 
 
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient counts and shares by race, ethnicity and gender label."""
     return reports.demographic_breakdown(features_table(spark, data_dir))
 
 
 def mortality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality rate and group size by gender, race and ethnicity label."""
     return reports.mortality_by_group(features_table(spark, data_dir))
 
 
 def icu_visit_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per number of acute visits, with their share."""
     return reports.value_distribution(features_table(spark, data_dir), "ICU_VISITS")
 
 
 def mortality_by_condition_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality rate in 12 right-closed equal-width bins of condition count."""
     return reports.right_closed_bins(features_table(spark, data_dir), "CONDITION_COUNT",
                                      "DECEASED", 12)
 
 
 def age_histogram_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age in 5-year bins, per outcome."""
     h = reports.fixed_width_histogram(features_table(spark, data_dir), "AGE", 5, "DECEASED")
     return h.select("DECEASED", F.col("bin_from").alias("age_from"),
                     F.col("bin_to").alias("age_to"), "count")
 
 
 def income_histogram_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income (after the fill) in 40 equal-width bins shared by both outcomes."""
     return reports.equal_width_histogram(features_table(spark, data_dir), "INCOME", 40,
                                          by=["DECEASED"])
 
 
 def count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition and medication counts in 20 equal-width bins each."""
     f = features_table(spark, data_dir)
     parts = [reports.equal_width_histogram(f, m, 20).select(F.lit(m).alias("measure"), "*")
              for m in ("CONDITION_COUNT", "MEDICATION_COUNT")]
@@ -152,6 +165,7 @@ def count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_box_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of age per outcome."""
     return reports.box_stats(features_table(spark, data_dir), "AGE", "DECEASED")
 
 
@@ -168,25 +182,30 @@ def _cost(spark: SparkSession, data_dir: str, table: str, candidates) -> tuple[D
 
 
 def medication_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, priced rows, mean and total cost of prescriptions."""
     return reports.cost_summary(*_cost(spark, data_dir, "medications", MEDICATION_COST))
 
 
 def medication_cost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescription cost in 60 equal-width bins."""
     return reports.equal_width_histogram(
         *_cost(spark, data_dir, "medications", MEDICATION_COST), 60)
 
 
 def encounter_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, priced rows, mean, exact median and total claim cost of encounters."""
     return reports.cost_summary(*_cost(spark, data_dir, "encounters", ENCOUNTER_COST),
                                 median=True)
 
 
 def encounter_cost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim cost capped at its 0.99 quantile, in 60 equal-width bins."""
     return reports.capped_histogram(*_cost(spark, data_dir, "encounters", ENCOUNTER_COST),
                                     0.99, 60)
 
 
 def approx_encounter_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim-cost quantiles from a bounded-memory sketch, with the exact count."""
     return reports.approx_quantiles(*_cost(spark, data_dir, "encounters", ENCOUNTER_COST),
                                     [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])
 
@@ -201,32 +220,38 @@ def encounter_cost_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def immunization_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immunizations given, with mean and total cost."""
     s = reports.cost_summary(*_cost(spark, data_dir, "immunizations", IMMUNIZATION_COST))
     return s.select(F.col("rows").alias("administered"), "mean_cost", "total_cost")
 
 
 def conditions_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses per start year; text dates that are not real ISO dates are dropped."""
     return reports.yearly_counts(source(spark, data_dir, "conditions", ["START"]),
                                  reports.text_date("START"))
 
 
 def encounters_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters per start year."""
     return reports.yearly_counts(source(spark, data_dir, "encounters", ["START"]),
                                  F.col("START"))
 
 
 def top_lab_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution statistics of the five most frequent numeric observation types."""
     return reports.top_lab_distributions(
         source(spark, data_dir, "observations", ["DESCRIPTION", "VALUE"]))
 
 
 def approx_lab_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based quartiles, exact count, min and max of every numeric observation type."""
     numeric = reports.numeric_observations(
         source(spark, data_dir, "observations", ["DESCRIPTION", "VALUE"]))
     return reports.approx_group_quartiles(numeric, "DESCRIPTION", "value")
 
 
 def observation_value_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of at most 2,000 numeric values per frequent observation type."""
     return reports.observation_value_sample(source(spark, data_dir, "observations"))
 
 
@@ -235,34 +260,42 @@ def _top(spark, data_dir, table, column, k):
 
 
 def top_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most prescribed medications by row count."""
     return _top(spark, data_dir, "medications", "DESCRIPTION", 20)
 
 
 def top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent diagnoses by row count."""
     return _top(spark, data_dir, "conditions", "DESCRIPTION", 20)
 
 
 def top_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent procedures by row count."""
     return _top(spark, data_dir, "procedures", "DESCRIPTION", 20)
 
 
 def top_observation_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent observation types by row count."""
     return _top(spark, data_dir, "observations", "DESCRIPTION", 20)
 
 
 def encounter_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 largest encounter classes as stored."""
     return _top(spark, data_dir, "encounters", "ENCOUNTERCLASS", 15)
 
 
 def top_imaging_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most frequent imaging modalities by row count."""
     return _top(spark, data_dir, "imaging_studies", "MODALITY_DESCRIPTION", 15)
 
 
 def top_immunizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most given immunizations by row count."""
     return _top(spark, data_dir, "immunizations", "DESCRIPTION", 15)
 
 
 def top_allergies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most recorded allergies by row count."""
     return _top(spark, data_dir, "allergies", "DESCRIPTION", 15)
 
 
@@ -274,6 +307,7 @@ def source_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- notes
 
 def compute_clean_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned notes as a lazy plan over the notes table."""
     return text.clean_notes(source(spark, data_dir, "clinical_notes"))
 
 
@@ -288,10 +322,12 @@ def clean_clinical_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def note_keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-word counts of the clinical keywords over the cleaned notes."""
     return text.keyword_frequency(clean_notes_table(spark, data_dir))
 
 
 def note_word_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of words per cleaned note."""
     words = text.note_word_counts(clean_notes_table(spark, data_dir))
     q = exact_quantiles(words, ["words"], [0.25, 0.5, 0.75]).select(
         F.col("q_0").alias("p25"), F.col("q_1").alias("p50"), F.col("q_2").alias("p75"))
@@ -303,6 +339,7 @@ def note_word_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def note_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned note lengths in 30 equal-width bins."""
     return reports.equal_width_histogram(clean_notes_table(spark, data_dir), "text_length", 30)
 
 

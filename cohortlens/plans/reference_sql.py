@@ -19,6 +19,7 @@ DERIVED = {"patient_features": "patient_features", "clinical_notes_clean": "clea
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 

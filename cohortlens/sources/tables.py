@@ -73,6 +73,7 @@ def schema_of(name: str) -> T.StructType:
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 

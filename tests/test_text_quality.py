@@ -88,3 +88,18 @@ def test_tfidf_with_bigrams_is_normalised(spark):
     norm = sum(r.weight ** 2 for r in rows if r.note_id == 0)
     assert norm == pytest.approx(1.0)
     assert {r.term for r in rows if r.note_id == 0} == {"pain", "fever", "pain pain", "pain fever"}
+
+
+def test_row_keyword_count_matches_whole_words(spark):
+    from cohortlens.functions.columns import keyword_count
+    df = spark.createDataFrame([("Pain, painful pain. épain PAIN",), (None,)], "t string")
+    assert [r[0] for r in df.select(keyword_count("t", "pain")).collect()] == [3, 0]
+
+
+def test_risk_tiers_at_boundaries(spark):
+    from cohortlens.functions.columns import dashboard_risk_tier, service_risk_level
+    df = spark.createDataFrame([(0.2,), (0.5,), (0.51,), (0.29,), (0.3,), (0.6,)], "p double")
+    service = [r[0] for r in df.select(service_risk_level("p")).collect()]
+    tiers = [r[0] for r in df.select(dashboard_risk_tier("p")).collect()]
+    assert service[:3] == ["LOW", "MEDIUM", "HIGH"]
+    assert tiers[3:] == ["LOW RISK", "MODERATE", "HIGH RISK"]
