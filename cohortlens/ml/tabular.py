@@ -27,7 +27,7 @@ BOOST_DEPTH = 6
 BOOST_RATE = 0.1
 BOOST_SAMPLING = 0.8
 BOOST_PATIENCE = 20
-FIRST_BUDGET = 50
+FIRST_BUDGET = 80
 # Leaves hold at least this many training rows: MLlib's nearest counterpart to
 # the minimum child weight (hessian sum >= 1) that gradient boosters apply by
 # default, which keeps depth-6 trees from fitting a handful of rows.
