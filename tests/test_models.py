@@ -151,3 +151,37 @@ def test_fusion_laws(spark, trained):
     blend = modeling.blend_risk_scores(spark, folder).collect()
     for r in blend:
         assert abs(r.p_blend - (0.7 * r.p_boosted + 0.3 * r.p_text)) < 1e-12
+
+
+def test_scoring_stream_restart_matches_batch(spark, trained):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from cohortlens.operators.requests import parse_requests
+    from cohortlens.streaming import requests as stream
+
+    folder, _ = trained
+    _, scorer = scoring._scorer(spark, folder)
+    table = pq.read_table(os.path.join(folder, "score_requests.parquet"))
+    half = table.num_rows // 2
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    out, quarantine = os.path.join(scratch, "scores"), os.path.join(scratch, "quarantine")
+    ckpt = os.path.join(scratch, "ckpt")
+    handler = stream.scoring_handler(scorer, out, quarantine)
+    # The second half arrives first; the first half, with its redelivered copies, later.
+    pq.write_table(table.slice(half), os.path.join(land, "a.parquet"))
+    stream.run_stream(spark, land, ckpt, handler)
+    pq.write_table(table.slice(0, half), os.path.join(land, "b.parquet"))
+    pq.write_table(table.slice(half, 20), os.path.join(land, "c.parquet"))
+    stream.run_stream(spark, land, ckpt, handler)
+    batch = scoring.score_requests_batch(spark, folder)
+    got = stream.read_output(spark, out, batch.schema).collect()
+    assert len(got) == len({r.request_id for r in got})
+    assert sorted(map(tuple, got)) == sorted(map(tuple, batch.collect()))
+    bad = stream.read_output(spark, quarantine, parse_requests(
+        spark.createDataFrame([], "request_id long, body string")).schema).collect()
+    assert all(not r.valid and r.error for r in bad)
