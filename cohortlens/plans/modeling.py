@@ -329,6 +329,13 @@ def train_notes_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("text_metrics", lambda: split_metrics(store.read("text_scores")))
 
 
+def text_model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text model at the 0.5 threshold on its test notes, as a classification report."""
+    test = ensure_text(spark, data_dir).read("text_scores").where(F.col("fold") == "test")
+    pred = test.withColumn("pred", (F.col("probability") >= 0.5).cast("int"))
+    return metrics.classification_report(pred, "DECEASED", "pred")
+
+
 def text_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 terms with the largest signed coefficient of the text model."""
     return ensure_text(spark, data_dir).read("text_top_terms")
@@ -454,6 +461,7 @@ JOBS = {
     "mean_abs_attribution": mean_abs_attribution,
     "train_notes_text_model": train_notes_text_model,
     "text_top_terms": text_top_terms,
+    "text_model_classification_report": text_model_classification_report,
     "train_fusion_stacker": train_fusion_stacker,
     "blend_risk_scores": blend_risk_scores,
     "ensemble_patient_scores": ensemble_patient_scores,
