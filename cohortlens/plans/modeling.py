@@ -407,6 +407,15 @@ def train_fusion_stacker(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("fusion_comparison", build).select("Model", "AUC")
 
 
+def stacker_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the stacked model's two inputs and its intercept."""
+    store = ensure_stacker(spark, data_dir)
+    lr = PipelineModel.load(store.path(STACKER)).stages[-1]
+    rows = [(name, float(w)) for name, w in zip(STACK_INPUTS, lr.coefficients.toArray())]
+    rows.append(("intercept", float(lr.intercept)))
+    return spark.createDataFrame(rows, "input string, coefficient double")
+
+
 def blend_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient: boosted, text and 0.7/0.3 blended probability."""
     scores = patient_scores(spark, data_dir).dropDuplicates(["Id"])
@@ -463,6 +472,7 @@ JOBS = {
     "text_top_terms": text_top_terms,
     "text_model_classification_report": text_model_classification_report,
     "train_fusion_stacker": train_fusion_stacker,
+    "stacker_coefficients": stacker_coefficients,
     "blend_risk_scores": blend_risk_scores,
     "ensemble_patient_scores": ensemble_patient_scores,
 }

@@ -185,3 +185,10 @@ def test_scoring_stream_restart_matches_batch(spark, trained):
     bad = stream.read_output(spark, quarantine, parse_requests(
         spark.createDataFrame([], "request_id long, body string")).schema).collect()
     assert all(not r.valid and r.error for r in bad)
+
+
+def test_stacker_coefficients(spark, trained):
+    folder, _ = trained
+    rows = {r.input: r.coefficient for r in modeling.stacker_coefficients(spark, folder).collect()}
+    assert set(rows) == {"p_boosted", "p_text", "intercept"}
+    assert all(np.isfinite(v) for v in rows.values())
