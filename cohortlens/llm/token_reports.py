@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.bpe import FragmentEncoder, encode_texts
+from cohortlens.llm.packing import pack_documents
+from cohortlens.llm.token_shards import read_shards, write_shards
+from cohortlens.session import checkpoint_dir
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -33,3 +38,27 @@ def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return encode_texts(docs, vocabulary_path(), reader=_digests,
                         schema="n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every document's ids in binary shards, then read each back by its key.
+
+    The shards lie in the shared checkpoint folder.  The result gives each
+    document's place in the token stream and a checksum of its ids.
+    """
+    folder = f"{checkpoint_dir(spark)}/token-shards-{uuid.uuid4().hex}"
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    manifest = write_shards(docs, vocabulary_path(), folder).checkpoint()
+    return read_shards(manifest, folder, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Pack whole documents, each closed by an end token, into training sequences."""
+    counted = encode_texts(docs, vocabulary_path(), schema="n_tokens long",
+                           reader=lambda encoder, ids, offsets: [pa.array(np.diff(offsets) + 1)])
+    return pack_documents(counted)
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2,048, 4,096 or 8,192 tokens."""
+    return pack_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
