@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import quality
+from cohortlens.llm import near_duplicates, quality
 from cohortlens.session import checkpoint_dir
 
 
@@ -16,3 +16,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and the keep or reject verdict of every document."""
     return quality.quality_verdicts(_table(spark, data_dir, "documents")).drop("lang", "source")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
