@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import near_duplicates, quality
+from cohortlens.llm import near_duplicates, quality, repeated_passages
 from cohortlens.session import checkpoint_dir
 
 
@@ -21,3 +25,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def _removal_digests(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> list[pa.Array]:
+    begins = repeated.copy()
+    begins[1:] &= ~repeated[:-1]
+    edges = offsets[:-1][np.diff(offsets) > 0]
+    begins[edges] = repeated[edges]
+    removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (repeated, begins))
+    digests = [hashlib.sha256(x).hexdigest() for x in repeated_passages.kept_bytes(data, offsets, repeated)]
+    return [pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans), pa.array(digests, pa.string())]
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one already holds, and a digest of the rest."""
+    return repeated_passages.mark_repeats(
+        _table(spark, data_dir, "documents"), _removal_digests,
+        "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
