@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import near_duplicates, quality, repeated_passages
+from cohortlens.llm import language, near_duplicates, quality, repeated_passages
 from cohortlens.session import checkpoint_dir
 
 
@@ -42,3 +42,8 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages.mark_repeats(
         _table(spark, data_dir, "documents"), _removal_digests,
         "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, with the third that tests the prediction marked."""
+    return language.identify_languages(_table(spark, data_dir, "documents"))
