@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import language, near_duplicates, quality, repeated_passages
+from cohortlens.llm import language, near_duplicates, quality, repeated_passages, toxicity
 from cohortlens.session import checkpoint_dir
 
 
@@ -47,3 +47,9 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, with the third that tests the prediction marked."""
     return language.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and toxic spans of every document, learned from the labels table."""
+    docs = _table(spark, data_dir, "documents")
+    return toxicity.toxicity(docs, toxicity.learn_field(docs, _table(spark, data_dir, "labels")))
