@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import language, near_duplicates, quality, repeated_passages, toxicity
+from cohortlens.llm import language, near_duplicates, quality, repeated_passages, toxicity, warc
 from cohortlens.session import checkpoint_dir
 
 
@@ -53,3 +54,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and toxic spans of every document, learned from the labels table."""
     docs = _table(spark, data_dir, "documents")
     return toxicity.toxicity(docs, toxicity.learn_field(docs, _table(spark, data_dir, "labels")))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page in WARC bundles in the shared checkpoint folder and list their records."""
+    pages = _table(spark, data_dir, "pages")
+    folder = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    return warc.read_bundles(warc.write_bundles(pages, folder).checkpoint(), folder)
