@@ -8,8 +8,9 @@ import uuid
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import language, near_duplicates, quality, repeated_passages, toxicity, warc
+from cohortlens.llm import language, near_duplicates, neighbours, quality, repeated_passages, toxicity, warc
 from cohortlens.session import checkpoint_dir
 
 
@@ -61,3 +62,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     folder = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
     return warc.read_bundles(warc.write_bundles(pages, folder).checkpoint(), folder)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, to watch how the space is filled."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
