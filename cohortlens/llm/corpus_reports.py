@@ -29,13 +29,14 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
 
 
-def _removal_digests(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> list[pa.Array]:
+def _removal_digests(share: repeated_passages.Share, repeated: np.ndarray) -> list[pa.Array]:
+    offsets = share.offsets
     begins = repeated.copy()
     begins[1:] &= ~repeated[:-1]
     edges = offsets[:-1][np.diff(offsets) > 0]
     begins[edges] = repeated[edges]
     removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (repeated, begins))
-    digests = [hashlib.sha256(x).hexdigest() for x in repeated_passages.kept_bytes(data, offsets, repeated)]
+    digests = [hashlib.sha256(x).hexdigest() for x in repeated_passages.kept_bytes(share, repeated)]
     return [pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans), pa.array(digests, pa.string())]
 
 

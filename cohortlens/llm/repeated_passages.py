@@ -20,7 +20,7 @@ of the documents, not once per document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -214,23 +214,29 @@ def _smallest_ids(table: pa.Table, length: int) -> pa.Table:
                      "runs": pa.array(runs, pa.binary()), "ids": pa.array(values, pa.binary())})
 
 
-def mark_repeats(docs: DataFrame, reader: Callable[[np.ndarray, np.ndarray, np.ndarray], list[pa.Array]],
-                 schema: str, length: int = LENGTH, shares: int | None = None) -> DataFrame:
+def mark_repeats(docs: DataFrame, reader: Callable[[Share, np.ndarray], list[pa.Array]], schema: str,
+                 keep: Sequence[str] = ("doc_id",), length: int = LENGTH, shares: int | None = None) -> DataFrame:
     """Find repeated bytes in every row of ``docs`` (``doc_id``, ``text``).
 
-    ``reader(data, offsets, repeated)`` gets the bytes of many texts and which of
-    them are repeated, and gives the columns of ``schema``.  Texts are compared
-    as UTF-8 and matches never cross documents.  Null and short texts have no
-    repeats.  Rows with equal ids don't count as earlier than each other, and
-    rows without an id count as later than all.  Other columns are ignored and
-    an empty table gives an empty result.  ``shares`` is the number of parts that
-    the documents are dealt into, each of which must fit a task; it follows
+    ``reader(share, repeated)`` gets the texts of many documents (``share.data``
+    and ``share.offsets``) and which of their bytes are repeated, and gives the
+    columns of ``schema``; the columns named in ``keep`` stand before them.
+
+    Texts are compared as UTF-8 and matches never cross documents.  Null and
+    short texts have no repeats.  Rows with equal ids don't count as earlier than
+    each other, and rows without an id count as later than all.  An empty table
+    gives an empty result.  ``shares`` is the number of parts that the documents
+    are dealt into, each of which must fit a task; it follows
     ``spark.sql.shuffle.partitions`` unless given.
     """
     shares = shares or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 2 * shares
-    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("part"))
-    out = T.StructType([texts.schema["doc_id"], *T._parse_datatype_string(schema).fields])
+    kept = [f"kept_{i}" for i in range(len(keep))]
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text",
+                        *[docs[c].alias(k) for c, k in zip(keep, kept)],
+                        F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("part"))
+    added = T._parse_datatype_string(schema).fields
+    out = T.StructType([*(texts.schema[k] for k in kept), *(T.StructField(f"new_{i}", f.dataType) for i, f in enumerate(added))])
 
     def names(table: pa.Table) -> pa.Table:
         return Share(table, length, buckets).name_rows(table.column("part")[0].as_py())
@@ -243,16 +249,15 @@ def mark_repeats(docs: DataFrame, reader: Callable[[np.ndarray, np.ndarray, np.n
     def smallest(table: pa.Table) -> pa.Table:
         return _smallest_ids(table, length)
 
-    def finish(table: pa.Table, shared: pa.Table) -> pa.Table:
-        # Both answers arrive in one table: first which names are shared, then
-        # the smallest ids.
-        first = shared.filter(shared.column("shared").is_valid())
-        second = shared.filter(shared.column("runs").is_valid())
+    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
+        # Two kinds of answers arrive together: which names are shared, and the
+        # smallest ids.
         share = Share(table, length, buckets)
-        share.select_shared(first)
-        columns = reader(share.data, share.offsets, share.covered(second))
-        return pa.Table.from_arrays([share.table.column("doc_id"), *columns], names=out.names)
+        share.select_shared(answers.filter(answers.column("shared").is_valid()))
+        repeated = share.covered(answers.filter(answers.column("runs").is_valid()))
+        return pa.Table.from_arrays([*(share.table.column(k) for k in kept), *reader(share, repeated)], names=out.names)
 
+    # The documents are shuffled once; all three passes read the same exchange.
     grouped = texts.groupBy("part")
     common = grouped.applyInArrow(names, "part long, bucket long, names binary") \
         .groupBy("bucket").applyInArrow(_common_names, "part long, bucket long, shared binary")
@@ -260,30 +265,29 @@ def mark_repeats(docs: DataFrame, reader: Callable[[np.ndarray, np.ndarray, np.n
         .applyInArrow(pieces, "part long, bucket long, counts binary, ids binary, pieces binary") \
         .groupBy("bucket").applyInArrow(smallest, "part long, bucket long, runs binary, ids binary")
     answers = common.unionByName(lowest, allowMissingColumns=True)
-    return grouped.cogroup(answers.groupBy("part")).applyInArrow(finish, out)
+    return grouped.cogroup(answers.groupBy("part")).applyInArrow(finish, out).toDF(*keep, *(f.name for f in added))
 
 
-def kept_bytes(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> list[bytes]:
+def kept_bytes(share: Share, repeated: np.ndarray) -> list[bytes]:
     """What is left of every text."""
-    left = data[~repeated].tobytes()
-    ends = np.concatenate([[0], np.cumsum(~repeated)])[offsets].tolist()
+    left = share.data[~repeated].tobytes()
+    ends = np.concatenate([[0], np.cumsum(~repeated)])[share.offsets].tolist()
     return [left[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` without repeated passages in ``text``; other columns stay.
+    """``docs`` without repeated passages in ``text``; rows and other columns stay.
 
     A character that is only partly repeated is dropped whole.  ``n_chars``, where
     present, follows the new text.  Null texts stay null.
     """
-    def text(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> list[pa.Array]:
-        return [pa.array([x.decode("utf-8", "ignore") for x in kept_bytes(data, offsets, repeated)], pa.string()),
-                pa.array(np.add.reduceat(np.append(repeated, False), offsets[:-1]) * (np.diff(offsets) > 0) > 0)]
-
-    left = mark_repeats(docs, text, "left_text string, changed boolean", length).where("changed") \
-        .select(F.col("doc_id").alias("left_id"), "left_text")
-    joined = docs.join(left, docs["doc_id"] == left["left_id"], "left")
-    new = F.when(F.col("left_id").isNull(), docs["text"]).otherwise(F.col("left_text"))
-    changes = {"text": new} | ({"n_chars": F.length(new).cast(docs.schema["n_chars"].dataType)}
-                               if "n_chars" in docs.columns else {})
-    return joined.select(*[changes[c].alias(c) if c in changes else docs[c] for c in docs.columns])
+    def text(share: Share, repeated: np.ndarray) -> list[pa.Array]:
+        missing = share.table.column("text").is_null().to_numpy()
+        return [pa.array([None if gone else left.decode("utf-8", "ignore")
+                          for left, gone in zip(kept_bytes(share, repeated), missing.tolist())], pa.string())]
+
+    others = [c for c in docs.columns if c != "text"]
+    left = mark_repeats(docs, text, "text string", others, length)
+    if "n_chars" in others:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
