@@ -236,7 +236,7 @@ def score_batch(field: Field, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     bad = np.flatnonzero(chance >= SPAN_FROM)
     joined = np.zeros(len(bad), bool)
     joined[1:] = (np.diff(bad) == 1) & (tokens.docs[bad[1:]] == tokens.docs[bad[:-1]])
-    first, last = np.flatnonzero(~joined), np.flatnonzero(~np.append(joined[1:], False))
+    first, last = np.flatnonzero(~joined), np.flatnonzero(~np.append(joined, False)[1:])
     character = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     doc = tokens.docs[bad[first]]
     base = character[offsets[doc]]
