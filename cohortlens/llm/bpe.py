@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from cohortlens.llm.textbatch import IS_SPACE, slices, utf8
 
 # Fragments remembered per task before the memory is emptied and refilled.
-REMEMBERED_FRAGMENTS = 1_000_000
+REMEMBERED_FRAGMENTS = 800_000
 
 # White space beyond ASCII, whose last byte also ends ordinary letters.
 _WIDE_SPACE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Bytes of text worked on at once; the 8-byte working arrays of the operators
 # are a small multiple of this.
-WORK_BYTES = 4 << 20
+WORK_BYTES = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
@@ -74,6 +74,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    # Task processes are reused; the next one may need the memory elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
