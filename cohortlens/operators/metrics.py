@@ -8,10 +8,11 @@ the full table.  Ties count one half.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ordering import SINGLE_BUCKET_ROWS, running_totals
+from cohortlens.operators.ordering import (BUCKET, bucket_totals, exact_quantiles, range_buckets,
+                                           running_totals)
 
 
 def score_counts(df: DataFrame, label: str, score: str,
@@ -31,11 +32,11 @@ def roc_auc(df: DataFrame, label: str, score: str, by: list[str] | None = None)
     counts = score_counts(df, label, score, by)
     ranked = running_totals(counts, ["score"], ["neg"], by)
     below = F.col("cum_neg") - F.col("neg")
-    contrib = F.col("pos") * (below + 0.5 * F.col("neg"))
+    contrib = F.col("pos").cast("double") * (below + 0.5 * F.col("neg"))
     agg = ranked.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                   F.sum(contrib).alias("_u"))
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
-                 F.col("_u") / (F.col("P") * F.col("N")))
+                 F.col("_u") / F.col("P").cast("double") / F.col("N"))
     return agg.select(*by, (F.col("P") + F.col("N")).cast("long").alias("n"),
                       F.col("P").cast("long").alias("positives"), auc.alias("auc"))
 
@@ -43,42 +44,34 @@ def roc_auc(df: DataFrame, label: str, score: str, by: list[str] | None = None)
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """``point, threshold, fpr, tpr``, from (NULL, 0, 0) over descending scores.
 
-    A point whose count steps from the previous point equal its steps to the
-    next point is dropped (collinear); the first and last points stay.
+    A point between two others is dropped when its steps in both counts equal
+    those of the next point; the highest and the lowest score stay.  The counts
+    per score are ranged once: a point's next lower score is the row before it
+    in its range, or the last row of the range below.
     """
-    counts = score_counts(df, label, score).withColumn("one", F.lit(1))
-    rows = counts.count()
-    ranked = running_totals(counts, ["score"], ["neg", "pos", "one"], rows=rows)
-    if rows > SINGLE_BUCKET_ROWS:
-        # The points feed two neighbour joins; compute them once.
-        ranked = ranked.checkpoint(eager=True)
-    # With ascending totals, rows scoring >= s are the group total minus rows below s.
-    fp = F.col("grp_neg") - (F.col("cum_neg") - F.col("neg"))
-    tp = F.col("grp_pos") - (F.col("cum_pos") - F.col("pos"))
-    # Position in descending score order: 1 for the highest score; 0 is the origin.
-    idx = F.col("grp_one") - F.col("cum_one") + 1
-    pts = ranked.select(idx.alias("idx"), F.col("score").alias("threshold"),
-                        fp.cast("long").alias("fp"), tp.cast("long").alias("tp"),
-                        F.col("grp_neg").alias("N"), F.col("grp_pos").alias("P"),
-                        F.col("grp_one").alias("last"))
-    origin = pts.select(F.lit(0).cast("long").alias("idx"), F.lit(None).cast("double").alias("threshold"),
-                        F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"),
-                        "N", "P", "last").limit(1)
-    allp = pts.withColumn("idx", F.col("idx").cast("long")).unionByName(origin)
-    prev = allp.select((F.col("idx") + 1).alias("idx"), F.col("fp").alias("fp_prev"),
-                       F.col("tp").alias("tp_prev"))
-    nxt = allp.select((F.col("idx") - 1).alias("idx"), F.col("fp").alias("fp_next"),
-                      F.col("tp").alias("tp_next"))
-    linked = allp.join(prev, "idx", "left").join(nxt, "idx", "left")
-    interior = F.col("fp_prev").isNotNull() & F.col("fp_next").isNotNull()
-    collinear = ((F.col("fp") - F.col("fp_prev") == F.col("fp_next") - F.col("fp"))
-                 & (F.col("tp") - F.col("tp_prev") == F.col("tp_next") - F.col("tp")))
-    kept = linked.where(~(interior & collinear)).withColumn("one", F.lit(1))
-    numbered = running_totals(kept, ["idx"], ["one"])
-    fpr = F.when(F.col("N") > 0, F.col("fp") / F.col("N")).otherwise(F.lit(0.0))
-    tpr = F.when(F.col("P") > 0, F.col("tp") / F.col("P")).otherwise(F.lit(0.0))
-    return numbered.select(F.col("cum_one").cast("int").alias("point"), "threshold",
-                           fpr.alias("fpr"), tpr.alias("tpr"))
+    tagged = range_buckets(score_counts(df, label, score), ["score"])
+    step = F.struct("neg", "pos")
+    last = tagged.groupBy(BUCKET).agg(F.max_by(step, "score").alias("_last"))
+    below = last.select(BUCKET, F.lag("_last").over(Window.orderBy(BUCKET)).alias("_below"))
+    inside = Window.partitionBy(BUCKET).orderBy("score")
+    ends = tagged.agg(F.max("score").alias("_highest"), F.sum("neg").alias("N"), F.sum("pos").alias("P"))
+    totals = bucket_totals(tagged, ["score"], ["neg", "pos"]).withColumn("_lower", F.lag(step).over(inside))
+    lower = F.coalesce("_lower", "_below")
+    points = totals.join(below, BUCKET).crossJoin(F.broadcast(ends)).withColumn(
+        "one", F.when(lower.isNull() | (F.col("score") == F.col("_highest")) | (lower != step), 1).otherwise(0)) \
+        .select(BUCKET, "score", "neg", "pos", "cum_neg", "cum_pos", "N", "P", "one").checkpoint()
+    numbered = bucket_totals(points, ["score"], ["one"]).where("one = 1")
+
+    def rate(total: str, name: str) -> Column:
+        # Totals ascend, so rows at or above a score are all but those below it.
+        reached = F.col(total) - F.col(f"cum_{name}") + F.col(name)
+        return F.when(F.col(total) > 0, reached / F.col(total)).otherwise(F.lit(0.0))
+
+    curve = numbered.select((F.col("grp_one") - F.col("cum_one") + 2).cast("int").alias("point"),
+                            F.col("score").alias("threshold"), rate("N", "neg").alias("fpr"), rate("P", "pos").alias("tpr"))
+    origin = ends.where(F.col("_highest").isNotNull()).select(
+        F.lit(1).alias("point"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return origin.unionByName(curve)
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -138,6 +131,30 @@ def auc_disparity(group_auc: DataFrame, group: str = "group") -> DataFrame:
     return group_auc.crossJoin(F.broadcast(facts))
 
 
+def group_parity(df: DataFrame, label: str, score: str, attributes: list[str], threshold: float = 0.5) -> DataFrame:
+    """Selection and false-positive rates per group of each attribute, with their gaps.
+
+    ``disparate_impact`` compares a group's selection rate with the attribute's
+    highest; the gaps are the highest minus the lowest rate.  Rows without a
+    group are left out of that attribute.
+    """
+    groups = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group")) for a in attributes]))
+    flagged, living = F.col(score) >= threshold, F.col(label) == 0
+    counts = df.select(label, score, groups.alias("_g")).where("_g.group is not null").groupBy("_g").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(living).alias("living"), F.count_if(flagged).alias("_flagged"),
+        F.count_if(flagged & living).alias("_false"))
+    rates = counts.select("_g.*", "n", "living", (F.col("_flagged") / F.col("n")).alias("selection_rate"),
+                          F.when(F.col("living") > 0, F.col("_false") / F.col("living")).alias("false_positive_rate"))
+    whole = Window.partitionBy("attribute")
+
+    def gap(rate: str) -> Column:
+        return F.max(rate).over(whole) - F.min(rate).over(whole)
+
+    highest = F.max("selection_rate").over(whole)
+    return rates.select("*", F.when(highest > 0, F.col("selection_rate") / highest).alias("disparate_impact"),
+                        gap("selection_rate").alias("parity_gap"), gap("false_positive_rate").alias("fpr_gap"))
+
+
 def calibration_bins(df: DataFrame, label: str, score: str, bins: int = 10) -> DataFrame:
     """Predicted against observed rate in equal-count bins of the score.
 
@@ -145,8 +162,6 @@ def calibration_bins(df: DataFrame, label: str, score: str, bins: int = 10) -> D
     broadcast); a row's bin is one plus the number of edges below its score.
     Returns ``bin, rows, mean_predicted, observed_rate, min_score, max_score``.
     """
-    from cohortlens.operators.ordering import exact_quantiles
-
     probs = [i / bins for i in range(1, bins)]
     edges = exact_quantiles(df, [score], probs).select(
         F.array(*[F.col(f"q_{i}") for i in range(len(probs))]).alias("_edges"))

@@ -17,72 +17,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ceiling on the number of range buckets.
-MAX_BUCKETS = 4096
-# Inputs of at most this many rows (distinct keys) form one bucket: a task
-# then holds at most this many small rows, and no sampling job is needed.
-SINGLE_BUCKET_ROWS = 100_000
-# Up to this many distinct (group, value) rows, exact quantiles use Spark's
-# percentile aggregate with a frequency column: its state is one entry per
-# distinct value, so this is the proven bound on what a task holds.
-SMALL_DISTINCT = 200_000
+BUCKET = "_bucket"
 
 
-def _default_buckets(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, min(MAX_BUCKETS, int(conf)))
+def range_buckets(df: DataFrame, key_cols: list[str], num_buckets: int | None = None) -> DataFrame:
+    """``df`` in ranges of ``key_cols``, with each row's range number in ``_bucket``.
 
+    There are ``num_buckets`` ranges, or as many as the session has shuffle
+    partitions.  The rows are computed once before Spark samples their bounds.
+    """
+    buckets = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.checkpoint().repartitionByRange(buckets, *[F.col(c).asc_nulls_first() for c in key_cols])
+    return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint()
 
-def running_totals(df: DataFrame, order_cols: list[str], weights: list[str],
-                   group_cols: list[str] | None = None, num_buckets: int | None = None,
-                   rows: int | None = None) -> DataFrame:
-    """Add ``cum_<w>`` = sum of ``w`` over rows ordered at or before this row.
 
-    Order is ascending by ``order_cols`` and restarts for every combination of
-    ``group_cols``.  Rows with equal (group, order) keys get the same totals,
-    so pass one row per distinct key.  Keys must be non-null.  Also adds
-    ``grp_<w>``, the total of ``w`` over the whole group.
-    """
+def bucket_totals(tagged: DataFrame, order_cols: list[str], weights: list[str],
+                  group_cols: list[str] | None = None) -> DataFrame:
+    """Running totals over rows that :func:`range_buckets` has tagged."""
     group_cols = list(group_cols or [])
-    key_cols = group_cols + list(order_cols)
-    nb = min(MAX_BUCKETS, num_buckets or _default_buckets(df))
-    if num_buckets is None:
-        rows = df.count() if rows is None else rows
-        if rows <= SINGLE_BUCKET_ROWS:
-            nb = 1
-    if nb <= 1:
-        tagged = df.withColumn("_bucket", F.lit(0))
-    else:
-        ranged = df.repartitionByRange(nb, *[F.col(c).asc_nulls_first() for c in key_cols])
-        tagged = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
-
-    totals = tagged.groupBy("_bucket", *group_cols).agg(
+    totals = tagged.groupBy(BUCKET, *group_cols).agg(
         *[F.sum(w).alias(f"_t_{w}") for w in weights])
     # The totals table has at most (buckets + groups) rows: each group spans
     # a contiguous run of buckets.
-    earlier = (Window.partitionBy(*group_cols).orderBy("_bucket")
+    earlier = (Window.partitionBy(*group_cols).orderBy(BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
     whole = Window.partitionBy(*group_cols)
     offsets = totals.select(
-        "_bucket", *group_cols,
+        BUCKET, *group_cols,
         *[F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0)).alias(f"_o_{w}")
           for w in weights],
         *[F.sum(f"_t_{w}").over(whole).alias(f"grp_{w}") for w in weights])
 
-    inside = (Window.partitionBy("_bucket", *group_cols).orderBy(*order_cols)
+    inside = (Window.partitionBy(BUCKET, *group_cols).orderBy(*order_cols)
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = tagged.select(
-        *df.columns, "_bucket",
-        *[F.sum(w).over(inside).alias(f"_l_{w}") for w in weights])
+        *tagged.columns, *[F.sum(w).over(inside).alias(f"_l_{w}") for w in weights])
     # The offsets table is small (buckets + groups rows); AQE broadcasts it
     # once its runtime size is known.
-    joined = local.join(offsets, ["_bucket", *group_cols])
+    joined = local.join(offsets, [BUCKET, *group_cols])
     return joined.select(
-        *df.columns,
+        *tagged.columns,
         *[(F.col(f"_l_{w}") + F.col(f"_o_{w}")).alias(f"cum_{w}") for w in weights],
         *[F.col(f"grp_{w}") for w in weights])
 
 
+def running_totals(df: DataFrame, order_cols: list[str], weights: list[str],
+                   group_cols: list[str] | None = None, num_buckets: int | None = None) -> DataFrame:
+    """Add ``cum_<w>`` = sum of ``w`` over rows ordered at or before this row.
+
+    Order is ascending by ``order_cols`` and restarts for every combination of
+    ``group_cols``.  Rows with equal (group, order) keys get the same totals,
+    so pass one row per distinct key.  Keys must be non-null.  Also adds
+    ``grp_<w>``, the total of ``w`` over the whole group.
+    """
+    keys = [*(group_cols or []), *order_cols]
+    return bucket_totals(range_buckets(df, keys, num_buckets), order_cols, weights, group_cols).drop(BUCKET)
+
+
 def value_counts_long(df: DataFrame, value_cols: list[str],
                       group_cols: list[str] | None = None) -> DataFrame:
     """Long form ``(feature, group..., value, cnt)`` of the non-null values.
@@ -100,46 +91,33 @@ def value_counts_long(df: DataFrame, value_cols: list[str],
 
 
 def exact_quantiles(df: DataFrame, value_cols: list[str], probs: list[float],
-                    group_cols: list[str] | None = None,
-                    small_distinct: int = SMALL_DISTINCT) -> DataFrame:
+                    group_cols: list[str] | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Position ``q * (n - 1)`` (0-based) over the non-null values of each
     column, per group; repeated values count again.  Returns
     ``(feature, group..., n, q_0, q_1, ...)`` with one ``q_i`` per prob.
     Groups/columns with no value are absent.
-
-    Small inputs use the ``percentile`` aggregate with a frequency column;
-    beyond ``small_distinct`` distinct values the order statistics come from
-    :func:`running_totals`, so no task ever holds all distinct values.
     """
-    group_cols = list(group_cols or [])
-    counts = value_counts_long(df, value_cols, group_cols)
-    keys = ["feature", *group_cols]
-    distinct_rows = counts.count()
-    names = [f"q_{i}" for i in range(len(probs))]
-    if distinct_rows <= small_distinct:
-        pct = F.percentile(F.col("value"), F.array(*[F.lit(float(p)) for p in probs]),
-                           F.col("cnt"))
-        agg = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"), pct.alias("_q"))
-        return agg.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-
-    ranked = running_totals(counts, ["value"], ["cnt"], keys, rows=distinct_rows)
-    # Rows whose 0-based index range [cum - cnt, cum) holds a wanted index.
-    targets = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]))
-    t = ranked.select(*keys, "value", "cum_cnt", F.col("grp_cnt").alias("n"), targets.alias("_t"))
-    pos = F.col("_t.p") * (F.col("n") - 1)
-    lo_i, hi_i = F.floor(pos), F.ceil(pos)
-    picked = t.select(
-        *keys, "n", F.col("_t.i").alias("i"), pos.alias("pos"), lo_i.alias("lo_i"),
-        F.when(F.col("cum_cnt") > lo_i, F.col("value")).alias("v_lo"),
-        F.when(F.col("cum_cnt") > hi_i, F.col("value")).alias("v_hi"))
-    per_target = picked.groupBy(*keys, "n", "i").agg(
-        F.min("v_lo").alias("v_lo"), F.min("v_hi").alias("v_hi"),
-        F.first("pos").alias("pos"), F.first("lo_i").alias("lo_i"))
-    frac = F.col("pos") - F.col("lo_i")
-    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac
-    wide = per_target.groupBy(*keys, "n").pivot("i", list(range(len(probs)))).agg(
-        F.first(value))
-    return wide.select(*keys, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    return count_quantiles(value_counts_long(df, value_cols, group_cols), probs, ["feature", *(group_cols or [])])
+
+
+def count_quantiles(counts: DataFrame, probs: list[float], keys: list[str]) -> DataFrame:
+    """:func:`exact_quantiles` of values given as ``keys..., value, cnt``."""
+    ranked = running_totals(counts, ["value"], ["cnt"], keys)
+    # A distinct value holds the 0-based positions [cum - cnt, cum).  Only rows
+    # that hold a wanted position, or the one after it, go on.
+    held = []
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("grp_cnt") - 1)
+        low, high = ((edge >= F.col("cum_cnt") - F.col("cnt")) & (edge < F.col("cum_cnt"))
+                     for edge in (F.floor(at), F.ceil(at)))
+        held.append(F.when(low | high, F.struct(
+            F.lit(i).alias("i"), (at - F.floor(at)).alias("part"),
+            F.when(low, F.col("value")).alias("low"), F.when(high, F.col("value")).alias("high"))))
+    picked = ranked.select(*keys, F.col("grp_cnt").alias("n"), F.explode(F.array_compact(F.array(*held))).alias("_h"))
+    columns = []
+    for i in range(len(probs)):
+        low, high, part = (F.max(F.when(F.col("_h.i") == i, F.col(f"_h.{c}"))) for c in ("low", "high", "part"))
+        columns.append((low + (high - low) * part).alias(f"q_{i}"))
+    return picked.groupBy(*keys, "n").agg(*columns)

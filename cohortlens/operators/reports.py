@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import gender_label, numeric_value
-from cohortlens.operators.ordering import exact_quantiles
+from cohortlens.operators.ordering import count_quantiles, exact_quantiles
 
 # Accuracy of percentile_approx: rank error at most n / accuracy; 20x tighter
 # than the 0.001 n the approximate reports promise.
@@ -235,47 +235,56 @@ def numeric_observations(observations: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull() & F.col("DESCRIPTION").isNotNull()))
 
 
-def top_numeric_types(numeric: DataFrame, k: int = 5, min_rows: int = 10) -> DataFrame:
-    """``DESCRIPTION, rank, n`` of the k types with most numeric rows, kept if n > min_rows."""
-    counts = numeric.groupBy("DESCRIPTION").agg(F.count(F.lit(1)).alias("n"))
+def top_numeric_types(counts: DataFrame, k: int = 5, min_rows: int = 10) -> DataFrame:
+    """``DESCRIPTION, rank, n`` of the k types with most numeric rows, kept if n > min_rows.
+
+    ``counts`` has ``cnt`` rows per ``DESCRIPTION`` and whatever else it is split by.
+    """
+    totals = counts.groupBy("DESCRIPTION").agg(F.sum("cnt").alias("n"))
     ordered = [F.col("n").desc(), F.col("DESCRIPTION").asc()]
-    top = counts.orderBy(*ordered).limit(k)
+    top = totals.orderBy(*ordered).limit(k)
     ranked = top.select("DESCRIPTION", F.row_number().over(Window.orderBy(*ordered))
                         .cast("int").alias("rank"), "n")
     return ranked.where(F.col("n") > min_rows)
 
 
 def top_lab_distributions(observations: DataFrame, k: int = 5, min_rows: int = 10) -> DataFrame:
-    """Distribution statistics of the most frequent numeric observation types."""
-    numeric = numeric_observations(observations)
-    kept = top_numeric_types(numeric, k, min_rows)
-    rows = numeric.join(F.broadcast(kept.select("DESCRIPTION")), "DESCRIPTION")
-    quart = exact_quantiles(rows, ["value"], [0.25, 0.5, 0.75], ["DESCRIPTION"])
-    simple = rows.groupBy("DESCRIPTION").agg(F.avg("value").alias("mean"),
-                                             F.min("value").alias("min"),
-                                             F.max("value").alias("max"))
-    return (kept.join(simple, "DESCRIPTION").join(quart.drop("feature", "n"), "DESCRIPTION")
+    """Distribution statistics of the most frequent numeric observation types.
+
+    The observations are read once, into a count per type and value that gives
+    every statistic.
+    """
+    counts = numeric_observations(observations).groupBy("DESCRIPTION", "value").agg(
+        F.count(F.lit(1)).alias("cnt")).checkpoint()
+    kept = top_numeric_types(counts, k, min_rows)
+    rows = counts.join(F.broadcast(kept.select("DESCRIPTION")), "DESCRIPTION")
+    quart = count_quantiles(rows, [0.25, 0.5, 0.75], ["DESCRIPTION"])
+    simple = rows.groupBy("DESCRIPTION").agg(
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return (kept.join(simple, "DESCRIPTION").join(quart.drop("n"), "DESCRIPTION")
             .select("DESCRIPTION", "rank", "n", "mean", "min", F.col("q_0").alias("q1"),
                     F.col("q_1").alias("median"), F.col("q_2").alias("q3"), "max"))
 
 
+# A group's draw is ranked in this many parts before the parts are ranked together.
+DRAW_PARTS = 64
+
+
 def sample_per_group(df: DataFrame, group: str, n: int, seed: int,
                      hash_cols: list[str]) -> DataFrame:
     """At most ``n`` rows per group, without replacement, reproducibly.
 
     Each row's draw order is a seeded hash of its content, so the sample does
-    not depend on partitioning.  ``row_number() <= n`` is planned as a
-    per-partition group limit before the shuffle (the session's group-limit
-    threshold is raised to ``n`` when lower), so a hot group sends at most
-    ``n`` rows per map task.
+    not depend on partitioning.  A group is first ranked in parts, so that no
+    task sorts more than ``n`` rows of each part, however many rows a group has.
     """
-    spark = df.sparkSession
-    threshold = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(threshold, "1000")) < n:
-        spark.conf.set(threshold, str(n))
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in hash_cols])
-    w = Window.partitionBy(group).orderBy(key)
-    return df.withColumn("_draw", F.row_number().over(w)).where(F.col("_draw") <= n).drop("_draw")
+    drawn = df.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in hash_cols]))
+    drawn = drawn.withColumn("_part", F.pmod(F.shiftright("_key", 20), F.lit(DRAW_PARTS)))
+    for split in ([group, "_part"], [group]):
+        order = Window.partitionBy(*split).orderBy("_key")
+        drawn = drawn.withColumn("_draw", F.row_number().over(order)).where(F.col("_draw") <= n)
+    return drawn.drop("_draw", "_part", "_key")
 
 
 def observation_value_sample(observations: DataFrame, n: int = 2000, seed: int = 42,
@@ -284,8 +293,7 @@ def observation_value_sample(observations: DataFrame, n: int = 2000, seed: int =
     cols = observations.columns
     numeric = observations.select(*cols, numeric_value("VALUE").alias("_num")).where(
         F.col("_num").isNotNull() & F.col("DESCRIPTION").isNotNull())
-    kept = top_numeric_types(numeric.select("DESCRIPTION", F.col("_num").alias("value")),
-                             k, min_rows)
+    kept = top_numeric_types(numeric.select("DESCRIPTION", F.lit(1).alias("cnt")), k, min_rows)
     rows = numeric.join(F.broadcast(kept.select("DESCRIPTION")), "DESCRIPTION")
     drawn = sample_per_group(rows, "DESCRIPTION", n, seed, cols)
     return drawn.select("DESCRIPTION", F.col("_num").alias("value"))

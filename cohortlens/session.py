@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Samples of up to this many rows per group are cut before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
+    # Streams remember every request id, which outgrows a heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 STORE_CONF = "spark.cohortlens.store.dir"
@@ -65,9 +70,19 @@ def store_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/cohortlens-store"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path and file system (HDFS, S3, local) of ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the cluster file system (HDFS, S3, local)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists on the cluster file system."""
+    folder, fs = file_system(spark, path)
+    return bool(fs.exists(folder))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, which may receive more files."""
+    folder, fs = file_system(spark, path)
+    return bool(fs.exists(folder) and fs.getFileStatus(folder).isDirectory())

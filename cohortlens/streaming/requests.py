@@ -19,17 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.requests import parse_requests
+from cohortlens.session import is_folder, path_exists
 from cohortlens.sources.tables import schema_of
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
@@ -38,12 +30,10 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     ``source`` is a folder that receives Parquet files, or a single file, in
     which case its folder is watched for files of that name.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(schema_of("score_requests"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_dir(spark, source):
+    if not is_folder(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source = folder
@@ -98,7 +88,6 @@ def scoring_handler(scorer, scores_path: str, quarantine_path: str
 
 def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """All micro-batch partitions of an output table, without the batch column."""
-    from cohortlens.session import path_exists
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*[f.name for f in schema.fields])

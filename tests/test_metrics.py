@@ -56,10 +56,11 @@ def test_roc_curve_area_equals_auc(spark):
 
 
 def test_roc_drops_collinear_points(spark):
-    # Scores 3, 2, 1 all positive then 0 negative: the middle points lie on a line.
+    # Scores 3, 2, 1 all positive then 0 negative: 2 lies on a line between its
+    # neighbours, and the highest score always stays.
     df = spark.createDataFrame([(1, 3.0), (1, 2.0), (1, 1.0), (0, 0.0)], "y int, s double")
     pts = sorted(metrics.roc_curve(df, "y", "s").collect(), key=lambda r: r.point)
-    assert [(p.fpr, p.tpr) for p in pts] == [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0)]
+    assert [(p.fpr, p.tpr) for p in pts] == [(0.0, 0.0), (0.0, pytest.approx(1 / 3)), (0.0, 1.0), (1.0, 1.0)]
 
 
 def test_classification_report(spark):

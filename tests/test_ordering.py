@@ -30,10 +30,9 @@ def test_running_totals_match_cumsum(values):
         assert (r.cum_cnt, r.grp_cnt) == want[(r.g, r.v)]
 
 
-@pytest.mark.parametrize("small", [10 ** 9, 0])
-def test_exact_quantiles_match_numpy(values, small):
+def test_exact_quantiles_match_numpy(values):
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = exact_quantiles(values, ["v"], probs, ["g"], small_distinct=small).collect()
+    got = exact_quantiles(values, ["v"], probs, ["g"]).collect()
     pdf = values.toPandas()
     for r in got:
         arr = pdf[pdf.g == r.g].v.to_numpy()
@@ -43,6 +42,6 @@ def test_exact_quantiles_match_numpy(values, small):
 
 
 def test_quantiles_do_not_depend_on_partitioning(values):
-    a = exact_quantiles(values, ["v"], [0.5], small_distinct=0).collect()
-    b = exact_quantiles(values.repartition(1), ["v"], [0.5], small_distinct=0).collect()
+    a = exact_quantiles(values, ["v"], [0.5]).collect()
+    b = exact_quantiles(values.repartition(1), ["v"], [0.5]).collect()
     assert a == b

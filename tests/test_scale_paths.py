@@ -1,4 +1,4 @@
-"""The multi-bucket code paths used for large inputs, forced on small data."""
+"""Ranked results over several ranges against brute force."""
 
 from __future__ import annotations
 
@@ -9,12 +9,6 @@ from cohortlens.operators import encoding, metrics, ordering
 from cohortlens.plans import notes
 
 
-@pytest.fixture
-def many_buckets(monkeypatch):
-    monkeypatch.setattr(ordering, "SINGLE_BUCKET_ROWS", 10)
-    monkeypatch.setattr(metrics, "SINGLE_BUCKET_ROWS", 10)
-
-
 def _scored(spark, n=600, seed=11):
     rng = np.random.default_rng(seed)
     y = rng.integers(0, 2, n)
@@ -24,7 +18,7 @@ def _scored(spark, n=600, seed=11):
     return spark.createDataFrame(rows, "g string, y int, s double").repartition(4), y, s, g
 
 
-def test_auc_many_buckets(spark, many_buckets):
+def test_auc_over_ranges(spark):
     df, y, s, g = _scored(spark)
     got = {r.g: r.auc for r in metrics.roc_auc(df, "y", "s", ["g"]).collect()}
     for grp in ("a", "b"):
@@ -34,7 +28,7 @@ def test_auc_many_buckets(spark, many_buckets):
         assert got[grp] == pytest.approx(want)
 
 
-def test_roc_curve_many_buckets(spark, many_buckets):
+def test_roc_curve_over_ranges(spark):
     df, y, s, _ = _scored(spark)
     pts = sorted(metrics.roc_curve(df, "y", "s").collect(), key=lambda r: r.point)
     fpr = np.array([p.fpr for p in pts])
@@ -46,15 +40,15 @@ def test_roc_curve_many_buckets(spark, many_buckets):
     assert [p.point for p in pts] == list(range(1, len(pts) + 1))
 
 
-def test_quantiles_many_buckets(spark, many_buckets):
+def test_quantiles_over_ranges(spark):
     df, _, s, g = _scored(spark)
-    got = ordering.exact_quantiles(df, ["s"], [0.1, 0.5, 0.99], ["g"], small_distinct=0).collect()
+    got = ordering.exact_quantiles(df, ["s"], [0.1, 0.5, 0.99], ["g"]).collect()
     for r in got:
         want = np.quantile(s[g == r.g], [0.1, 0.5, 0.99])
         assert np.allclose([r.q_0, r.q_1, r.q_2], want)
 
 
-def test_split_many_buckets(spark, many_buckets):
+def test_split_over_ranges(spark):
     rows = [(f"id{i:04d}", int(i % 5 == 0)) for i in range(500)]
     df = spark.createDataFrame(rows, "Id string, DECEASED int").repartition(3)
     out = encoding.stratified_split(df).toPandas()
@@ -63,7 +57,7 @@ def test_split_many_buckets(spark, many_buckets):
     assert (test.DECEASED == 0).sum() == round(0.2 * 400)
 
 
-def test_positions_many_buckets(spark, many_buckets, monkeypatch):
+def test_positions_over_ranges(spark, monkeypatch):
     monkeypatch.setattr(notes, "POSITION_CHUNK", 3)
     keys = [f"k{i % 37:03d}" for i in range(200)]  # repeated keys take consecutive places
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(4)
