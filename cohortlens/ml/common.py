@@ -14,17 +14,17 @@ FEATURES_VEC = "features"
 LABEL = "DECEASED"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over all task slots when it has fewer partitions.
+def spread(df: DataFrame, key: str = "Id") -> DataFrame:
+    """Deal rows out by ``key`` into a number of partitions that follows their count.
 
-    Small stored tables come back as a single partition; iterative fits and
-    Python batch work would then run in one task.  Large tables keep their
-    partitioning.
+    MLlib samples rows within partitions, so a model only depends on the data
+    when the partitions do: the same rows give the same partitions, in the same
+    order, on any cluster.  Their number grows with the square root of the rows,
+    as each partition also costs something in every boosting round.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    stored = df.checkpoint()
+    partitions = max(1, round(stored.count() ** 0.5 / 10))
+    return stored.repartition(partitions, key).sortWithinPartitions(key, F.xxhash64(*df.columns)).persist()
 
 
 def death_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -27,13 +28,15 @@ BOOST_DEPTH = 6
 BOOST_RATE = 0.1
 BOOST_SAMPLING = 0.8
 BOOST_PATIENCE = 20
-FIRST_BUDGET = 80
 # Leaves hold at least this many training rows: MLlib's nearest counterpart to
 # the minimum child weight (hessian sum >= 1) that gradient boosters apply by
 # default, which keeps depth-6 trees from fitting a handful of rows.
 BOOST_MIN_LEAF_ROWS = 5
 SEED = 42
 VALIDATION_FRACTION = 0.2
+# A forest's nodes grow with its training rows and live on the driver, so it is
+# fitted to about this many rows at most.
+FOREST_ROWS = 200_000
 
 
 def _label(df: DataFrame) -> DataFrame:
@@ -57,49 +60,54 @@ def best_round(losses: list[float], patience: int = BOOST_PATIENCE) -> tuple[int
     return best_i + 1, False
 
 
-def _gbt(rounds: int, weight: str) -> GBTClassifier:
-    return GBTClassifier(featuresCol=FEATURES_VEC, labelCol="label", weightCol=weight,
+def _gbt(rounds: int) -> GBTClassifier:
+    return GBTClassifier(featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
                          maxIter=rounds, maxDepth=BOOST_DEPTH, stepSize=BOOST_RATE,
                          subsamplingRate=BOOST_SAMPLING, featureSubsetStrategy=str(BOOST_SAMPLING),
                          minInstancesPerNode=BOOST_MIN_LEAF_ROWS, lossType="logistic", seed=SEED)
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after ``rounds`` rounds; later trees don't change earlier ones."""
+    java, gateway = model._java_obj, SparkContext._active_spark_context._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(java.trees()[:rounds], model.treeWeights)):
+        trees[i], weights[i] = tree, float(weight)
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(
+        java.uid(), trees, weights, model.numFeatures, 2))
+
+
 def train_boosted(train: DataFrame, inputs=MODEL_INPUTS, max_rounds: int = BOOST_ROUNDS,
                   patience: int = BOOST_PATIENCE) -> tuple[PipelineModel, dict]:
     """Boosted trees with early stopping on a validation fold of the training rows.
 
-    Positives weigh n_negative / n_positive.  Log-loss on the validation fold
-    is evaluated after every round; training keeps the rounds up to the best
-    one once ``patience`` rounds bring no gain.  A first fit of a small budget
-    usually finds the stop; only if not is the full budget fitted.
+    Positives weigh n_negative / n_positive.  Log-loss on the validation fold is
+    evaluated after every round of a single fit, and the rounds up to the best
+    one before ``patience`` rounds without gain are kept.
     """
     inner = stratified_split(train.select("Id", LABEL), seed=SEED + 1,
                              test_fraction=VALIDATION_FRACTION)
     inner = inner.dropDuplicates(["Id"]).select("Id", F.col("fold").alias("_inner"))
     tagged = train.drop("_inner").join(inner, "Id")
     vec = assembler(inputs)
-    fit_rows = positive_weight_column(_label(vec.transform(tagged.where(F.col("_inner") == "train"))))
     # Validation log-loss is unweighted.
-    valid_rows = _label(vec.transform(tagged.where(F.col("_inner") == "test"))).withColumn(
-        "weight", F.lit(1.0))
-    fit_rows = spread(fit_rows).persist()
-    valid_rows = spread(valid_rows).persist()
-    budget = min(FIRST_BUDGET, max_rounds)
-    while True:
-        model = _gbt(budget, "weight").fit(fit_rows)
-        losses = list(model.evaluateEachIteration(valid_rows)) if valid_rows.count() else []
-        keep, stopped = best_round(losses, patience) if losses else (budget, False)
-        if stopped or budget >= max_rounds:
-            break
-        budget = max_rounds
-    rounds = max(1, keep)
-    if rounds != budget:
-        model = _gbt(rounds, "weight").fit(fit_rows)
-    fit_rows.unpersist()
-    valid_rows.unpersist()
-    info = {"rounds": rounds, "budget": budget, "stopped": stopped,
-            "validation_logloss": losses[rounds - 1] if losses else None}
-    return PipelineModel(stages=[vec, model]), info
+    valid = vec.transform(_label(tagged.where(F.col("_inner") == "test"))).withColumn("weight", F.lit(1.0)).persist()
+    model = fit_rounds(tagged.where(F.col("_inner") == "train"), max_rounds, inputs).stages[-1]
+    losses = list(model.evaluateEachIteration(valid)) if valid.count() else []
+    valid.unpersist()
+    rounds, stopped = best_round(losses, patience) if losses else (max_rounds, False)
+    rounds = max(1, rounds)
+    info = {"rounds": rounds, "stopped": stopped, "validation_logloss": losses[rounds - 1] if losses else None}
+    return PipelineModel(stages=[vec, first_rounds(model, rounds)]), info
+
+
+def fit_rounds(train: DataFrame, rounds: int, inputs=MODEL_INPUTS) -> PipelineModel:
+    """Boosted trees of a fixed number of rounds."""
+    vec = assembler(inputs)
+    rows = spread(positive_weight_column(_label(train)).select("Id", *inputs, "label", "weight"))
+    return PipelineModel(stages=[vec, _gbt(rounds).fit(vec.transform(rows))])
 
 
 def scaling_stats(train: DataFrame, inputs=MODEL_INPUTS) -> dict[str, tuple[float, float]]:
@@ -133,10 +141,16 @@ def train_logistic(train: DataFrame, inputs=MODEL_INPUTS, max_iter: int = 1000,
 
 
 def train_forest(train: DataFrame, inputs=MODEL_INPUTS, trees: int = 100,
-                 depth: int = 30) -> PipelineModel:
-    """Balanced random forest on unscaled inputs, square-root feature sampling."""
-    weighted = with_balanced_weight(train)
+                 depth: int = 30, max_rows: int = FOREST_ROWS) -> PipelineModel:
+    """Balanced random forest on unscaled inputs, square-root feature sampling.
+
+    It is fitted to a seeded sample of about ``max_rows`` labelled rows, or to all
+    if there are fewer.
+    """
+    share = F.lit(float(max_rows)) / F.greatest(F.col("_n"), F.lit(max_rows))
+    drawn = F.pmod(F.xxhash64(F.lit(SEED), F.col("Id")), F.lit(1_000_000)) < share * 1_000_000
+    sampled = train.crossJoin(F.broadcast(train.agg(F.count("*").alias("_n")))).where(drawn).drop("_n")
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
                                 numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
                                 seed=SEED)
-    return Pipeline(stages=[assembler(inputs), rf]).fit(spread(_label(weighted)))
+    return Pipeline(stages=[assembler(inputs), rf]).fit(spread(_label(with_balanced_weight(sampled))))

@@ -1,63 +1,21 @@
-"""Names of the runnable jobs, for the command-line runner and the tests."""
+"""Finds jobs by name, for the command-line runner and the tests."""
 
 from __future__ import annotations
 
-from cohortlens.plans import cohort
+import inspect
+from collections.abc import Callable
 
 
-def jobs() -> dict:
-    """Job name -> function of ``(spark, data_dir)`` returning a DataFrame."""
-    from cohortlens.plans import modeling, notes, pipeline, scoring
+def jobs() -> dict[str, Callable]:
+    """Every public function of the job modules that takes a session and a data folder."""
+    from cohortlens.plans import cohort, modeling, notes, outcomes, pipeline, scoring
 
-    table = {
-        "build_patient_features": cohort.build_patient_features,
-        "patient_age_outcome": cohort.patient_age_outcome,
-        "acute_visit_counts": cohort.acute_visit_counts,
-        "event_counts": cohort.event_counts,
-        "lab_means_pivot": cohort.lab_means_pivot,
-        "cohort_feature_medians": cohort.cohort_feature_medians,
-        "approx_cohort_medians": cohort.approx_cohort_medians,
-        "patient_feature_export": cohort.patient_feature_export,
-        "cohort_kpis": cohort.cohort_kpis,
-        "demographic_breakdown": cohort.demographic_breakdown,
-        "icu_visit_distribution": cohort.icu_visit_distribution,
-        "mortality_by_group": cohort.mortality_by_group,
-        "mortality_by_condition_burden": cohort.mortality_by_condition_burden,
-        "age_histogram_by_outcome": cohort.age_histogram_by_outcome,
-        "income_histogram_by_outcome": cohort.income_histogram_by_outcome,
-        "count_histograms": cohort.count_histograms,
-        "age_box_by_outcome": cohort.age_box_by_outcome,
-        "medication_cost_summary": cohort.medication_cost_summary,
-        "medication_cost_histogram": cohort.medication_cost_histogram,
-        "encounter_cost_summary": cohort.encounter_cost_summary,
-        "encounter_cost_histogram": cohort.encounter_cost_histogram,
-        "approx_encounter_cost_quantiles": cohort.approx_encounter_cost_quantiles,
-        "immunization_cost_summary": cohort.immunization_cost_summary,
-        "encounter_cost_by_class": cohort.encounter_cost_by_class,
-        "conditions_per_year": cohort.conditions_per_year,
-        "encounters_per_year": cohort.encounters_per_year,
-        "top_lab_distributions": cohort.top_lab_distributions,
-        "approx_lab_quartiles": cohort.approx_lab_quartiles,
-        "observation_value_sample": cohort.observation_value_sample,
-        "top_medications": cohort.top_medications,
-        "top_conditions": cohort.top_conditions,
-        "top_procedures": cohort.top_procedures,
-        "top_observation_types": cohort.top_observation_types,
-        "encounter_class_counts": cohort.encounter_class_counts,
-        "top_imaging_studies": cohort.top_imaging_studies,
-        "top_immunizations": cohort.top_immunizations,
-        "top_allergies": cohort.top_allergies,
-        "table_inventory": cohort.source_table_inventory,
-        "clean_clinical_notes": cohort.clean_clinical_notes,
-        "note_keyword_frequency": cohort.note_keyword_frequency,
-        "note_word_count_stats": cohort.note_word_count_stats,
-        "note_length_histogram": cohort.note_length_histogram,
-        "validate_feature_table": cohort.validate_feature_table,
-        "validate_clean_notes": cohort.validate_clean_notes,
-        "validation_report": cohort.validation_report,
-    }
-    table.update(notes.JOBS)
-    table.update(modeling.JOBS)
-    table.update(scoring.JOBS)
-    table.update(pipeline.JOBS)
-    return table
+    found = {}
+    for module in (cohort, notes, modeling, scoring, outcomes, pipeline):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            own = function.__module__ == module.__name__ and not name.startswith(("_", "ensure_"))
+            if own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] \
+                    and function.__annotations__.get("return") == "DataFrame" and function.__code__.co_argcount - len(
+                        function.__defaults__ or ()) == 2:
+                found[name] = function
+    return found

@@ -16,7 +16,8 @@ from cohortlens.operators import features as feat
 from cohortlens.operators import quality, reports, text
 from cohortlens.operators.ordering import exact_quantiles
 from cohortlens.plans.store import Store
-from cohortlens.sources.tables import (read_raw, read_table, resolve_column, table_inventory,
+from cohortlens.sources import tables
+from cohortlens.sources.tables import (read_raw, read_table, resolve_column,
                                        write_table)
 
 FEATURES = "patient_features"
@@ -110,7 +111,7 @@ def patient_feature_export(spark: SparkSession, data_dir: str, n: int = 5000) ->
     top = features_table(spark, data_dir).orderBy("Id").limit(n)
     ranked = top.select(F.row_number().over(Window.orderBy("Id")).cast("int").alias("rank"),
                         *feat.FEATURE_COLUMNS)
-    path = store.path("patient_feature_export.csv")
+    path = store.new_version("patient_feature_export.csv")
     write_table(ranked, path, fmt="csv", single_file=True)
     return store.spark.read.option("header", True).schema(ranked.schema).csv(path)
 
@@ -299,9 +300,9 @@ def top_allergies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top(spark, data_dir, "allergies", "DESCRIPTION", 15)
 
 
-def source_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column count of every source table as stored."""
-    return table_inventory(spark, data_dir)
+    return tables.table_inventory(spark, data_dir)
 
 
 # ---------------------------------------------------------------- notes

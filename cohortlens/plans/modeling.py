@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,16 +128,6 @@ MODEL_NAMES = {"boosted": "Boosted Trees", "logistic": "Logistic Regression",
                "forest": "Random Forest"}
 
 
-def _model_done(store: Store, name: str) -> bool:
-    return store.has_table(f"{name}.info")
-
-
-def _save_model(store: Store, name: str, model, info: dict) -> None:
-    model.write().overwrite().save(store.path(name))
-    rows = [(k, None if v is None else str(v)) for k, v in sorted(info.items())]
-    store.write(f"{name}.info", store.spark.createDataFrame(rows, "key string, value string"))
-
-
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded feature rows with their train/test fold (seed 42, 20% test)."""
     coded = coded_features(spark, data_dir)
@@ -145,14 +138,14 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_boosted(spark: SparkSession, data_dir: str) -> Store:
     """Train and store the boosted model, its importances and scores, once per snapshot."""
     store = Store(spark, data_dir)
-    if _model_done(store, BOOSTED):
+    if store.has_model(BOOSTED):
         return store
     rows = split_features(spark, data_dir)
     stored_rows = store.write("model_input", rows)
     train = stored_rows.where(F.col("fold") == "train")
     model, info = tabular.train_boosted(train)
     gbt = model.stages[-1]
-    gbt.write().overwrite().save(store.path(BOOSTED_TREES))
+    store.save_model(BOOSTED_TREES, gbt)
     importances = gbt.featureImportances.toArray().tolist()
     imp = spark.createDataFrame([(f, float(v)) for f, v in zip(feat.MODEL_INPUTS, importances)],
                                 "feature string, importance double")
@@ -169,7 +162,7 @@ def ensure_boosted(spark: SparkSession, data_dir: str) -> Store:
     keep = scored.select("Id", "DECEASED", "fold", "probability")
     labelled = keep.join(raw.dropDuplicates(["Id"]), "Id")
     store.write("boosted_scores", labelled)
-    _save_model(store, BOOSTED, model, info)
+    store.save_model(BOOSTED, model, info)
     return store
 
 
@@ -235,14 +228,22 @@ def group_auc_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.auc_disparity(per_group)
 
 
+def group_parity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the boosted model flags patients across race and ethnicity groups."""
+    scored = ensure_boosted(spark, data_dir).read("boosted_scores")
+    return metrics.group_parity(scored.select(
+        "DECEASED", "probability", F.col("RACE_LABEL").alias("race"), F.col("ETHNICITY_LABEL").alias("ethnicity")),
+        "DECEASED", "probability", ["race", "ethnicity"])
+
+
 def ensure_baselines(spark: SparkSession, data_dir: str) -> Store:
     """Train and store the logistic and forest baselines on the boosted split."""
     store = ensure_boosted(spark, data_dir)
-    if _model_done(store, LOGISTIC) and _model_done(store, FOREST):
+    if store.has_model(LOGISTIC) and store.has_model(FOREST):
         return store
     train = store.read("model_input").where(F.col("fold") == "train")
-    _save_model(store, LOGISTIC, tabular.train_logistic(train), {"model": "logistic"})
-    _save_model(store, FOREST, tabular.train_forest(train), {"model": "forest"})
+    store.save_model(LOGISTIC, tabular.train_logistic(train), {"model": "logistic"})
+    store.save_model(FOREST, tabular.train_forest(train), {"model": "forest"})
     return store
 
 
@@ -254,7 +255,7 @@ def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
         test = store.read("model_input").where(F.col("fold") == "test")
         parts = []
         for key, path in (("forest", FOREST), ("boosted", BOOSTED), ("logistic", LOGISTIC)):
-            scored = death_probability(PipelineModel.load(store.path(path)), test)
+            scored = death_probability(PipelineModel.load(store.model_path(path)), test)
             auc = metrics.roc_auc(scored, "DECEASED", "probability")
             parts.append(auc.select(F.lit(MODEL_NAMES[key]).alias("Model"),
                                     F.col("auc").alias("AUC")))
@@ -271,7 +272,7 @@ def explain_mortality_attributions(spark: SparkSession, data_dir: str) -> DataFr
     store = ensure_boosted(spark, data_dir)
 
     def build():
-        trees = treeshap.load_trees(spark, store.path(BOOSTED_TREES))
+        trees = treeshap.load_trees(spark, store.model_path(BOOSTED_TREES))
         rows = store.read("model_input")
         return treeshap.attributions(rows, trees, list(feat.MODEL_INPUTS))
 
@@ -292,6 +293,16 @@ def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("mean_abs_attribution", build)
 
 
+def attribution_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute attribution per feature within each race group, ranked."""
+    shap = explain_mortality_attributions(spark, data_dir)
+    race = features_table(spark, data_dir).where(F.col("RACE").isNotNull()).select("Id", F.col("RACE").alias("group"))
+    agg = shap.join(race.dropDuplicates(["Id"]), "Id").groupBy("group", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("shap")).alias("mean_shap"))
+    order = Window.partitionBy("group").orderBy(F.col("mean_shap").desc(), "feature")
+    return agg.withColumn("rank", F.row_number().over(order))
+
+
 # ---------------------------------------------------------------- text and fusion
 
 TEXT = "models/text"
@@ -305,7 +316,7 @@ def ensure_text(spark: SparkSession, data_dir: str) -> Store:
     from cohortlens.plans.notes import note_patient_labels
 
     store = Store(spark, data_dir)
-    if _model_done(store, TEXT):
+    if store.has_model(TEXT):
         return store
     rows = note_patient_labels(spark, data_dir).withColumn(
         "_key", F.concat_ws("|", F.col("note_id").cast("string"), F.col("Id")))
@@ -319,7 +330,7 @@ def ensure_text(spark: SparkSession, data_dir: str) -> Store:
     store.write("text_top_terms", reports.top_by(coef, "coefficient", 15, "word"))
     scored = death_probability(model, stored.withColumn("text", F.col("transcription")))
     store.write("text_scores", scored.select("note_id", "Id", "DECEASED", "fold", "probability"))
-    _save_model(store, TEXT, model, {"input": "text"})
+    store.save_model(TEXT, model, {"input": "text"})
     return store
 
 
@@ -352,35 +363,92 @@ def patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         boosted = store.read("boosted_scores").select(
             "Id", "DECEASED", "fold", F.col("probability").alias("p_boosted"))
         texts = patient_note_text(spark, data_dir)
-        model = PipelineModel.load(store.path(TEXT))
+        model = PipelineModel.load(store.model_path(TEXT))
         p_text = death_probability(model, texts, "p_text").select("Id", "p_text", "text")
         return boosted.join(p_text, "Id", "left")
 
     return store.table("patient_scores", build)
 
 
+# Patients are scored by models fitted to the other folds.
+CROSS_FOLDS = 3
+
+
+def cross_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``Id, DECEASED, p_boosted, p_text, text`` of every patient, each scored without their own data.
+
+    The boosted models take as many rounds as the stored one settled on.
+    """
+    from cohortlens.plans.notes import patient_note_text
+
+    store = ensure_text(spark, data_dir)
+    ensure_boosted(spark, data_dir)
+
+    def build() -> DataFrame:
+        fold = F.pmod(F.xxhash64(F.lit(tabular.SEED), F.col("Id")), F.lit(CROSS_FOLDS))
+        patients = store.read("model_input").dropDuplicates(["Id"]).withColumn("part", fold)
+        notes = store.read("text_input").withColumn("part", fold)
+        texts = patient_note_text(spark, data_dir).dropDuplicates(["Id"]).withColumn("part", fold).checkpoint()
+        rounds = int(store.model_info(BOOSTED)["rounds"])
+        parts = []
+        for part in range(CROSS_FOLDS):
+            own, others = F.col("part") == part, F.col("part") != part
+            boosted = tabular.fit_rounds(patients.where(others), rounds)
+            text, _ = text_model.train_text_model(notes.where(others))
+            scored = death_probability(boosted, patients.where(own), "p_boosted").select("Id", "DECEASED", "p_boosted")
+            read = death_probability(text, texts.where(own), "p_text").select("Id", "p_text", "text")
+            parts.append(scored.join(read, "Id"))
+        return reduce(DataFrame.unionByName, parts)
+
+    return store.table("cross_scores", build)
+
+
 def ensure_stacker(spark: SparkSession, data_dir: str) -> Store:
-    """Fit and store the stacker on scores of rows not used by either model."""
+    """Fit and store the stacker on cross-fitted scores of every patient.
+
+    A balanced logistic regression with the usual L2 penalty (C = 1), which keeps
+    the weights of two correlated inputs moderate.
+    """
     store = Store(spark, data_dir)
-    scores = patient_scores(spark, data_dir)
-    if _model_done(store, STACKER):
+    if store.has_model(STACKER):
         return store
-    text_train_ids = store.read("text_input").where(F.col("fold") == "train").select("Id").distinct()
-    held_out = (scores.where(F.col("fold") == "test").drop("fold")
-                .join(text_train_ids, "Id", "left_anti"))
-    folds = encoding.stratified_split(held_out.select("Id", "DECEASED"))
-    rows = held_out.join(folds.dropDuplicates(["Id"]).select("Id", "fold"), "Id")
-    stored = store.write("stacker_input", rows)
+    scores = cross_scores(spark, data_dir)
+    folds = encoding.stratified_split(scores.select("Id", "DECEASED"))
+    stored = store.write("stacker_input", scores.join(folds.select("Id", "fold"), "Id"))
     weighted = encoding.with_balanced_weight(stored.where(F.col("fold") == "train"))
     vec = VectorAssembler(inputCols=list(STACK_INPUTS), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100,
+                            regParam=1.0 / weighted.agg(F.sum("weight")).first()[0], standardization=False)
     model = Pipeline(stages=[vec, lr]).fit(weighted.withColumn("label", F.col("DECEASED").cast("double")))
-    _save_model(store, STACKER, model, {"inputs": ",".join(STACK_INPUTS),
-                                        "trained_on": "held-out scores, stacker train fold"})
+    store.save_model(STACKER, model, {"inputs": ",".join(STACK_INPUTS),
+                                      "trained_on": "cross-fitted scores, stacker train fold"})
     return store
 
 
+CALIBRATION = "models/calibration"
+
+
+def calibrate_mortality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of death that match observed rates, from cross-fitted scores.
+
+    Class weights inflate the models' scores.  An isotonic regression per model
+    maps them to observed death rates without changing their order; the fitted
+    curves are stored and can be applied to new scores.
+    """
+    scores = cross_scores(spark, data_dir)
+    store = Store(spark, data_dir)
+    parts = []
+    for name, column, rows in (("Boosted Trees", "p_boosted", scores),
+                               ("NLP", "p_text", scores.where(F.trim("text") != ""))):
+        raw = rows.select("Id", F.lit(name).alias("model"), "DECEASED", F.col(column).alias("raw_probability"))
+        key = f"{CALIBRATION}/{column}"
+        if not store.has_model(key):
+            curve = IsotonicRegression(featuresCol="raw_probability", labelCol="label", predictionCol="probability")
+            store.save_model(key, curve.fit(raw.withColumn("label", F.col("DECEASED").cast("double"))), {"input": column})
+        parts.append(IsotonicRegressionModel.load(store.model_path(key)).transform(raw))
+    return parts[0].unionByName(parts[1])
+
+
 def _blend(a: str = "p_boosted", b: str = "p_text"):
     return F.lit(BLEND_WEIGHTS[0]) * F.col(a) + F.lit(BLEND_WEIGHTS[1]) * F.col(b)
 
@@ -390,7 +458,7 @@ def train_fusion_stacker(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ensure_stacker(spark, data_dir)
 
     def build():
-        model = PipelineModel.load(store.path(STACKER))
+        model = PipelineModel.load(store.model_path(STACKER))
         test = death_probability(model, store.read("stacker_input").where(F.col("fold") == "test"),
                                  "p_fusion").withColumn("p_blend", _blend())
         parts = []
@@ -410,7 +478,7 @@ def train_fusion_stacker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacker_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the stacked model's two inputs and its intercept."""
     store = ensure_stacker(spark, data_dir)
-    lr = PipelineModel.load(store.path(STACKER)).stages[-1]
+    lr = PipelineModel.load(store.model_path(STACKER)).stages[-1]
     rows = [(name, float(w)) for name, w in zip(STACK_INPUTS, lr.coefficients.toArray())]
     rows.append(("intercept", float(lr.intercept)))
     return spark.createDataFrame(rows, "input string, coefficient double")
@@ -430,9 +498,9 @@ def ensemble_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = patient_scores(spark, data_dir).dropDuplicates(["Id"]).select(
         "Id", "p_boosted", "p_text", "text")
     rows = base.join(scores, "Id")
-    logistic = death_probability(PipelineModel.load(store.path(LOGISTIC)), rows, "p_logistic")
-    forest = death_probability(PipelineModel.load(store.path(FOREST)), logistic, "p_forest")
-    fused = death_probability(PipelineModel.load(store.path(STACKER)), forest, "p_fusion")
+    logistic = death_probability(PipelineModel.load(store.model_path(LOGISTIC)), rows, "p_logistic")
+    forest = death_probability(PipelineModel.load(store.model_path(FOREST)), logistic, "p_forest")
+    fused = death_probability(PipelineModel.load(store.model_path(STACKER)), forest, "p_fusion")
     blank = F.trim(F.coalesce(F.col("text"), F.lit(""))) == ""
     pairs = F.array(
         F.struct(F.lit("Boosted Trees").alias("model"), F.col("p_boosted").alias("probability")),
@@ -444,35 +512,3 @@ def ensemble_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     pct = F.least(F.greatest(F.col("probability") * 100.0, F.lit(0.0)), F.lit(99.9))
     return long.select("Id", "model", "probability", pct.alias("percent"),
                        dashboard_risk_tier("probability").alias("tier"))
-
-
-JOBS = {
-    "category_codes": category_codes,
-    "logistic_coefficients": logistic_coefficients,
-    "one_hot_demographics": one_hot_demographics,
-    "standardized_features": standardized_features,
-    "stratified_holdout_split": stratified_holdout_split,
-    "class_weight_table": class_weight_table,
-    "feature_auc": feature_auc,
-    "age_roc_curve": age_roc_curve,
-    "age_auc_by_group": age_auc_by_group,
-    "patient_risk_flags": patient_risk_flags,
-    "risk_flag_confusion": risk_flag_confusion,
-    "train_mortality_boosted": train_mortality_boosted,
-    "boosted_feature_importance": boosted_feature_importance,
-    "model_classification_report": model_classification_report,
-    "model_roc_curve": model_roc_curve,
-    "fairness_audit": fairness_audit,
-    "group_auc_audit": group_auc_audit,
-    "model_calibration_deciles": model_calibration_deciles,
-    "train_baseline_models": train_baseline_models,
-    "explain_mortality_attributions": explain_mortality_attributions,
-    "mean_abs_attribution": mean_abs_attribution,
-    "train_notes_text_model": train_notes_text_model,
-    "text_top_terms": text_top_terms,
-    "text_model_classification_report": text_model_classification_report,
-    "train_fusion_stacker": train_fusion_stacker,
-    "stacker_coefficients": stacker_coefficients,
-    "blend_risk_scores": blend_risk_scores,
-    "ensemble_patient_scores": ensemble_patient_scores,
-}

@@ -83,14 +83,3 @@ def note_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     n_docs = text.distinct_notes(clean_notes_table(spark, data_dir)).agg(
         F.count(F.lit(1)).cast("double").alias("N"))
     return text.tfidf(terms, vocab, n_docs)
-
-
-JOBS = {
-    "note_patient_labels": note_patient_labels,
-    "note_keyword_by_outcome": note_keyword_by_outcome,
-    "positional_note_labels": positional_note_labels,
-    "patient_note_text": patient_note_text,
-    "note_terms": note_terms,
-    "note_vocabulary": note_vocabulary,
-    "note_tfidf": note_tfidf,
-}

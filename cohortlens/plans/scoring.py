@@ -8,7 +8,8 @@ from cohortlens.ml.scoring import RequestScorer
 from cohortlens.operators.requests import distinct_requests, parse_requests
 from cohortlens.plans import modeling
 from cohortlens.plans.cohort import source
-from cohortlens.plans.store import Store
+from cohortlens.plans.store import Store, digest, table_state
+from cohortlens.session import is_folder
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming import requests as stream
 
@@ -22,8 +23,8 @@ def _scorer(spark: SparkSession, data_dir: str) -> tuple[Store, RequestScorer]:
     store = modeling.ensure_stacker(spark, data_dir)
     feature_list = [r["feature"] for r in
                     store.read("boosted_features").orderBy("position").collect()]
-    scorer = RequestScorer(store.path(modeling.BOOSTED), store.path(modeling.TEXT),
-                           store.path(modeling.STACKER), feature_list)
+    scorer = RequestScorer(store.model_path(modeling.BOOSTED), store.model_path(modeling.TEXT),
+                           store.model_path(modeling.STACKER), feature_list)
     return store, scorer
 
 
@@ -34,32 +35,34 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("request_scores", scorer.score(parsed.where("valid")))
 
 
+def _stream_folder(store: Store, *parts: str) -> str:
+    """Where a stream keeps its progress and output.
+
+    It belongs to the data folder and ``parts``, so new request files and changes
+    elsewhere leave it alone.  A single request file can't receive more requests;
+    another version of it is another stream.
+    """
+    path = table_path(store.data_dir, "score_requests")
+    source = [path] if is_folder(store.spark, path) else table_state(store.spark, path)
+    return f"{store.base}/streams/{digest(source, *parts)}"
+
+
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests as a stream (resumable); returns all answers written so far."""
     store, scorer = _scorer(spark, data_dir)
-    scores, quarantine = store.path("streams/scores"), store.path("streams/scoring_quarantine")
-    stream.run_stream(spark, table_path(data_dir, "score_requests"),
-                      store.path("streams/scoring_checkpoint"),
-                      stream.scoring_handler(scorer, scores, quarantine))
+    folder = _stream_folder(store, "scores", store.model_path(modeling.STACKER))
+    stream.run_stream(spark, table_path(data_dir, "score_requests"), f"{folder}/checkpoint",
+                      stream.scoring_handler(scorer, f"{folder}/scores", f"{folder}/quarantine"))
     schema = scorer.score(parse_score_requests(spark, data_dir).limit(0)).schema
-    return stream.read_output(spark, scores, schema)
+    return stream.read_output(spark, f"{folder}/scores", schema)
 
 
 def validate_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate requests as a stream: good rows to the scoring input, bad to quarantine."""
-    store = Store(spark, data_dir)
-    valid, quarantine = store.path("streams/valid_requests"), store.path("streams/quarantine")
-    stream.run_stream(spark, table_path(data_dir, "score_requests"),
-                      store.path("streams/validation_checkpoint"),
+    folder = _stream_folder(Store(spark, data_dir), "validation")
+    valid, quarantine = f"{folder}/valid", f"{folder}/quarantine"
+    stream.run_stream(spark, table_path(data_dir, "score_requests"), f"{folder}/checkpoint",
                       stream.validation_handler(valid, quarantine))
     schema = parse_score_requests(spark, data_dir).limit(0).schema
     return (stream.read_output(spark, valid, schema)
             .unionByName(stream.read_output(spark, quarantine, schema)))
-
-
-JOBS = {
-    "parse_score_requests": parse_score_requests,
-    "score_requests_batch": score_requests_batch,
-    "score_request_stream": score_request_stream,
-    "validate_request_stream": validate_request_stream,
-}

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlens.ml import tabular, treeshap
+from cohortlens.ml.common import spread
 from cohortlens.operators import encoding
 from cohortlens.operators.features import MODEL_INPUTS
 from cohortlens.plans import modeling, scoring
@@ -44,10 +45,31 @@ def test_importances_sum_to_one(spark, trained):
 def test_reloaded_model_scores_identically(spark, trained):
     folder, _ = trained
     store = Store(spark, folder)
-    model = PipelineModel.load(store.path(modeling.BOOSTED))
-    rows = store.read("model_input").limit(50)
-    again = model.transform(rows).select("Id", "probability").collect()
-    assert len(again) == 50
+    model = PipelineModel.load(store.model_path(modeling.BOOSTED))
+    stored = {r.Id: r.probability for r in store.read("boosted_scores").collect()}
+    again = model.transform(store.read("model_input")).select("Id", "probability").collect()
+    assert len({r.Id for r in again}) == len(stored) > 100
+    assert all(r.probability[1] == pytest.approx(stored[r.Id], abs=1e-12) for r in again)
+
+
+def test_first_rounds_are_those_of_the_longer_fit(spark, trained):
+    rows = Store(spark, trained[0]).read("model_input").where("fold = 'train'")
+    long, short = (tabular.fit_rounds(rows, n).stages[-1] for n in (6, 3))
+    cut = tabular.first_rounds(long, 3)
+    assert cut.getNumTrees == 3 and cut.treeWeights == short.treeWeights
+    nodes = [[t.toDebugString.split("\n", 1)[1] for t in m.trees] for m in (cut, short)]
+    assert nodes[0] == nodes[1]
+    assert cut.featureImportances == short.featureImportances
+
+
+def test_partitions_of_the_fit_follow_the_data(spark, trained):
+    rows = Store(spark, trained[0]).read("model_input").select("Id", "AGE")
+
+    def dealt(df):
+        return [sorted(p) for p in spread(df).rdd.glom().collect()]
+
+    # The same rows from one file or many give the same partitions.
+    assert dealt(rows.coalesce(1)) == dealt(rows.repartition(13))
 
 
 def test_early_stopping_rule():
