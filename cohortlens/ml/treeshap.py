@@ -1,23 +1,24 @@
 """Exact path-dependent tree attributions for MLlib boosted trees.
 
-Implements the polynomial-time TreeSHAP recursion of Lundberg, Erion and Lee
-(2018, "Consistent individualized feature attribution for tree ensembles"),
-vectorised over a batch of rows: the path of split features and cover
-fractions is shared by all rows of a batch, only the "one" fractions (does
-the row follow this branch?) are per-row arrays.  Node covers are the
-weighted training counts MLlib stores with each node.
+Attributions are the Shapley values of Lundberg, Erion and Lee (2018,
+"Consistent individualized feature attribution for tree ensembles").  What a leaf
+gives to each feature only depends on which of its path's features a row agrees
+with, at most 64 cases for trees of depth 6.  These are worked out once per leaf;
+a row then looks its case up.  Node covers are the weighted training counts MLlib
+stores with each node.
 
 Attributions are in log-odds: MLlib's boosted classifier predicts
 ``sigmoid(2 * sum_t w_t * tree_t(x))``, so each tree's values are scaled by
 ``2 * w_t``.  For every row, ``base + sum(attributions) = logit(p)``.
 
-The trees are read from the saved model (a few hundred nodes per tree) and
-shipped to every task; rows are processed in Arrow batches by
+The trees are read from the saved model (a few hundred nodes per tree) and their
+leaves shipped to every task; rows are processed in Arrow batches by
 ``mapInPandas``.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
@@ -83,91 +84,83 @@ def expected_value(tree: Tree) -> float:
     return float(np.sum(tree.cover[leaves] * tree.value[leaves]) / tree.cover[0])
 
 
-def _extend(feats, zeros, ones, pw, pz, po, pf):
-    depth = len(feats)
-    feats = feats + [pf]
-    zeros = zeros + [pz]
-    ones = ones + [po]
-    n = pw.shape[1]
-    new = np.zeros((depth + 1, n))
-    new[:depth] = pw
-    new[depth] = 1.0 if depth == 0 else 0.0
-    for i in range(depth - 1, -1, -1):
-        new[i + 1] += po * new[i] * (i + 1.0) / (depth + 1.0)
-        new[i] = pz * new[i] * (depth - i) / (depth + 1.0)
-    return feats, zeros, ones, new
-
-
-def _unwind(feats, zeros, ones, pw, k):
-    last = len(feats) - 1
-    o, z = ones[k], zeros[k]
-    nz = o != 0
-    o_safe = np.where(nz, o, 1.0)
-    nxt = pw[last].copy()
-    new = pw[:last].copy()
-    for j in range(last - 1, -1, -1):
-        a = nxt * (last + 1.0) / ((j + 1.0) * o_safe)
-        nxt_a = new[j] - a * z * (last - j) / (last + 1.0)
-        b = new[j] * (last + 1.0) / (z * (last - j)) if z != 0 else np.zeros_like(nxt)
-        new[j] = np.where(nz, a, b)
-        nxt = np.where(nz, nxt_a, nxt)
-    keep = [i for i in range(len(feats)) if i != k]
-    return ([feats[i] for i in keep], [zeros[i] for i in keep], [ones[i] for i in keep], new)
-
-
-def _unwound_sum(zeros, ones, pw, k):
-    last = pw.shape[0] - 1
-    o, z = ones[k], zeros[k]
-    nz = o != 0
-    o_safe = np.where(nz, o, 1.0)
-    nxt = pw[last].copy()
-    total = np.zeros_like(nxt)
-    for j in range(last - 1, -1, -1):
-        a = nxt * (last + 1.0) / ((j + 1.0) * o_safe)
-        nxt_a = pw[j] - a * z * ((last - j) / (last + 1.0))
-        b = (pw[j] / z) / ((last - j) / (last + 1.0)) if z != 0 else np.zeros_like(nxt)
-        total += np.where(nz, a, b)
-        nxt = np.where(nz, nxt_a, nxt)
-    return total
+@dataclass
+class Leaf:
+    """What one leaf gives to the features on its path, for every case of agreement."""
+
+    features: list[int]
+    low: np.ndarray     # a row agrees with a feature when low < x <= high
+    high: np.ndarray
+    cases: np.ndarray   # attributions by case, whose bits are the features agreed with
+
+
+def leaf_cases(value: float, shares: list[float]) -> np.ndarray:
+    """Shapley values of one leaf for every case, by feature.
+
+    ``shares`` are the parts of the training rows that go the leaf's way at the
+    splits of each feature.  A product of linear terms counts, for all coalitions
+    of one size at once, what the other features contribute.
+    """
+    count = len(shares)
+    agrees = (np.arange(1 << count)[:, None] >> np.arange(count)) & 1
+    out = np.zeros((1 << count, count))
+    for own in range(count):
+        terms = np.zeros((1 << count, count))
+        terms[:, 0] = 1.0
+        for other in range(count):
+            if other != own:
+                grown = terms * shares[other]
+                grown[:, 1:] += terms[:, :-1] * agrees[:, other, None]
+                terms = grown
+        weight = [math.factorial(k) * math.factorial(count - 1 - k) / math.factorial(count) for k in range(count)]
+        out[:, own] = value * (agrees[:, own] - shares[own]) * (terms @ weight)
+    return out
+
+
+def tree_leaves(tree: Tree) -> list[Leaf]:
+    """Every leaf of a tree that lies behind at least one split."""
+    leaves = []
+    todo = [(0, {})]
+    while todo:
+        node, path = todo.pop()
+        if tree.left[node] < 0:
+            if path:
+                low, high, shares = zip(*path.values())
+                leaves.append(Leaf(list(path), np.array(low), np.array(high), leaf_cases(tree.value[node], list(shares))))
+            continue
+        feature, cut = int(tree.feature[node]), tree.threshold[node]
+        low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+        for child, bounds in ((int(tree.left[node]), (low, min(high, cut))), (int(tree.right[node]), (max(low, cut), high))):
+            todo.append((child, path | {feature: (*bounds, share * tree.cover[child] / tree.cover[node])}))
+    return leaves
+
+
+def leaf_attributions(leaves: list[Leaf], x: np.ndarray) -> np.ndarray:
+    """Sum of what the leaves give to each feature of the rows ``x``."""
+    phi = np.zeros(x.shape[::-1])
+    columns = np.ascontiguousarray(x.T)
+    for leaf in leaves:
+        case = np.zeros(len(x), np.int64)
+        for bit, feature in enumerate(leaf.features):
+            case |= ((columns[feature] > leaf.low[bit]) & (columns[feature] <= leaf.high[bit])).astype(np.int64) << bit
+        for bit, feature in enumerate(leaf.features):
+            phi[feature] += leaf.cases[case, bit]
+    return phi.T
 
 
 def tree_attributions(tree: Tree, x: np.ndarray) -> np.ndarray:
     """Attributions of one tree (in its own output units) for rows ``x``."""
-    n, m = x.shape
-    phi = np.zeros((n, m))
+    return leaf_attributions(tree_leaves(tree), x)
 
-    def recurse(node, feats, zeros, ones, pw, pz, po, pf):
-        feats, zeros, ones, pw = _extend(feats, zeros, ones, pw, pz, po, pf)
-        if tree.left[node] < 0:
-            for i in range(1, len(feats)):
-                w = _unwound_sum(zeros, ones, pw, i)
-                phi[:, feats[i]] += w * (ones[i] - zeros[i]) * tree.value[node]
-            return
-        f = int(tree.feature[node])
-        go_left = (x[:, f] <= tree.threshold[node]).astype(float)
-        iz, io = 1.0, np.ones(n)
-        if f in feats[1:]:
-            k = feats.index(f, 1)
-            iz, io = zeros[k], ones[k]
-            feats, zeros, ones, pw = _unwind(feats, zeros, ones, pw, k)
-        lc, rc = int(tree.left[node]), int(tree.right[node])
-        cover = tree.cover[node]
-        recurse(lc, feats, zeros, ones, pw, iz * tree.cover[lc] / cover, io * go_left, f)
-        recurse(rc, feats, zeros, ones, pw, iz * tree.cover[rc] / cover, io * (1.0 - go_left), f)
-
-    recurse(0, [], [], [], np.zeros((0, n)), 1.0, np.ones(n), -1)
-    return phi
-
-
-def ensemble_attributions(trees: list[Tree], x: np.ndarray) -> tuple[np.ndarray, float]:
-    """(attributions in log-odds, base value in log-odds) of a boosted ensemble."""
-    phi = np.zeros(x.shape)
-    base = 0.0
-    for t in trees:
-        scale = 2.0 * t.weight
-        phi += scale * tree_attributions(t, x)
-        base += scale * expected_value(t)
-    return phi, base
+
+def ensemble_leaves(trees: list[Tree]) -> tuple[list[Leaf], float]:
+    """All leaves of a boosted ensemble and its base value, in log-odds."""
+    leaves = []
+    for tree in trees:
+        for leaf in tree_leaves(tree):
+            leaf.cases *= 2.0 * tree.weight
+            leaves.append(leaf)
+    return leaves, sum(2.0 * t.weight * expected_value(t) for t in trees)
 
 
 def predict_margin(trees: list[Tree], x: np.ndarray) -> np.ndarray:
@@ -191,6 +184,7 @@ def attributions(df: DataFrame, trees: list[Tree], inputs: list[str],
                  key: str = "Id") -> DataFrame:
     """``key, feature, value, shap, base``: one row per input row and feature."""
     names = list(inputs)
+    leaves, base = ensemble_leaves(trees)
 
     def run(batches):
         import pandas as pd
@@ -198,7 +192,7 @@ def attributions(df: DataFrame, trees: list[Tree], inputs: list[str],
             if pdf.empty:
                 continue
             x = pdf[names].to_numpy(dtype=float)
-            phi, base = ensemble_attributions(trees, x)
+            phi = leaf_attributions(leaves, x)
             n = len(pdf)
             yield pd.DataFrame({
                 key: np.repeat(pdf[key].to_numpy(), len(names)),
