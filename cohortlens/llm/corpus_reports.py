@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import language, near_duplicates, neighbours, quality, repeated_passages, toxicity, warc
+from cohortlens.llm.shipping import ship_library
 from cohortlens.session import checkpoint_dir
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, in a session that is ready for the corpus operators."""
     checkpoint_dir(spark)
+    ship_library(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and the keep or reject verdict of every document."""
-    return quality.quality_verdicts(_table(spark, data_dir, "documents")).drop("lang", "source")
+    return quality.quality_verdicts(corpus_table(spark, data_dir, "documents")).drop("lang", "source")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicate_classes(corpus_table(spark, data_dir, "documents"))
 
 
 def _removal_digests(share: repeated_passages.Share, repeated: np.ndarray) -> list[pa.Array]:
@@ -43,29 +46,29 @@ def _removal_digests(share: repeated_passages.Share, repeated: np.ndarray) -> li
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document an earlier one already holds, and a digest of the rest."""
     return repeated_passages.mark_repeats(
-        _table(spark, data_dir, "documents"), _removal_digests,
+        corpus_table(spark, data_dir, "documents"), _removal_digests,
         "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, with the third that tests the prediction marked."""
-    return language.identify_languages(_table(spark, data_dir, "documents"))
+    return language.identify_languages(corpus_table(spark, data_dir, "documents"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and toxic spans of every document, learned from the labels table."""
-    docs = _table(spark, data_dir, "documents")
-    return toxicity.toxicity(docs, toxicity.learn_field(docs, _table(spark, data_dir, "labels")))
+    docs = corpus_table(spark, data_dir, "documents")
+    return toxicity.toxicity(docs, toxicity.learn_field(docs, corpus_table(spark, data_dir, "labels")))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page in WARC bundles in the shared checkpoint folder and list their records."""
-    pages = _table(spark, data_dir, "pages")
+    pages = corpus_table(spark, data_dir, "pages")
     folder = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
     return warc.read_bundles(warc.write_bundles(pages, folder).checkpoint(), folder)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding, to watch how the space is filled."""
-    vectors = _table(spark, data_dir, "embeddings")
+    vectors = corpus_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.bpe import FragmentEncoder, encode_texts
+from cohortlens.llm.corpus_reports import corpus_table
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.token_shards import read_shards, write_shards
 from cohortlens.session import checkpoint_dir
@@ -35,7 +36,7 @@ def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     Two tokenizers agree on a corpus exactly if these digests do, which makes
     the table a cheap check before a vocabulary or library is changed.
     """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = corpus_table(spark, data_dir, "documents")
     return encode_texts(docs, vocabulary_path(), reader=_digests,
                         schema="n_tokens long, ids_sha256 string, decoded_sha256 string")
 
@@ -47,7 +48,7 @@ def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     document's place in the token stream and a checksum of its ids.
     """
     folder = f"{checkpoint_dir(spark)}/token-shards-{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = corpus_table(spark, data_dir, "documents")
     manifest = write_shards(docs, vocabulary_path(), folder).checkpoint()
     return read_shards(manifest, folder, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
 
@@ -61,4 +62,4 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2,048, 4,096 or 8,192 tokens."""
-    return pack_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return pack_texts(corpus_table(spark, data_dir, "documents"))

@@ -11,33 +11,43 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm import language, near_duplicates, quality, repeated_passages, token_reports
+from cohortlens.llm.shipping import ship_library
 from cohortlens.session import checkpoint_dir
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for the stages, which may also be run one by one."""
+    checkpoint_dir(spark)
+    ship_library(spark)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents within the usual spread of their language and source."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return quality.keep_good_documents(docs)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach."""
+    prepare(spark)
     return language.keep_known_languages(docs)
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate class."""
-    checkpoint_dir(spark)
+    prepare(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
 def passage_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document already holds."""
+    prepare(spark)
     return repeated_passages.drop_repeated_passages(docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
+    prepare(spark)
     return token_reports.pack_texts(docs)
 
 
