@@ -26,8 +26,10 @@ from tokenizers import Tokenizer
 
 from cohortlens.llm.textbatch import IS_SPACE, slices, utf8
 
+# Bytes of text encoded at once: larger slices repeat more of their fragments.
+SLICE_BYTES = 4 << 20
 # Fragments remembered per task before the memory is emptied and refilled.
-REMEMBERED_FRAGMENTS = 800_000
+REMEMBERED_FRAGMENTS = 500_000
 
 # White space beyond ASCII, whose last byte also ends ordinary letters.
 _WIDE_SPACE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
@@ -169,7 +171,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(vocabulary)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             ids, offsets = encoder.encode(*utf8(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("key"), *reader(encoder, ids, offsets)],
                                              names=out.names)

@@ -38,9 +38,10 @@ def _removal_digests(share: repeated_passages.Share, repeated: np.ndarray) -> li
     begins[1:] &= ~repeated[:-1]
     edges = offsets[:-1][np.diff(offsets) > 0]
     begins[edges] = repeated[edges]
-    removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (repeated, begins))
+    removed, spans = ([int(np.count_nonzero(x[a:b])) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
+                      for x in (repeated, begins))
     digests = [hashlib.sha256(x).hexdigest() for x in repeated_passages.kept_bytes(share, repeated)]
-    return [pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans), pa.array(digests, pa.string())]
+    return [pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests, pa.string())]
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ TREES = 16
 LONGEST_PREFIX = 8
 RECALL = 0.999
 # A block of a group: how many texts and shingles a task compares with another block.
-BLOCK_TEXTS = 2048
-BLOCK_SHINGLES = 1_000_000
+BLOCK_TEXTS = 1024
+BLOCK_SHINGLES = 500_000
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL,

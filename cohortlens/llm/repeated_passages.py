@@ -37,6 +37,8 @@ NO_ID = np.iinfo(np.int64).max
 # Representatives are exchanged as this many bytes of their hash.  A chance
 # agreement costs a needless comparison, never a wrong result.
 NAME_BYTES = 5
+# About how many strings are sorted at once.
+COMPARED_STRINGS = 500_000
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -131,6 +133,7 @@ class Share:
         self.piece_start, self.piece_count = start[first], count[first]
         self.piece_id = np.full(len(first), NO_ID)
         np.minimum.at(self.piece_id, self.piece_of, ids[self.chosen])
+        self.piece_name = self.names[name[first]]
         self.piece_bucket = self.bucket[name[first]]
         self.piece_order = np.argsort(self.piece_bucket, kind="stable")
         self.piece_cut = np.searchsorted(self.piece_bucket[self.piece_order], np.arange(self.buckets + 1))
@@ -143,10 +146,11 @@ class Share:
                 i = self.piece_order[x:y]
                 text = b"".join(self.data[s:s + n].tobytes() for s, n in zip(
                     self.piece_start[i].tolist(), (self.piece_count[i] + self.length - 1).tolist()))
-                rows.append((part, b, self.piece_count[i].astype("<i4").tobytes(), self.piece_id[i].tobytes(), text))
+                rows.append((part, b, self.piece_count[i].astype("<i4").tobytes(), self.piece_id[i].tobytes(),
+                             self.piece_name[i].tobytes(), text))
         return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-            (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-            ["part", "bucket", "counts", "ids", "pieces"])
+            (pa.int64(), pa.int64(), *[pa.binary()] * 4))],
+            ["part", "bucket", "counts", "ids", "names", "pieces"])
 
     def covered(self, answers: pa.Table) -> np.ndarray:
         """Which bytes lie in a string that a smaller document holds."""
@@ -163,7 +167,8 @@ class Share:
             at = _spread(self.starts[stretch], count)[found]
             change[at] += 1
             change[at + self.length] -= 1
-        return np.cumsum(change[:-1]) > 0
+        np.cumsum(change, out=change)
+        return change[:-1] > 0
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -185,15 +190,18 @@ def _common_names(table: pa.Table) -> pa.Table:
 
 
 def _smallest_ids(table: pa.Table, length: int) -> pa.Table:
-    """The smallest document of every string of every stretch, as runs of equal ids."""
+    """The smallest document of every string of every stretch, as runs of equal ids.
+
+    Equal strings have equal representatives, so stretches are sorted by theirs
+    and compared a part at a time.
+    """
     counts = [np.frombuffer(x, "<i4").astype(np.int64) for x in table.column("counts").to_pylist()]
     strings = np.concatenate(counts)
     data = np.frombuffer(b"".join(table.column("pieces").to_pylist()), np.uint8)
-    ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), "<i8")
+    ids, names = (np.frombuffer(b"".join(table.column(c).to_pylist()), "<i8") for c in ("ids", "names"))
     size = strings + length - 1
-    starts = _spread(np.cumsum(size) - size, strings)
-    # Equal stretches of several shares are sorted once.
     begin = np.cumsum(size) - size
+    # Equal stretches of several shares are sorted once.
     keys = np.empty(len(size), np.uint64)
     for part in np.array_split(np.arange(len(size)), len(size) // 50_000 + 1):
         keys[part] = range_hashes(data, begin[part], begin[part] + size[part])
@@ -201,15 +209,28 @@ def _smallest_ids(table: pa.Table, length: int) -> pa.Table:
     low = np.full(len(first), NO_ID)
     np.minimum.at(low, piece, ids)
     own = strings[first]
-    classes = equal_classes(data, _spread(begin[first], own), length)
-    smallest = np.full(int(classes.max()) + 1, NO_ID)
-    np.minimum.at(smallest, classes, np.repeat(low, own))
-    found = smallest[classes][_spread((np.cumsum(own) - own)[piece], strings)]
+    offset = np.cumsum(own) - own
+    lowest = np.empty(int(own.sum()), np.int64)
+
+    order = np.argsort(names[first], kind="stable")
+    total = np.cumsum(own[order])
+    edges = np.flatnonzero(np.diff(names[first][order])) + 1
+    wanted = np.arange(COMPARED_STRINGS, int(total[-1]), COMPARED_STRINGS)
+    cuts = np.unique(edges[np.minimum(np.searchsorted(total[edges - 1], wanted), len(edges) - 1)]) if len(edges) else edges
+    for part in np.split(order, cuts):
+        source = first[part]
+        text = data[_spread(begin[source], size[source])]
+        classes = equal_classes(text, _spread(np.cumsum(size[source]) - size[source], own[part]), length)
+        smallest = np.full(int(classes.max()) + 1, NO_ID)
+        np.minimum.at(smallest, classes, np.repeat(low[part], own[part]))
+        lowest[_spread(offset[part], own[part])] = smallest[classes]
+
     runs, values = [], []
-    for part in np.split(found, np.cumsum([int(c.sum()) for c in counts])[:-1]):
-        edge = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        runs.append(np.diff(np.append(edge, len(part))).astype("<i4").tobytes())
-        values.append(part[edge].tobytes())
+    for part in np.split(piece, np.cumsum([len(c) for c in counts])[:-1]):
+        found = lowest[_spread(offset[part], own[part])]
+        edge = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        runs.append(np.diff(np.append(edge, len(found))).astype("<i4").tobytes())
+        values.append(found[edge].tobytes())
     return pa.table({"part": table.column("part"), "bucket": table.column("bucket"),
                      "runs": pa.array(runs, pa.binary()), "ids": pa.array(values, pa.binary())})
 
@@ -262,7 +283,7 @@ def mark_repeats(docs: DataFrame, reader: Callable[[Share, np.ndarray], list[pa.
     common = grouped.applyInArrow(names, "part long, bucket long, names binary") \
         .groupBy("bucket").applyInArrow(_common_names, "part long, bucket long, shared binary")
     lowest = grouped.cogroup(common.groupBy("part")) \
-        .applyInArrow(pieces, "part long, bucket long, counts binary, ids binary, pieces binary") \
+        .applyInArrow(pieces, "part long, bucket long, counts binary, ids binary, names binary, pieces binary") \
         .groupBy("bucket").applyInArrow(smallest, "part long, bucket long, runs binary, ids binary")
     answers = common.unionByName(lowest, allowMissingColumns=True)
     return grouped.cogroup(answers.groupBy("part")).applyInArrow(finish, out).toDF(*keep, *(f.name for f in added))
@@ -270,9 +291,7 @@ def mark_repeats(docs: DataFrame, reader: Callable[[Share, np.ndarray], list[pa.
 
 def kept_bytes(share: Share, repeated: np.ndarray) -> list[bytes]:
     """What is left of every text."""
-    left = share.data[~repeated].tobytes()
-    ends = np.concatenate([[0], np.cumsum(~repeated)])[share.offsets].tolist()
-    return [left[a:b] for a, b in zip(ends, ends[1:])]
+    return [share.data[a:b][~repeated[a:b]].tobytes() for a, b in zip(share.offsets.tolist(), share.offsets[1:].tolist())]
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:

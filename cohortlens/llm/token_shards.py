@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import perfect_hash
-from cohortlens.llm.bpe import load_encoder
+from cohortlens.llm.bpe import SLICE_BYTES, load_encoder
 from cohortlens.llm.textbatch import slices, utf8
 
 MAGIC = b"TOKSHRD1"
@@ -69,7 +69,7 @@ def write_shards(docs: DataFrame, vocabulary: str, folder: str, end_id: int | No
         store, base = open_store(folder)
         keys, keyed, lengths, out = [], [], [], None
         shard, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.tokens"
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             if out is None:
                 store.create_dir(base, recursive=True)
                 out = store.open_output_stream(f"{base}/{name}")
