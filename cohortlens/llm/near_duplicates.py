@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
@@ -31,6 +31,8 @@ RECALL = 0.999
 # A block of a group: how many texts and shingles a task compares with another block.
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 500_000
+# What every text with words matches.
+WORD = r"[^ \t-\r]"
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL,
@@ -107,11 +109,6 @@ def _sign(texts: pa.Array, trees: int, depth: int) -> pa.Array:
 def _links_in_group(table: pa.Table, threshold: float) -> pa.Table:
     """Verify the pairs of one block of one group; links and a root per linked text."""
     table = table.combine_chunks()
-    # A key that occurs in several rows may bring the same text more than once.
-    seen: dict[bytes, int] = {}
-    for i, node in enumerate(table.column("node").to_pylist()):
-        seen.setdefault(node, i)
-    table = table.take(pa.array(list(seen.values())))
     n = table.num_rows
     tree, low, high = (table.column(c)[0].as_py() for c in ("tree", "low", "high"))
     labels = np.asarray(table.column("labels").combine_chunks().flatten()).reshape(n, -1)
@@ -156,16 +153,13 @@ def _links_in_group(table: pa.Table, threshold: float) -> pa.Table:
                      "links": pa.array(links.astype(np.int64)).take(rows)})
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES,
-                           recall: float = RECALL) -> DataFrame:
-    """Group ``docs`` (``doc_id``, ``text``) by near-duplicate links.
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows of different ids or texts apart and sorts by id, rows without one last."""
+    return F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("doc_id"), F.md5(docs["text"]).alias("digest"))
 
-    Returns a row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest
-    ``doc_id`` that is reached over links) and ``n_links`` (how many other rows
-    are similar enough, copies included).  Null texts and texts without words
-    have no links and a class of their own.  Repeated rows count as copies.
-    Other columns are ignored and an empty table gives an empty result.
-    """
+
+def _classes(docs: DataFrame, threshold: float, trees: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """``key`` and ``node`` of every row; ``node``, ``copies``, ``links`` and the class's ``first`` key of every node."""
     depth = prefix_length(threshold, trees, recall)
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -175,10 +169,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees:
         return _links_in_group(table, threshold)
 
     sign = F.arrow_udf(sign, "node binary, size long, labels array<long>")
-    signed = docs.select("doc_id", sign(docs["text"]).alias("s")).select("doc_id", "s.*").checkpoint()
+    signed = docs.select(_row_key(docs).alias("key"), sign(docs["text"]).alias("s")).select("key", "s.*").checkpoint()
 
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "size", "labels")).alias("first")) \
+        F.count("*").alias("copies"), F.min(F.struct("key", "size", "labels")).alias("first")) \
         .select("node", "copies", "first.*").checkpoint()
     leaves = nodes.select("node", "size", F.posexplode("labels").alias("tree", "label"))
     # Trees often bring the same texts together; one such group is enough.
@@ -191,8 +185,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees:
         .withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), F.col("blocks"))).checkpoint()
 
     wanted = members.select("node").distinct().join(nodes.drop("size"), "node")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    texts = wanted.join(texts, wanted["doc_id"].eqNullSafe(texts["id"])).select("node", "copies", "labels", "text")
+    # Rows that were delivered more than once share a key; one of them brings the text.
+    texts = wanted.join(docs.select(_row_key(docs).alias("key"), "text"), "key") \
+        .select("node", "copies", "labels", "text").dropDuplicates(["node"])
     units = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("node", "tree", "label", "block", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high"))
@@ -202,17 +197,41 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees:
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    classes = roots.join(nodes.select("node", "doc_id"), "node")
-    smallest = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    linked = classes.join(smallest, "root").join(links, "node", "left").select("node", "class_id", "links")
-    placed = nodes.select("node", "copies", F.col("doc_id").alias("first_id")).join(linked, "node", "left")
-    return signed.select("doc_id", "node").join(placed, "node", "left").select(
-        "doc_id", F.coalesce("class_id", "first_id", "doc_id").alias("class_id"),
+    classes = roots.join(nodes.select("node", "key"), "node")
+    smallest = classes.groupBy("root").agg(F.min("key").alias("smallest"))
+    linked = classes.join(smallest, "root").join(links, "node", "left").select("node", "smallest", "links")
+    placed = nodes.select("node", "copies", "key").join(linked, "node", "left") \
+        .select("node", "copies", "links", F.coalesce("smallest", "key").alias("first"))
+    return signed.select("key", "node"), placed
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES,
+                           recall: float = RECALL) -> DataFrame:
+    """Group ``docs`` (``doc_id``, ``text``) by near-duplicate links.
+
+    Returns a row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest
+    ``doc_id`` that is reached over links; null only where no row of the class has
+    one) and ``n_links`` (how many other rows are similar enough, copies
+    included).  Null texts and texts without words have no links and a class of
+    their own.  Repeated rows count as copies.  Other columns are ignored and an
+    empty table gives an empty result.
+    """
+    rows, placed = _classes(docs, threshold, trees, recall)
+    return rows.join(placed, "node", "left").select(
+        "key.doc_id", F.when(F.col("first").isNull(), F.col("key.doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
         F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of their near-duplicate class."""
-    first = near_duplicate_classes(docs, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id"))) \
-        .select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """One row of every near-duplicate class of ``docs``, with its columns unchanged.
+
+    The row with the smallest ``doc_id`` stays; rows without an id come last.
+    Among equal ids the text decides, then the other columns.  Texts without
+    words have a class of their own each, so all of them stay.
+    """
+    _, placed = _classes(docs, threshold, TREES, RECALL)
+    first = placed.select(F.col("first").alias("key")).distinct()
+    others = F.to_json(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]))
+    kept = docs.select(_row_key(docs).alias("key"), F.struct("*").alias("row"), others.alias("others")) \
+        .join(first, "key", "left_semi").groupBy("key").agg(F.min_by("row", "others").alias("row")).select("row.*")
+    return kept.unionAll(docs.where(~F.coalesce(docs["text"].rlike(WORD), F.lit(False))))

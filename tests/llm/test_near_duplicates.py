@@ -69,6 +69,22 @@ def test_one_of_each_class_stays(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    # Made-up deliveries: rows that came twice, copies without an id, one id for several texts.
+    text = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"}
+    rows = [(1, text["a"], "x"), (1, text["a"], "x"), (1, text["a"], "w"), (None, text["b"], "x"), (4, text["b"], "x"), (6, text["b"], "x"),
+            (None, text["c"], "x"), (None, text["c"], "x"), (None, text["c"] + " more", "x"), (None, text["d"], "x"),
+            (None, text["d"] + " more", "x"), (8, text["e"], "x"), (8, text["e"] + " more", "x"), (8, text["f"], "x"),
+            (9, None, "x"), (9, None, "x"), (None, " ", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA + ", source string")
+    kept = [tuple(r) for r in keep_one_of_each(docs).collect()]
+    assert sorted((text or " ")[0] for _, text, _ in kept) == [" ", " ", " ", *"abcdef"]
+    assert (1, text["a"], "w") in kept and (4, text["b"], "x") in kept
+    got = sorted(str(tuple(r)) for r in near_duplicate_classes(docs).collect())
+    assert got == sorted(map(str, [(1, 1, 2)] * 3 + [(None, 4, 2), (4, 4, 2), (6, 4, 2)] + [(None, None, 2)] * 3 + [(None, None, 1)] * 2
+                                  + [(8, 8, 1)] * 2 + [(8, 8, 0)] + [(9, 9, 0)] * 2 + [(None, None, 0)]))
+
+
 def test_prefix_shortens_until_the_recall_is_met():
     assert prefix_length(0.8, trees=16, recall=0.999) == 4
     assert prefix_length(0.95, trees=16, recall=0.999) == 8
