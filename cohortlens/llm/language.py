@@ -14,7 +14,7 @@ import functools
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.holdout import held_out, labelled_sample
@@ -164,8 +164,8 @@ def learn_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     return tuple((lang, b" ".join(parts)[:size]) for lang, parts in sorted(texts.items()) if any(parts))
 
 
-def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...] | None = None) -> DataFrame:
-    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every row of ``docs``.
+def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...] | None = None, *more: Column) -> DataFrame:
+    """``doc_id``, ``held_out``, ``more``, ``lang_pred`` and ``score`` of every row of ``docs``.
 
     ``score`` is 0 when the two closest languages explain the text equally well
     and nears 1 as the closest stands out.  Null texts and texts without a letter
@@ -186,13 +186,13 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...] |
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))],
                                           ["lang_pred", "score"])
 
-    predicted = F.arrow_udf(predict, "lang_pred string, score double")(docs["text"])
-    return docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), predicted.alias("p")) \
-        .select("doc_id", "held_out", "p.*")
+    # Called nondeterministic so that filters on the prediction don't predict again.
+    predict = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    predicted = docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), *more, predict(docs["text"]).alias("p"))
+    return predicted.select(*predicted.columns[:-1], "p.*")
 
 
 def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs`` whose text is in a known language."""
-    known = identify_languages(docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)) \
-        .select(F.col("doc_id").alias("known_id"))
-    return docs.join(known, docs["doc_id"].eqNullSafe(known["known_id"]), "left_semi")
+    """The rows of ``docs`` whose text is in a known language, each judged by its own text."""
+    return identify_languages(docs, None, F.struct("*").alias("row")) \
+        .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")

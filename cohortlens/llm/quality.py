@@ -40,6 +40,8 @@ SPREADS = 4.0
 # Groups with fewer documents are judged by their language, then by the corpus.
 MIN_GROUP = 200
 SKETCH_SIZE = 400
+# Limits of up to this many groups are sent to every task, so texts stay where they are.
+BROADCAST_GROUPS = 100_000
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _MARKS = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
@@ -108,10 +110,12 @@ def _measures(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else measure_batch(texts)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, the raw counts and ``base_failed`` of every document."""
-    counted = docs.select("doc_id", "lang", "source", F.arrow_udf(_measures, MEASURES)(docs["text"]).alias("counts"))
-    counted = counted.select("doc_id", "lang", "source", "counts.*")
+def measure(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``lang``, ``source``, ``more``, the raw counts and ``base_failed`` of every document."""
+    # Called nondeterministic so that filters on the counts don't count again.
+    count = F.arrow_udf(_measures, MEASURES).asNondeterministic()
+    counted = docs.select("doc_id", "lang", "source", *more, count(docs["text"]).alias("counts"))
+    counted = counted.select(*counted.columns[:-1], "counts.*")
     base_failed = (F.col("n_words") < MIN_WORDS) | \
         (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", base_failed)
@@ -193,6 +197,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules, with their columns unchanged."""
-    kept = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The rows of ``docs`` that pass the quality rules, with their columns unchanged.
+
+    Every row is judged by its own text, whatever its ``doc_id``.  Texts are
+    counted twice, for the limits and for the verdict, and never shuffled.
+    """
+    limits = group_limits(measure(docs)).checkpoint()
+    if limits.count() <= BROADCAST_GROUPS:
+        limits = F.broadcast(limits)
+    return judge(measure(docs, F.struct("*").alias("row")), limits).where("kept").select("row.*")

@@ -50,6 +50,9 @@ def test_held_out_accuracy_and_odd_rows(spark):
     kept = keep_known_languages(docs)
     assert kept.columns == docs.columns and kept.where("doc_id between 1000 and 1002").count() == 0
     assert identify_languages(docs.limit(0)).count() == 0
+    # A text without letters goes, even where another row of its id stays.
+    mixed = docs.unionAll(spark.createDataFrame([(None, "12 !?", None, None), (3, "--", None, None)], docs.schema))
+    assert keep_known_languages(mixed).where("text in ('12 !?', '--')").count() == 0
 
 
 def test_no_labels(spark):

@@ -61,3 +61,10 @@ def test_odd_tables(spark):
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "1", "None"]
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    # Made-up rows without an id or with one id for several texts, one good text each.
+    rows = [(key, text, "en", "s") for key in (None, 1) for text in (prose(1), "too short", "again " * 90, None)]
+    kept = keep_good_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("1", prose(1)), ("None", prose(1))]
