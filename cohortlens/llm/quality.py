@@ -2,9 +2,10 @@
 
 Each document is measured once.  Quantile sketches of every measure are built
 per language and source; being mergeable, they combine to one sketch per
-language and one for the whole corpus, which stand in for groups that are too
-small to judge by themselves.  A document is rejected when a measure lies far
-outside the usual spread of its group.
+language and one for the whole corpus.  The limits of a group are blended with
+those of the wider one, and count for more the more documents the group has.  A
+source can't move far beyond its language, so one that holds only junk doesn't
+make junk usual.  A document is rejected when a measure lies outside the limits.
 """
 
 from __future__ import annotations
@@ -37,8 +38,11 @@ MIN_SPREAD = {
     "word_length": 0.5,
 }
 SPREADS = 4.0
-# Groups with fewer documents are judged by their language, then by the corpus.
-MIN_GROUP = 200
+# A group of this many documents counts as much as the wider group around it.
+EVEN_DOCUMENTS = 50
+# How far a source's limits may lie beyond its language's, as a share of the
+# distance between the language's quartile and its limit.
+SOURCE_MOVE = 0.5
 SKETCH_SIZE = 400
 # Limits of up to this many groups are sent to every task, so texts stay where they are.
 BROADCAST_GROUPS = 100_000
@@ -134,13 +138,16 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def group_limits(measured: DataFrame, min_group: int = MIN_GROUP, spreads: float = SPREADS) -> DataFrame:
+def group_limits(measured: DataFrame, even: int = EVEN_DOCUMENTS, spreads: float = SPREADS) -> DataFrame:
     """The accepted range of every measure per language and source.
 
     Only documents that pass the base rules shape the limits.  Returns one row
     per (``lang``, ``source``) with a ``limits`` struct of ``<measure>_low`` and
-    ``<measure>_high``.  Groups under ``min_group`` documents take the range of
-    their language, and languages under it that of the corpus.
+    ``<measure>_high`` (and ``<measure>_reach``, the distance from quartile to
+    limit).  Of ``n`` documents, a group's own range has the weight
+    ``n / (n + even)``; the rest is the range of its language, and for languages
+    that of the corpus.  A source that makes up over a quarter of its language
+    shapes the language's range too.
     """
     names = list(MIN_SPREAD)
     sketched = measured.groupBy("lang", "source").agg(
@@ -149,25 +156,37 @@ def group_limits(measured: DataFrame, min_group: int = MIN_GROUP, spreads: float
           for name, ratio in _ratios().items()])
     sketched = sketched.checkpoint()
 
-    def limits(groups: DataFrame, keys: list[str], name: str) -> DataFrame:
-        ranges = []
+    def ranges(groups: DataFrame, keys: list[str], name: str) -> DataFrame:
+        fields = [(F.col("n") / (F.col("n") + even)).alias("weight")]
         for m in names:
             low, high = (F.when(F.kll_sketch_get_n_double(m) > 0, F.kll_sketch_get_quantile_double(m, F.lit(q)))
                          for q in (0.25, 0.75))
             reach = spreads * F.greatest(high - low, F.lit(MIN_SPREAD[m]))
-            ranges += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
-        return groups.select(*keys, F.when(F.col("n") >= min_group, F.struct(*ranges)).alias(name) if keys
-                             else F.struct(*ranges).alias(name))
+            fields += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high"), reach.alias(f"{m}_reach")]
+        return groups.select(*keys, F.struct(*fields).alias(name))
 
     def merged(keys: list[str]) -> DataFrame:
         return sketched.groupBy(*keys).agg(F.sum("n").alias("n"),
                                            *[F.kll_merge_agg_double(m).alias(m) for m in names])
 
-    by_source = limits(sketched, ["lang", "source"], "own")
-    by_lang = limits(merged(["lang"]), ["lang"], "language").withColumnRenamed("lang", "of_lang")
-    overall = limits(merged([]), [], "corpus")
-    return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left").crossJoin(overall) \
-        .select("lang", "source", F.coalesce("own", "language", "corpus").alias("limits"))
+    def blended(own: str, wider: str, move: float | None = None) -> Column:
+        """``own`` and ``wider`` by weight; ``own`` at most ``move`` reaches beyond ``wider``."""
+        weight, fields = F.col(f"{own}.weight"), []
+        for m in names:
+            reach = F.col(f"{wider}.{m}_reach")
+            for side, nearest, sign in (("low", F.greatest, -1), ("high", F.least, 1)):
+                mine, around = F.col(f"{own}.{m}_{side}"), F.col(f"{wider}.{m}_{side}")
+                if move is not None:
+                    mine = F.when(mine.isNotNull(), nearest(mine, around + sign * move * reach))
+                fields.append(F.coalesce(weight * mine + (1 - weight) * around, around).alias(f"{m}_{side}"))
+            fields.append(F.coalesce(F.col(f"{own}.{m}_reach"), reach).alias(f"{m}_reach"))
+        return F.struct(*fields)
+
+    by_source = ranges(sketched, ["lang", "source"], "own")
+    by_lang = ranges(merged(["lang"]), ["lang"], "spoken").crossJoin(ranges(merged([]), [], "corpus")) \
+        .select(F.col("lang").alias("of_lang"), blended("spoken", "corpus").alias("language"))
+    return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left") \
+        .select("lang", "source", blended("own", "language", SOURCE_MOVE).alias("limits"))
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:

@@ -51,6 +51,16 @@ def test_limits_follow_language_and_source(spark):
     assert not got[5000].kept and "symbols_per_word" in got[5000].outliers
 
 
+def test_a_source_of_junk_is_rejected_at_every_size(spark):
+    # Made-up sources: prose, three of nothing but symbols and one with a few in every text.
+    rows = [(i, prose(i), "en", "prose") for i in range(3000)]
+    sizes = {"junk199": 199, "junk200": 200, "junk400": 400}
+    rows += [(i, prose(i) + " |" * 60, "en", name) for name, size in sizes.items() for i in range(size)]
+    rows += [(i, prose(i) + " |" * 4, "en", "lists") for i in range(20)]
+    kept = keep_good_documents(spark.createDataFrame(rows, SCHEMA)).groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in kept} == {"prose": 3000, "lists": 20}
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_verdicts(empty).count() == 0
