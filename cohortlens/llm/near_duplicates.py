@@ -4,12 +4,12 @@ Texts are sets of five-word shingles and two are linked when their Jaccard
 similarity reaches a threshold.  Copies (texts with equal sets) are one node
 throughout, however many there are.
 
-Candidates come from an LSH forest.  Each of its trees labels a text with a
-sequence of MinHash values, and texts whose labels share a prefix lie together
-in the tree's sorted order.  Prefixes start long and are shortened until pairs
-at the threshold meet in some tree with the wanted probability.  Every pair that
-meets is then verified on its complete shingle sets, once, in the first tree
-where it meets; groups that hold too much for one task are verified in blocks.
+Candidates come from banded MinHash values.  Each band, called a tree here,
+labels a text with a hash of several MinHash values, and texts with equal labels
+meet.  All texts have bands of one length, the longest at which pairs at the
+threshold meet in some tree with the wanted probability.  Every pair that meets
+is then verified on its complete shingle sets, once, in the first tree where it
+meets; groups that hold too much for one task are verified in blocks.
 Only link counts and one link per text leave a task, never all pairs.
 """
 
