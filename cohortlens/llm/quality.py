@@ -21,7 +21,7 @@ from cohortlens.llm.textbatch import (IS_SPACE, mix, range_hashes, slices, utf8,
                                       word_ranges)
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, " \
-           "n_upper long, n_letters long, n_marks long"
+           "n_upper long, n_letters long, n_marks long, n_lines long"
 
 # Documents that fail these are rejected whatever their group looks like.
 MIN_WORDS = 50
@@ -34,7 +34,7 @@ MIN_SPREAD = {
     "marks_per_word": 0.05,
     "upper_share": 0.03,
     "dup_line_share": 0.05,
-    "repeat_share": 0.1,
+    "repeat_share": 0.05,
     "word_length": 0.5,
 }
 SPREADS = 4.0
@@ -103,6 +103,7 @@ def measure_batch(texts: pa.Array) -> pa.Array:
         _sums(capital, offsets),
         _sums(capital | small, offsets),
         _sums(_MARKS[data], offsets),
+        np.bincount(line_docs, minlength=count),
     ]
     names = [f.split()[0] for f in MEASURES.split(", ")]
     return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in per_doc], names)
@@ -132,7 +133,7 @@ def _ratios() -> dict[str, Column]:
         "symbols_per_word": F.col("n_symbols") / words,
         "marks_per_word": F.col("n_marks") / words,
         "upper_share": F.col("n_upper") / F.nullif(F.col("n_letters"), F.lit(0)),
-        "dup_line_share": F.col("n_dup_lines") / words,
+        "dup_line_share": F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0)),
         "repeat_share": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     }

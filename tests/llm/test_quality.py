@@ -36,6 +36,7 @@ def test_counts_match_a_plain_count(spark):
     for i, text, *_ in rows:
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_counts(text), text
+        assert r.n_lines == sum(bool(WORD.search(line)) for line in (text or "").split("\n"))
         assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words)
         assert not (r.base_failed and r.kept)
 
@@ -61,6 +62,16 @@ def test_a_source_of_junk_is_rejected_at_every_size(spark):
     assert {r.source: r["count"] for r in kept} == {"prose": 3000, "lists": 20}
 
 
+def test_repetition_is_an_outlier_before_it_fails_the_base_rules(spark):
+    # Made-up texts: ordinary lines, a third of the lines repeated, and a third of the words.
+    rows = [(i, "\n".join(prose(f"{i}l{k}", 10) for k in range(9)), "en", "s") for i in range(300)]
+    lines = [prose(f"x{k}", 2 if k < 3 else 20) for k in range(6)]
+    rows += [(1000, "\n".join(lines + lines[:3]), "en", "s"), (1001, prose("y", 60) + " " + " ".join([prose("z", 15)] * 2), "en", "s")]
+    got = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i].kept for i in range(300)) and not got[1000].base_failed and not got[1001].base_failed
+    assert "dup_line_share" in got[1000].outliers and got[1001].outliers == ["repeat_share"]
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_verdicts(empty).count() == 0
