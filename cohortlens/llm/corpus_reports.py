@@ -10,10 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, near_duplicates, neighbours, quality, repeated_passages, toxicity, warc
+from cohortlens.llm import (divergence, language, near_duplicates, neighbours, quality, repeated_passages, toxicity,
+                            url_filter, warc)
 from cohortlens.llm.shipping import ship_library
 from cohortlens.session import checkpoint_dir
 
+# Parts of the web that a crawl leaves out or takes back in: host, path, verdict.
+PAGE_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+              ("org", "/fr/", "allow"))
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, in a session that is ready for the corpus operators."""
@@ -73,3 +78,16 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding, to watch how the space is filled."""
     vectors = corpus_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each apart."""
+    return divergence.source_divergence(corpus_table(spark, data_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL rules allow or block every page, and by which rule."""
+    pages = corpus_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    folder = f"{checkpoint_dir(spark)}/url-filter-{uuid.uuid4().hex}"
+    return url_filter.UrlFilter(pages, rules, folder).judge(pages, "page_id")
