@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import outcomes
+from cohortlens.operators import outcomes, timelines
 from cohortlens.plans.cohort import features_table, source
 from cohortlens.plans.modeling import AUC_FEATURES
 from cohortlens.plans.scoring import parse_score_requests
@@ -35,3 +35,14 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     drift = outcomes.distribution_drift(features_table(spark, data_dir).dropDuplicates(["Id"]), requests,
                                         list(AUC_FEATURES))
     return drift.withColumnsRenamed({"reference_mean": "cohort_mean", "current_mean": "request_mean"})
+
+
+def readmission_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acute stays, merged from overlapping encounters, and the days until the next one."""
+    return timelines.readmissions(source(spark, data_dir, "encounters", ["PATIENT", "ENCOUNTERCLASS", "START", "STOP"]))
+
+
+def vitals_around_medication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vital signs and labs just before and after every start of a medication."""
+    return timelines.vitals_around_starts(source(spark, data_dir, "medications", ["PATIENT", "DESCRIPTION", "START"]),
+                                          source(spark, data_dir, "observations", ["PATIENT", "DESCRIPTION", "DATE", "VALUE"]))
