@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import metrics
 
 FEATURES_VEC = "features"
 LABEL = "DECEASED"
+T = TypeVar("T")
 
 
 def spread(df: DataFrame, key: str = "Id") -> DataFrame:
@@ -24,7 +31,27 @@ def spread(df: DataFrame, key: str = "Id") -> DataFrame:
     """
     stored = df.checkpoint()
     partitions = max(1, round(stored.count() ** 0.5 / 10))
-    return stored.repartition(partitions, key).sortWithinPartitions(key, F.xxhash64(*df.columns)).persist()
+    return stored.repartition(partitions, key).sortWithinPartitions(key, F.xxhash64(*df.columns))
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory until the ``with`` block ends."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def run_together(spark: SparkSession, jobs: list[Callable[[], T]], at_once: int = 12) -> list[T]:
+    """Run jobs side by side and return their results in order.
+
+    One model fit is a long row of small Spark jobs that leave most cores idle;
+    several fits at once fill them.
+    """
+    with ThreadPool(at_once) as pool:
+        return pool.map(inheritable_thread_target(spark)(lambda job: job()), jobs, chunksize=1)
 
 
 def death_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:

@@ -6,6 +6,7 @@ same object scores feature tables, request batches and request streams.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark import SparkContext
@@ -16,8 +17,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.ml.common import (FEATURES_VEC, LABEL, positive_weight_column, scaling_stage,
-                                  spread)
+from cohortlens.ml.common import (FEATURES_VEC, LABEL, death_probability, held, positive_weight_column, run_together,
+                                  scaling_stage, spread)
+from cohortlens.operators import metrics
 from cohortlens.operators.encoding import stratified_split, with_balanced_weight
 from cohortlens.operators.features import MODEL_INPUTS
 
@@ -32,6 +34,8 @@ BOOST_PATIENCE = 20
 # the minimum child weight (hessian sum >= 1) that gradient boosters apply by
 # default, which keeps depth-6 trees from fitting a handful of rows.
 BOOST_MIN_LEAF_ROWS = 5
+# Rounds that are fitted first; only if the loss still falls, all rounds are.
+FIRST_ROUNDS = 120
 SEED = 42
 VALIDATION_FRACTION = 0.2
 # A forest's nodes grow with its training rows and live on the driver, so it is
@@ -60,9 +64,9 @@ def best_round(losses: list[float], patience: int = BOOST_PATIENCE) -> tuple[int
     return best_i + 1, False
 
 
-def _gbt(rounds: int) -> GBTClassifier:
+def _gbt(rounds: int, depth: int, rate: float) -> GBTClassifier:
     return GBTClassifier(featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
-                         maxIter=rounds, maxDepth=BOOST_DEPTH, stepSize=BOOST_RATE,
+                         maxIter=rounds, maxDepth=depth, stepSize=rate,
                          subsamplingRate=BOOST_SAMPLING, featureSubsetStrategy=str(BOOST_SAMPLING),
                          minInstancesPerNode=BOOST_MIN_LEAF_ROWS, lossType="logistic", seed=SEED)
 
@@ -80,12 +84,13 @@ def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificatio
 
 
 def train_boosted(train: DataFrame, inputs=MODEL_INPUTS, max_rounds: int = BOOST_ROUNDS,
-                  patience: int = BOOST_PATIENCE) -> tuple[PipelineModel, dict]:
+                  patience: int = BOOST_PATIENCE, depth: int = BOOST_DEPTH,
+                  rate: float = BOOST_RATE) -> tuple[PipelineModel, dict]:
     """Boosted trees with early stopping on a validation fold of the training rows.
 
     Positives weigh n_negative / n_positive.  Log-loss on the validation fold is
-    evaluated after every round of a single fit, and the rounds up to the best
-    one before ``patience`` rounds without gain are kept.
+    evaluated after every round, and the rounds up to the best one before
+    ``patience`` rounds without gain are kept.
     """
     inner = stratified_split(train.select("Id", LABEL), seed=SEED + 1,
                              test_fraction=VALIDATION_FRACTION)
@@ -94,20 +99,55 @@ def train_boosted(train: DataFrame, inputs=MODEL_INPUTS, max_rounds: int = BOOST
     vec = assembler(inputs)
     # Validation log-loss is unweighted.
     valid = vec.transform(_label(tagged.where(F.col("_inner") == "test"))).withColumn("weight", F.lit(1.0)).persist()
-    model = fit_rounds(tagged.where(F.col("_inner") == "train"), max_rounds, inputs).stages[-1]
-    losses = list(model.evaluateEachIteration(valid)) if valid.count() else []
+    rows = tagged.where(F.col("_inner") == "train").checkpoint()
+    has_valid = valid.count() > 0
+    # Later rounds don't change earlier ones, so most fits can end long before the last round.
+    for tried in sorted({min(FIRST_ROUNDS, max_rounds), max_rounds}) if has_valid else [max_rounds]:
+        model = fit_rounds(rows, tried, inputs, depth, rate).stages[-1]
+        losses = list(model.evaluateEachIteration(valid)) if has_valid else []
+        rounds, stopped = best_round(losses, patience) if losses else (max_rounds, False)
+        if stopped:
+            break
     valid.unpersist()
-    rounds, stopped = best_round(losses, patience) if losses else (max_rounds, False)
     rounds = max(1, rounds)
     info = {"rounds": rounds, "stopped": stopped, "validation_logloss": losses[rounds - 1] if losses else None}
     return PipelineModel(stages=[vec, first_rounds(model, rounds)]), info
 
 
-def fit_rounds(train: DataFrame, rounds: int, inputs=MODEL_INPUTS) -> PipelineModel:
+def fit_rounds(train: DataFrame, rounds: int, inputs=MODEL_INPUTS, depth: int = BOOST_DEPTH,
+               rate: float = BOOST_RATE) -> PipelineModel:
     """Boosted trees of a fixed number of rounds."""
     vec = assembler(inputs)
-    rows = spread(positive_weight_column(_label(train)).select("Id", *inputs, "label", "weight"))
-    return PipelineModel(stages=[vec, _gbt(rounds).fit(vec.transform(rows))])
+    with held(spread(positive_weight_column(_label(train)).select("Id", *inputs, "label", "weight"))) as rows:
+        return PipelineModel(stages=[vec, _gbt(rounds, depth, rate).fit(vec.transform(rows))])
+
+
+def auc_of(model: PipelineModel, rows: DataFrame) -> float | None:
+    """The model's AUC on labelled rows; None when they lack a class."""
+    found = metrics.roc_auc(death_probability(model, rows), LABEL, "probability").first()
+    return found["auc"] if found else None
+
+
+def cross_validate(train: DataFrame, candidates: list[tuple[int, float]], part: str = "part",
+                   **settings) -> list[float | None]:
+    """Mean AUC over the folds in ``part`` for every pair of depth and learning rate.
+
+    Each fold is scored by a model that was fitted, and stopped early, on the other
+    folds alone.  Folds with one class only are left out of the mean.
+    """
+    parts = sorted(r[0] for r in train.select(part).distinct().collect())
+
+    def fold_auc(depth: int, rate: float, own: int) -> float | None:
+        model, _ = train_boosted(train.where(F.col(part) != own), depth=depth, rate=rate, **settings)
+        return auc_of(model, train.where(F.col(part) == own))
+
+    jobs = [functools.partial(fold_auc, depth, rate, own) for depth, rate in candidates for own in parts]
+    found = run_together(train.sparkSession, jobs)
+    means = []
+    for i in range(len(candidates)):
+        known = [auc for auc in found[i * len(parts):(i + 1) * len(parts)] if auc is not None]
+        means.append(sum(known) / len(known) if known else None)
+    return means
 
 
 def scaling_stats(train: DataFrame, inputs=MODEL_INPUTS) -> dict[str, tuple[float, float]]:
@@ -137,7 +177,8 @@ def train_logistic(train: DataFrame, inputs=MODEL_INPUTS, max_iter: int = 1000,
     lr = LogisticRegression(featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
                             regParam=1.0 / (c * total_w), elasticNetParam=0.0,
                             standardization=False, maxIter=max_iter, tol=1e-10)
-    return Pipeline(stages=[scale, vec, lr]).fit(spread(_label(weighted)))
+    with held(spread(_label(weighted))) as rows:
+        return Pipeline(stages=[scale, vec, lr]).fit(rows)
 
 
 def train_forest(train: DataFrame, inputs=MODEL_INPUTS, trees: int = 100,
@@ -153,4 +194,5 @@ def train_forest(train: DataFrame, inputs=MODEL_INPUTS, trees: int = 100,
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
                                 numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
                                 seed=SEED)
-    return Pipeline(stages=[assembler(inputs), rf]).fit(spread(_label(with_balanced_weight(sampled))))
+    with held(spread(_label(with_balanced_weight(sampled)))) as rows:
+        return Pipeline(stages=[assembler(inputs), rf]).fit(rows)

@@ -106,6 +106,13 @@ def stratified_split(labels: DataFrame, key: str = "Id", label: str = "DECEASED"
     return labels.select(key, label).join(folds, key).select(key, label, "fold")
 
 
+def stratified_folds(labels: DataFrame, folds: int, key: str = "Id", label: str = "DECEASED", seed: int = 42) -> DataFrame:
+    """``key, part``: one of ``folds`` equal parts for every distinct key, each with the same share of every label."""
+    hashed = labels.select(key, label).dropDuplicates([key]).select(
+        key, label, F.xxhash64(F.lit(seed), F.col(key)).alias("_h"), F.lit(1).alias("one"))
+    return running_totals(hashed, ["_h", key], ["one"], [label]).select(key, (F.col("cum_one") % folds).cast("int").alias("part"))
+
+
 def class_weights(labels: DataFrame, label: str = "DECEASED") -> DataFrame:
     """``label, rows, balanced_weight, positive_weight`` per class present."""
     counts = labels.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

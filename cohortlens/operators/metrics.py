@@ -173,3 +173,34 @@ def calibration_bins(df: DataFrame, label: str, score: str, bins: int = 10) -> D
         F.count(F.lit(1)).alias("rows"), F.avg("_s").alias("mean_predicted"),
         F.avg("_y").alias("observed_rate"), F.min("_s").alias("min_score"),
         F.max("_s").alias("max_score"))
+
+
+def auc_intervals(df: DataFrame, label: str, score: str, by: list[str]) -> DataFrame:
+    """``by..., n, positives, auc, error, low, high``: AUC with a 95 % interval per group.
+
+    The error comes from placement values: for each positive the share of
+    negatives scored lower, for each negative the share of positives scored
+    higher, ties counting one half.  Their variances, over the size of each class,
+    add up to that of the AUC.  With fewer than two rows of a class, error and
+    interval are null.
+    """
+    ranked = running_totals(score_counts(df, label, score, by), ["score"], ["pos", "neg"], by)
+    placed = ranked.select(
+        *by, "pos", "neg", "grp_pos", "grp_neg",
+        ((F.col("cum_neg") - F.col("neg") / 2) / F.nullif("grp_neg", F.lit(0))).alias("below"),
+        ((F.col("grp_pos") - F.col("cum_pos") + F.col("pos") / 2) / F.nullif("grp_pos", F.lit(0))).alias("above"))
+    auc = placed.groupBy(*by).agg((F.sum(F.col("pos") * F.col("below")) / F.nullif(F.sum("pos"), F.lit(0))).alias("auc"))
+
+    def part(count: str, value: str) -> Column:
+        # Both kinds of placement values have the AUC as their mean.
+        squares = F.sum(F.col(count) * F.pow(F.col(value) - F.col("auc"), F.lit(2)))
+        total = F.max(f"grp_{count}")
+        return F.when(total > 1, squares / (total - 1) / total)
+
+    groups = placed.join(auc, by).groupBy(*by, "auc").agg(
+        F.max(F.col("grp_pos") + F.col("grp_neg")).cast("long").alias("n"), F.max("grp_pos").cast("long").alias("positives"),
+        F.sqrt(part("pos", "below") + part("neg", "above")).alias("error"))
+    margin = F.col("error") * 1.96
+    return groups.select(*by, "n", "positives", "auc", "error",
+                         F.when(margin.isNotNull(), F.greatest(F.col("auc") - margin, F.lit(0.0))).alias("low"),
+                         F.when(margin.isNotNull(), F.least(F.col("auc") + margin, F.lit(1.0))).alias("high"))

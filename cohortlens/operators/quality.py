@@ -7,6 +7,8 @@ Only ``fatal`` findings stop a run (:func:`raise_on_fatal`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,3 +97,36 @@ def raise_on_fatal(findings: DataFrame) -> DataFrame:
         names = ", ".join(f"{r['check']}/{r['column']}" for r in failed)
         raise FatalValidationError(f"fatal data-quality check failed: {names}")
     return findings
+
+
+def _patient_column(df: DataFrame) -> str:
+    return "PATIENT" if "PATIENT" in df.columns else "patient_id"
+
+
+def patient_ids(events: dict[str, DataFrame], patients: DataFrame) -> DataFrame:
+    """``table_name, id, rows, known`` for every patient id that an event table holds.
+
+    Rows are counted per id before they meet the patients, so one id may hold any
+    share of a table.
+    """
+    parts = [df.select(F.lit(name).alias("table_name"), F.col(_patient_column(df)).alias("id")) for name, df in events.items()]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("table_name", "id").agg(F.count("*").alias("rows"))
+    known = patients.select(F.col("Id").alias("id"), F.lit(True).alias("known")).where("id is not null").distinct()
+    return counts.join(known, "id", "left").select("table_name", "id", "rows", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def orphan_rows(df: DataFrame, name: str, ids: DataFrame) -> DataFrame:
+    """The rows of a table, unchanged, whose patient id is unknown."""
+    lost = ids.where((F.col("table_name") == name) & F.col("id").isNotNull() & ~F.col("known"))
+    return df.join(lost, df[_patient_column(df)] == lost["id"], "left_semi")
+
+
+def orphan_report(ids: DataFrame, names: list[str]) -> DataFrame:
+    """``table_name, rows, rows_without_id, orphan_rows, orphan_patients``, also for empty tables."""
+    lost = F.col("id").isNotNull() & ~F.col("known")
+    found = ids.groupBy("table_name").agg(
+        F.sum("rows").alias("rows"), F.sum(F.when(F.col("id").isNull(), F.col("rows"))).alias("rows_without_id"),
+        F.sum(F.when(lost, F.col("rows"))).alias("orphan_rows"), F.count_if(lost).alias("orphan_patients"))
+    listed = ids.sparkSession.createDataFrame([(n,) for n in names], "table_name string")
+    return listed.join(found, "table_name", "left").select(
+        "table_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "rows_without_id", "orphan_rows", "orphan_patients")])

@@ -65,6 +65,19 @@ def mortality_by_group(features: DataFrame) -> DataFrame:
         F.avg("DECEASED").alias("mortality_rate"))
 
 
+def mortality_cube(features: DataFrame, band: int = 5) -> DataFrame:
+    """Deaths and mortality for every combination of race, ethnicity, gender and age band.
+
+    A null attribute stands for all its values: missing ones were named 'unknown'
+    before, so a subtotal can't be taken for them.
+    """
+    rows = demographic_labels(features).select(
+        F.col("race_label").alias("race"), F.col("ethnicity_label").alias("ethnicity"), F.col("gender_label").alias("gender"),
+        (F.floor(F.col("AGE") / band) * band).cast("int").alias("age_from"), "DECEASED")
+    return rows.cube("race", "ethnicity", "gender", "age_from").agg(
+        F.count("*").alias("n"), F.sum("DECEASED").cast("long").alias("deaths"), F.avg("DECEASED").alias("mortality_rate"))
+
+
 def value_distribution(df: DataFrame, column: str, count_name: str = "patients") -> DataFrame:
     """Rows per distinct value of ``column`` and their share of all rows."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))

@@ -133,6 +133,11 @@ def mortality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.mortality_by_group(features_table(spark, data_dir))
 
 
+def mortality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality by race, ethnicity, gender and age band together, with all subtotals."""
+    return reports.mortality_cube(features_table(spark, data_dir))
+
+
 def icu_visit_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per number of acute visits, with their share."""
     return reports.value_distribution(features_table(spark, data_dir), "ICU_VISITS")
@@ -373,3 +378,14 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.feature_table_checks(store.read(FEATURES)),
         quality.notes_checks(store.read(CLEAN_NOTES)))
     return store.write("validation_report", report)
+
+
+def orphan_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows without a patient, per table; the rows themselves are set aside for repair."""
+    store = Store(spark, data_dir)
+    events = {t: read_raw(spark, data_dir, t) for t in tables.SOURCE_TABLES if t != "patients"}
+    known = source(spark, data_dir, "patients", ["Id"])
+    ids = quality.patient_ids(events, known).checkpoint()
+    for name, rows in events.items():
+        store.write(f"orphans/{name}", quality.orphan_rows(rows, name, ids))
+    return quality.orphan_report(ids, list(events))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.ml import tabular, text_model, treeshap
-from cohortlens.ml.common import death_probability, split_metrics
+from cohortlens.ml.common import death_probability, run_together, split_metrics
 
 from cohortlens.functions.columns import dashboard_risk_tier, outcome_label, patient_age
 from cohortlens.operators import encoding, flags, metrics, reports
@@ -172,6 +172,37 @@ def train_mortality_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("boosted_metrics", lambda: split_metrics(store.read("boosted_scores")))
 
 
+TUNED = "models/boosted_tuned"
+# Depths and learning rates that tuning chooses from, the simplest first.
+CANDIDATES = [(3, 0.1), (3, 0.3), (6, 0.1), (6, 0.3)]
+TUNING_FOLDS = 3
+
+
+def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose depth and learning rate by cross-validation, then refit, test and store the winner.
+
+    Only the training rows take part in the choice.
+    """
+    store = ensure_boosted(spark, data_dir)
+
+    def build() -> DataFrame:
+        rows = store.read("model_input")
+        train = rows.where(F.col("fold") == "train")
+        folds = encoding.stratified_folds(train, TUNING_FOLDS, seed=tabular.SEED)
+        means = tabular.cross_validate(store.write("boosted_tuning_folds", train.join(folds, "Id")), CANDIDATES)
+        # The first of the best is also the simplest of them.
+        best = max(range(len(CANDIDATES)), key=lambda i: (means[i] is not None, means[i] or 0.0, -i))
+        depth, rate = CANDIDATES[best]
+        model, info = tabular.train_boosted(train, depth=depth, rate=rate)
+        store.save_model(TUNED, model, {**info, "max_depth": depth, "learning_rate": rate})
+        auc = tabular.auc_of(model, rows.where(F.col("fold") == "test"))
+        return spark.createDataFrame(
+            [(d, r, mean, i == best, auc if i == best else None) for i, ((d, r), mean) in enumerate(zip(CANDIDATES, means))],
+            "max_depth int, learning_rate double, mean_auc double, chosen boolean, test_auc double")
+
+    return store.table("boosted_tuning", build)
+
+
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised split-gain importance of each input of the boosted model."""
     return ensure_boosted(spark, data_dir).read("boosted_importance")
@@ -228,6 +259,17 @@ def group_auc_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.auc_disparity(per_group)
 
 
+def group_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model's AUC with a 95 % interval within each race and ethnicity group."""
+    scores = calibrate_mortality_scores(spark, data_dir).where(F.col("model") == MODEL_NAMES["boosted"])
+    people = source(spark, data_dir, "patients", ["Id", "RACE", "ETHNICITY"]).dropDuplicates(["Id"])
+    groups = F.explode(F.array(*[F.struct(F.lit(c.lower()).alias("attribute"), F.col(c).alias("group"))
+                                 for c in ("RACE", "ETHNICITY")]))
+    rows = scores.join(people, "Id").select("DECEASED", "raw_probability", groups.alias("g")) \
+        .select("DECEASED", "raw_probability", "g.*").where(F.col("group").isNotNull())
+    return metrics.auc_intervals(rows, "DECEASED", "raw_probability", ["attribute", "group"])
+
+
 def group_parity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the boosted model flags patients across race and ethnicity groups."""
     scored = ensure_boosted(spark, data_dir).read("boosted_scores")
@@ -377,7 +419,8 @@ CROSS_FOLDS = 3
 def cross_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``Id, DECEASED, p_boosted, p_text, text`` of every patient, each scored without their own data.
 
-    The boosted models take as many rounds as the stored one settled on.
+    That holds for early stopping too: each boosted model settles on its number of
+    rounds within the folds that it is fitted to.
     """
     from cohortlens.plans.notes import patient_note_text
 
@@ -389,16 +432,16 @@ def cross_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         patients = store.read("model_input").dropDuplicates(["Id"]).withColumn("part", fold)
         notes = store.read("text_input").withColumn("part", fold)
         texts = patient_note_text(spark, data_dir).dropDuplicates(["Id"]).withColumn("part", fold).checkpoint()
-        rounds = int(store.model_info(BOOSTED)["rounds"])
-        parts = []
-        for part in range(CROSS_FOLDS):
+
+        def score(part: int) -> DataFrame:
             own, others = F.col("part") == part, F.col("part") != part
-            boosted = tabular.fit_rounds(patients.where(others), rounds)
+            boosted, _ = tabular.train_boosted(patients.where(others))
             text, _ = text_model.train_text_model(notes.where(others))
             scored = death_probability(boosted, patients.where(own), "p_boosted").select("Id", "DECEASED", "p_boosted")
             read = death_probability(text, texts.where(own), "p_text").select("Id", "p_text", "text")
-            parts.append(scored.join(read, "Id"))
-        return reduce(DataFrame.unionByName, parts)
+            return scored.join(read, "Id")
+
+        return reduce(DataFrame.unionByName, run_together(spark, [partial(score, part) for part in range(CROSS_FOLDS)]))
 
     return store.table("cross_scores", build)
 

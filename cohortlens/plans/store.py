@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import file_system, store_root
-from cohortlens.sources.tables import table_path
+from cohortlens.sources.tables import SOURCE_TABLES, table_path
 
 # Raise this when outputs change for the same sources.
 FORMAT = 2
@@ -49,6 +49,7 @@ SOURCES = {
     "models/forest": FEATURE_TABLES,
     "mean_abs_attribution": FEATURE_TABLES,
     "fairness_": FEATURE_TABLES,
+    "orphans/": SOURCE_TABLES,
 }
 
 

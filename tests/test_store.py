@@ -18,7 +18,8 @@ from tests.conftest import data_dir
 @pytest.fixture
 def folder(tmp_path):
     for name in (*SOURCE_TABLES, "score_requests"):
-        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path)
+        # The shared data may be read-only, and a copied mode would stay so.
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
@@ -26,7 +27,7 @@ def replace_table(spark, folder, name, df):
     """Put other rows in place of a table, as a new export would."""
     df.coalesce(1).write.parquet(f"{folder}/new")
     part = next(f for f in os.listdir(f"{folder}/new") if f.endswith(".parquet"))
-    shutil.copy(f"{folder}/new/{part}", f"{folder}/{name}.parquet")
+    shutil.copyfile(f"{folder}/new/{part}", f"{folder}/{name}.parquet")
 
 
 def test_changed_sources_are_noticed_within_one_application(spark, folder):
