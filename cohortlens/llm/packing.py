@@ -16,10 +16,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from cohortlens.llm.bpe import SLICE_BYTES, load_encoder
+from cohortlens.llm.textbatch import slices, utf8
+
 CAPACITIES = (2048, 4096, 8192)
 # Attention makes a token of a sequence dearer the longer the sequence: at this
 # length a token costs twice what it costs by itself.
 DOUBLE_COST_LENGTH = 65_536
+# Tokens in a batch of packed pieces.
+BLOCK_TOKENS = 1 << 20
 
 
 def sequence_cost(capacity: np.ndarray) -> np.ndarray:
@@ -69,6 +74,25 @@ def best_fit(lengths: np.ndarray, capacities: np.ndarray) -> tuple[np.ndarray, n
     return bins, offsets, capacities[np.searchsorted(capacities, used)] if used else np.zeros(0, np.int64)
 
 
+PLACES = "start long, n_tokens long, sequence_id long, position long, capacity long"
+
+
+def _placed(total: np.ndarray, permitted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut and pack a task's documents: each piece's document, and its :data:`PLACES`, -1 for none."""
+    largest = int(permitted[-1])
+    parts = np.maximum(-(-total // largest), 1)
+    row = np.repeat(np.arange(len(total)), parts)
+    start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * largest
+    size = np.minimum(total[row] - start, largest)
+    order = np.argsort(-size, kind="stable")
+    order = order[size[order] > 0]
+    sequence, position, capacity = (np.full(len(row), -1, np.int64) for _ in range(3))
+    bins, offsets, held = best_fit(size[order], permitted)
+    sequence[order] = (TaskContext.get().partitionId() << 40) + bins
+    position[order], capacity[order] = offsets, held[bins]
+    return row, start, size, sequence, position, capacity
+
+
 def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
     """Pack rows of ``doc_id`` and ``n_tokens`` into sequences.
 
@@ -82,10 +106,8 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES)
     and each task packs its own share.
     """
     permitted = np.array(sorted(set(capacities)), np.int64)
-    largest = int(permitted[-1])
     rows = lengths.select("doc_id", lengths["n_tokens"].cast("long").alias("n_tokens")).repartition("doc_id", "n_tokens")
-    out = T.StructType([rows.schema["doc_id"], *T._parse_datatype_string(
-        "start long, n_tokens long, sequence_id long, position long, capacity long").fields])
+    out = T.StructType([rows.schema["doc_id"], *T._parse_datatype_string(PLACES).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
@@ -95,21 +117,54 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES)
         # again gives the same sequences.
         table = table.sort_by([("n_tokens", "descending"), ("doc_id", "ascending")])
         total = np.maximum(table.column("n_tokens").fill_null(0).to_numpy(), 0)
-        parts = np.maximum(-(-total // largest), 1)
-        row = np.repeat(np.arange(len(total)), parts)
-        start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * largest
-        size = np.minimum(total[row] - start, largest)
-        order = np.argsort(-size, kind="stable")
-        order = order[size[order] > 0]
-        sequence, position, capacity = (np.full(len(row), -1, np.int64) for _ in range(3))
-        bins, offsets, held = best_fit(size[order], permitted)
-        sequence[order] = (TaskContext.get().partitionId() << 40) + bins
-        position[order], capacity[order] = offsets, held[bins]
-        none = sequence < 0
+        row, start, size, *places = _placed(total, permitted)
         doc_id = table.column("doc_id").combine_chunks().take(pa.array(row))
         result = pa.RecordBatch.from_arrays(
-            [doc_id, pa.array(start), pa.array(size), *(pa.array(x, mask=none) for x in (sequence, position, capacity))],
-            names=out.names)
+            [doc_id, pa.array(start), pa.array(size), *(pa.array(x, mask=places[0] < 0) for x in places)], names=out.names)
         yield from (result.slice(i, 100_000) for i in range(0, len(row), 100_000))
 
     return rows.mapInArrow(run, out)
+
+
+def pack_texts(docs: DataFrame, vocabulary: str, capacities: tuple[int, ...] = CAPACITIES,
+               end_token: str = "<|endoftext|>") -> DataFrame:
+    """Encode whole texts and pack their tokens into training sequences.
+
+    The rows are those of :func:`pack_documents`, with the token ``ids`` of each
+    piece; the pieces of a sequence in order of ``position`` are its content.
+    ``end_token`` of the vocabulary closes every document, and is all that null and
+    empty texts hold.  ``doc_id`` may be null or repeated, other columns are
+    ignored and an empty table gives an empty result.
+
+    A task packs what it has encoded, so texts aren't shuffled.  It holds the ids of
+    its documents, which take about half the space of their texts.
+    """
+    permitted = np.array(sorted(set(capacities)), np.int64)
+    rows = docs.select("doc_id", "text")
+    out = T.StructType([rows.schema["doc_id"], *T._parse_datatype_string(f"{PLACES}, ids array<int>").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder(vocabulary)
+        keys, ids, lengths = [], [], []
+        for batch in slices(batches, limit=SLICE_BYTES):
+            encoded, offsets = encoder.encode(*utf8(batch.column("text")))
+            ids.append(np.insert(encoded, offsets[1:], encoder.added[end_token]))
+            lengths.append(np.diff(offsets) + 1)
+            keys.append(batch.column("doc_id"))
+        if not keys:
+            return
+        total, ids, doc_id = np.concatenate(lengths), np.concatenate(ids), pa.concat_arrays(keys)
+        row, start, size, sequence, position, capacity = _placed(total, permitted)
+        begin = (np.cumsum(total) - total)[row] + start
+        # Pieces leave in the order in which they lie in the sequences.
+        order = np.lexsort((position, sequence))
+        blocks = np.searchsorted(np.cumsum(size[order]), np.arange(0, int(size.sum()), BLOCK_TOKENS))
+        for part in np.split(order, blocks[1:]):
+            ends = np.cumsum(size[part])
+            place = np.arange(int(size[part].sum())) + np.repeat(begin[part] - (ends - size[part]), size[part])
+            held = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids[place].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [doc_id.take(pa.array(row[part])), *(pa.array(x[part]) for x in (start, size, sequence, position, capacity)), held],
+                names=out.names)
+
+    return rows.mapInArrow(run, out)

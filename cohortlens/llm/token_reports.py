@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.bpe import FragmentEncoder, encode_texts
 from cohortlens.llm.corpus_reports import corpus_table
-from cohortlens.llm.packing import pack_documents
+from cohortlens.llm.packing import pack_texts
 from cohortlens.llm.token_shards import read_shards, write_shards
 from cohortlens.session import checkpoint_dir
 
@@ -53,13 +53,6 @@ def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_shards(manifest, folder, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack whole documents, each closed by an end token, into training sequences."""
-    counted = encode_texts(docs, vocabulary_path(), schema="n_tokens long",
-                           reader=lambda encoder, ids, offsets: [pa.array(np.diff(offsets) + 1)])
-    return pack_documents(counted)
-
-
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2,048, 4,096 or 8,192 tokens."""
-    return pack_texts(corpus_table(spark, data_dir, "documents"))
+    """All documents as training sequences of up to 2,048, 4,096 or 8,192 tokens."""
+    return pack_texts(corpus_table(spark, data_dir, "documents"), vocabulary_path())

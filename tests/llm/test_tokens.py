@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from cohortlens.llm import perfect_hash
 from cohortlens.llm.bpe import FragmentEncoder, encode_texts
-from cohortlens.llm.packing import best_fit, pack_documents
+from cohortlens.llm.packing import best_fit, pack_documents, pack_texts, sequence_cost
 from cohortlens.llm.textbatch import utf8
 from cohortlens.llm.token_reports import vocabulary_path
 from cohortlens.llm.token_shards import Shard, read_shards, write_shards
@@ -99,3 +99,56 @@ def test_packing_places_every_token_once(spark):
         assert capacity == min(c for c in (25, 50, 100) if c >= used)
     assert placed.n_tokens.sum() > 0.95 * placed.groupby("sequence_id").capacity.first().sum()
     assert pack_documents(spark.createDataFrame([], "doc_id long, n_tokens int")).count() == 0
+
+
+def fit_by_hand(lengths, capacities):
+    """Look through all open sequences for every piece."""
+    free, held, bins = [], [], []
+    for length in lengths:
+        fitting = [b for b, room in enumerate(free) if room >= length]
+        if fitting:
+            # Of equally full sequences, the one filled last takes the piece.
+            bin_ = min(fitting, key=lambda b: (free[b], bins[::-1].index(b)))
+        else:
+            shorter = [n for n in lengths if n < length]
+
+            def cost(capacity):
+                gap = capacity - length
+                return sequence_cost(capacity) / (length + min(gap, sum(n for n in shorter if n <= gap)))
+
+            bin_ = len(free)
+            free.append(min((c for c in capacities if c >= length), key=cost))
+            held.append(0)
+        free[bin_] -= length
+        held[bin_] += length
+        bins.append(bin_)
+    return held, [min(c for c in capacities if c >= n) for n in held]
+
+
+def test_best_fit_equals_a_search_through_all_sequences():
+    random.seed(7)
+    for _ in range(300):
+        # Distinct lengths, so that few sequences tie.
+        lengths = sorted(random.sample(range(1, 100), random.randint(1, 40)), reverse=True)
+        capacities = sorted({100, *random.sample(range(20, 100), 2)})
+        bins, offsets, held = best_fit(np.array(lengths), np.array(capacities))
+        used, want = fit_by_hand(lengths, capacities)
+        assert sorted(np.bincount(bins, lengths).astype(int)) == sorted(used) and sorted(held) == sorted(want)
+
+
+def test_sequences_hold_every_document(spark, library):
+    random.seed(8)
+    texts = ["word " * random.randint(0, 90) + "".join(random.choices(PARTS, k=5)) for _ in range(300)] + [None, "", "a b " * 3000]
+    rows = [(i, t, 1, [2]) for i, t in enumerate(texts)] + [(None, "no key", 1, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, start int, ids array<int>")
+    got = pack_texts(docs, vocabulary_path(), (64, 128, 256)).toPandas()
+    end = library.token_to_id("<|endoftext|>")
+    for key, pieces in got.sort_values("start").groupby("doc_id"):
+        ids = [i for piece in pieces.ids for i in piece]
+        assert ids == library.encode(texts[int(key)] or "", add_special_tokens=False).ids + [end]
+        assert pieces.start.tolist() == [0, *pieces.n_tokens.cumsum()[:-1]]
+    assert got.doc_id.isna().sum() == 2 and set(got.doc_id.dropna()) == set(range(len(texts)))
+    for _, held in got.sort_values("position").groupby("sequence_id"):
+        assert held.position.tolist() == [0, *held.n_tokens.cumsum()[:-1]]
+        assert held.ids.map(len).tolist() == held.n_tokens.tolist() and held.n_tokens.sum() <= held.capacity.iloc[0]
+    assert pack_texts(docs.limit(0), vocabulary_path()).count() == 0
