@@ -151,14 +151,15 @@ def learn_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
                   size: int = SAMPLE_BYTES) -> tuple[tuple[str, bytes], ...]:
     """Text of every language from labelled documents that aren't held out.
 
-    At most ``documents`` texts and ``size`` bytes of a language are used, so the
-    samples stay small however many documents there are.
+    At most ``documents`` texts and ``size`` bytes of a language are used, and one
+    text of each id, so the samples stay small however many rows there are.
     """
     labelled = docs.where(~held_out(docs["doc_id"]) & (F.length("text") > 0)).select("doc_id", "lang")
     chosen = labelled_sample(labelled, "lang", documents).select(F.col("doc_id").alias("id"))
     texts: dict[str, list[bytes]] = {}
-    rows = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"], "left_semi").select("lang", "doc_id", "text")
-    for lang, _, text in sorted(rows.where("lang is not null").toLocalIterator()):
+    rows = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"], "left_semi").where("lang is not null") \
+        .groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+    for lang, _, text in sorted(rows.where("text is not null").toLocalIterator()):
         if sum(map(len, texts.setdefault(lang, []))) < size:
             texts[lang].append(plain_bytes(text).tobytes())
     return tuple((lang, b" ".join(parts)[:size]) for lang, parts in sorted(texts.items()) if any(parts))

@@ -218,8 +218,10 @@ def learn_field(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCU
     """
     known = labels.where(~held_out(labels["doc_id"])).select("doc_id", "toxic")
     chosen = labelled_sample(known, "toxic", documents).withColumnRenamed("doc_id", "id")
-    rows = sorted((r["doc_id"], r["text"], r["toxic"]) for r in docs.where("text is not null").join(
-        F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select("doc_id", "text", "toxic").toLocalIterator())
+    texts = docs.where("text is not null").select(F.col("doc_id").alias("id"), "text")
+    # One text per id, so that repeated rows don't grow the sample.
+    rows = sorted(tuple(r) for r in texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text"), F.min("toxic"))
+                  .toLocalIterator())
     toxic = np.array([r[2] == 1 for r in rows], bool)
     if toxic.all() or not toxic.any():
         return NOTHING

@@ -55,3 +55,13 @@ def test_labels_of_one_kind_teach_nothing(spark):
     docs = spark.createDataFrame([(i, "some text") for i in range(9)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 0) for i in range(9)], "doc_id long, toxic int")
     assert toxicity(docs, learn_field(docs, labels)).where("predicted = 1 or score > 0.01").count() == 0
+
+
+def test_repeated_ids_and_clashing_columns(spark):
+    random.seed(7)
+    rows = documents(200)
+    plain = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    repeated = spark.createDataFrame([(i, t, "x") for i, t, _ in rows + rows[:40] * 20], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    want, got = learn_field(plain, labels), learn_field(repeated, labels)
+    assert np.any(want.weights) and np.array_equal(got.weights, want.weights) and np.array_equal(got.names, want.names)
