@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import language, near_duplicates, quality, repeated_passages, token_reports
+from cohortlens.llm import language, near_duplicates, packing, quality, repeated_passages, token_reports
 from cohortlens.llm.shipping import ship_library
 from cohortlens.session import checkpoint_dir
 
@@ -46,9 +46,9 @@ def passage_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Encode the documents and pack their tokens into training sequences."""
     prepare(spark)
-    return token_reports.pack_texts(docs)
+    return packing.pack_texts(docs, token_reports.vocabulary_path())
 
 
 STAGES = [
