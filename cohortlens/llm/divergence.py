@@ -20,11 +20,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.textbatch import slices, utf8, word_ranges
 from cohortlens.llm.transducer import Transducer
 
-# A term is a run of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Terms are runs of ASCII letters and of bytes of characters beyond ASCII; the other bytes lie between them.
+GAP = np.ones(256, bool)
+GAP[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+# Bytes of text whose equal terms are combined before they leave their task.
+SLICE_BYTES = 8 << 20
 # Documents of a language that must hold a term.
 MIN_DOCS = 10
 # Terms reported for each source.
@@ -35,9 +40,42 @@ RANGE_BYTES = 4 << 20
 SCALE = 1_000_000_000
 
 
-def text_terms(text: Column) -> Column:
-    """All terms of a text, with A to Z in lower case; null has none."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(TERM), F.lit(0))
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    return values[first], np.diff(np.append(first, len(values)))
+
+
+def term_counts(docs: DataFrame, groups: list[str], per_document: bool = False) -> DataFrame:
+    """``groups..., term, n``: how often the terms of a group occur, or how many documents hold them.
+
+    A to Z count as lower case.  ``groups`` are text columns without nulls.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SLICE_BYTES):
+            data, offsets = utf8(batch.column("text"))
+            data = LOWER[data]
+            starts, ends, doc = word_ranges(data, offsets, GAP)
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+                None, pa.py_buffer(np.append(0, np.cumsum(ends - starts))), pa.py_buffer(data[~GAP[data]])]).dictionary_encode()
+            number, size = pieces.indices.to_numpy().astype(np.int64), max(len(pieces.dictionary), 1)
+            rows = list(zip(*(batch.column(g).to_pylist() for g in groups)))
+            names = list(dict.fromkeys(rows))
+            numbered = {name: i for i, name in enumerate(names)}
+            own = np.fromiter(map(numbered.__getitem__, rows), np.int64, len(rows))
+            if per_document:
+                held, _ = _distinct(doc * size + number)
+                doc, number = held // size, held % size
+            found, n = _distinct(own[doc] * size + number)
+            place = pa.array(found // size)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array([name[i] for name in names], pa.string()).take(place) for i in range(len(groups))),
+                 pieces.dictionary.take(pa.array(found % size)).cast(pa.large_string()).cast(pa.string()), pa.array(n)],
+                names=[*groups, "term", "n"])
+
+    schema = "".join(f"{g} string, " for g in groups) + "term string, n long"
+    return docs.select(*groups, "text").mapInArrow(count, schema).groupBy(*groups, "term").agg(F.sum("n").alias("n"))
 
 
 def _key() -> Column:
@@ -47,8 +85,7 @@ def _key() -> Column:
 
 def kept_terms(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``lang, term`` of the terms that at least ``min_docs`` documents of a language hold."""
-    return docs.select("lang", F.explode(F.array_distinct(text_terms(F.col("text")))).alias("term")) \
-        .groupBy("lang", "term").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs).select("lang", "term")
+    return term_counts(docs, ["lang"], per_document=True).where(F.col("n") >= min_docs).select("lang", "term")
 
 
 def _through_transducer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +132,7 @@ def recount(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ``term`` and null ``source`` and ``n``.
     """
     size = vocabulary.agg(F.sum(F.octet_length("term") + F.octet_length("lang"))).first()[0] or 0
-    found = docs.select("lang", "source", F.explode(text_terms(F.col("text"))).alias("term")) \
-        .groupBy("lang", "source", "term").agg(F.count("*").alias("n")).checkpoint()
+    found = term_counts(docs, ["lang", "source"]).checkpoint()
     none = F.lit(None).cast("string")
     rows = vocabulary.select("lang", none.alias("source"), "term", F.lit(None).cast("long").alias("n")).unionByName(found)
     spread = max(docs.sparkSession.sparkContext.defaultParallelism, size // RANGE_BYTES + 1)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.textbatch import slices
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+# What lies between words.
+GAP = "[^A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_LENGTH = 5
 MIN_COUNT = 3
@@ -38,8 +39,8 @@ _VALUES = np.array([0xD6E8FEB86659FD93 * (2 * i + 1) % (1 << 64) for i in range(
 
 def letter_runs(docs: DataFrame) -> DataFrame:
     """``doc_id, word`` for every run of Latin letters, with A to Z in lower case; a null text has none."""
-    runs = F.regexp_extract_all(F.coalesce(docs["text"], F.lit("")), F.lit(LETTERS), F.lit(0))
-    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", F.translate("word", UPPER, LOWER))
+    runs = F.split(F.translate(docs["text"], UPPER, LOWER), GAP)
+    return docs.select("doc_id", F.explode(runs).alias("word")).where("word <> ''")
 
 
 def frequent_words(runs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
