@@ -36,6 +36,8 @@ MIN_DOCS = 10
 TOP_TERMS = 10
 # Bytes of vocabulary in a range; its transducer takes some 50 times that while it is built.
 RANGE_BYTES = 4 << 20
+# Combined terms of the texts that are sent through one transducer, about.
+RANGE_ROWS = 1_000_000
 # Probabilities are whole parts of this number.
 SCALE = 1_000_000_000
 
@@ -135,7 +137,7 @@ def recount(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     found = term_counts(docs, ["lang", "source"]).checkpoint()
     none = F.lit(None).cast("string")
     rows = vocabulary.select("lang", none.alias("source"), "term", F.lit(None).cast("long").alias("n")).unionByName(found)
-    spread = max(docs.sparkSession.sparkContext.defaultParallelism, size // RANGE_BYTES + 1)
+    spread = max(docs.sparkSession.sparkContext.defaultParallelism, size // RANGE_BYTES + 1, found.count() // RANGE_ROWS + 1)
     return rows.withColumn("key", _key()).repartitionByRange(spread, "key") \
         .sortWithinPartitions(F.col("n").isNotNull(), "key") \
         .mapInArrow(_through_transducer, "lang string, source string, term string, n long, ordinal long").checkpoint()
