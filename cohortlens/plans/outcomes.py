@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import outcomes, timelines
+from cohortlens.operators import itemsets, outcomes, timelines
 from cohortlens.plans.cohort import features_table, source
 from cohortlens.plans.modeling import AUC_FEATURES
 from cohortlens.plans.scoring import parse_score_requests
@@ -46,3 +46,8 @@ def vitals_around_medication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vital signs and labs just before and after every start of a medication."""
     return timelines.vitals_around_starts(source(spark, data_dir, "medications", ["PATIENT", "DESCRIPTION", "START"]),
                                           source(spark, data_dir, "observations", ["PATIENT", "DESCRIPTION", "DATE", "VALUE"]))
+
+
+def comorbidity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions that at least one patient in a hundred has together, and how far beyond chance."""
+    return itemsets.condition_sets(source(spark, data_dir, "conditions", ["PATIENT", "DESCRIPTION"]))
