@@ -255,7 +255,7 @@ def mark_repeats(docs: DataFrame, reader: Callable[[Share, np.ndarray], list[pa.
     kept = [f"kept_{i}" for i in range(len(keep))]
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text",
                         *[docs[c].alias(k) for c, k in zip(keep, kept)],
-                        F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("part"))
+                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).alias("part"))
     added = T._parse_datatype_string(schema).fields
     out = T.StructType([*(texts.schema[k] for k in kept), *(T.StructField(f"new_{i}", f.dataType) for i, f in enumerate(added))])
 

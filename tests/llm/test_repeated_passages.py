@@ -67,3 +67,13 @@ def test_suffixes_sort_as_their_bytes_do():
         assert [raw[i] for i in order] == sorted(raw)
         classes = equal_classes(data, starts, limit).tolist()
         assert len(set(zip(classes, raw))) == len(set(classes)) == len(set(raw))
+
+
+def test_rows_without_an_id_are_spread_over_the_shares(spark):
+    rows = [(None, f"text number {i} " * 5) for i in range(400)]
+    def sizes(share, repeated):
+        return [pa.array([len(share.offsets) - 1] * (len(share.offsets) - 1), pa.int64())]
+
+    got = mark_repeats(spark.createDataFrame(rows, "doc_id long, text string"), sizes, "n long", shares=8)
+    seen = [r.n for r in got.collect()]
+    assert len(seen) == 400 and max(seen) < 120
