@@ -124,11 +124,17 @@ def unfilled_features(patients: DataFrame, encounters: DataFrame, conditions: Da
     One row per patients row (repeated rows stay repeated); GENDER is still
     the stored label.
     """
+    return with_event_summary(patients, patient_event_summary(
+        encounters, conditions, medications, observations, labs), as_of, labs)
+
+
+def with_event_summary(patients: DataFrame, summary: DataFrame, as_of: str = DEFAULT_AS_OF,
+                       labs: tuple[str, ...] = FEATURE_VITALS) -> DataFrame:
+    """Unfilled feature rows from the patients and their :func:`patient_event_summary`."""
     base = patients.select(
         "Id", patient_age("BIRTHDATE", "DEATHDATE", as_of).alias("AGE"), "GENDER", "RACE",
         "ETHNICITY", "HEALTHCARE_EXPENSES", "INCOME",
         outcome_label("DEATHDATE").alias("DECEASED"))
-    summary = patient_event_summary(encounters, conditions, medications, observations, labs)
     joined = base.join(summary, base["Id"] == summary["PATIENT"], "left").drop("PATIENT")
     lab_cols = [lab_column(lab) for lab in labs]
     return joined.select(
@@ -190,8 +196,11 @@ def patient_features(patients: DataFrame, encounters: DataFrame, conditions: Dat
     """
     unfilled = unfilled_features(patients, encounters, conditions, medications,
                                  observations, as_of, labs)
-    if stage is not None:
-        unfilled = stage(unfilled)
+    return filled_features(stage(unfilled) if stage else unfilled, labs)
+
+
+def filled_features(unfilled: DataFrame, labs: tuple[str, ...] = FEATURE_VITALS) -> DataFrame:
+    """The feature table from its unfilled rows, which are read twice."""
     columns = fill_columns(labs)
     medians = feature_medians(unfilled, columns)
     filled = fill_with_medians(unfilled, medians, columns)

@@ -15,10 +15,11 @@ from cohortlens.functions.columns import DEFAULT_AS_OF
 from cohortlens.operators import features as feat
 from cohortlens.operators import quality, reports, text
 from cohortlens.operators.ordering import exact_quantiles
-from cohortlens.plans.store import Store
+from cohortlens.plans.store import Store, StreamStore
 from cohortlens.sources import tables
 from cohortlens.sources.tables import (read_raw, read_table, resolve_column,
                                        write_table)
+from cohortlens.streaming.deliveries import EVENT_TABLES, follow_events
 
 FEATURES = "patient_features"
 CLEAN_NOTES = "clinical_notes_clean"
@@ -55,6 +56,26 @@ def build_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_table(spark, data_dir)
 
 
+def refresh_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the feature table up to date with newly delivered event files, reading only these.
+
+    The table is stored anew after each delivery, with the patients and medians of
+    that moment; without new events it still follows the patients.
+    """
+    store = StreamStore(spark, data_dir, EVENT_TABLES, FEATURES)
+    refreshed = []
+
+    def refresh(summary: DataFrame) -> None:
+        rows = store.write("unfilled", feat.with_event_summary(source(spark, data_dir, "patients"), summary))
+        refreshed.append(store.write(FEATURES, feat.filled_features(rows)))
+
+    follow_events(spark, data_dir, f"{store.base}/checkpoint",
+                  lambda summary, _: refresh(store.write("event_summary", summary)))
+    if not refreshed:
+        refresh(store.read("event_summary"))
+    return refreshed[-1]
+
+
 def unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored feature rows before the median fill (written with the feature table)."""
     features_table(spark, data_dir)

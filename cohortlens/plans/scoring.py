@@ -8,8 +8,7 @@ from cohortlens.ml.scoring import RequestScorer
 from cohortlens.operators.requests import distinct_requests, parse_requests
 from cohortlens.plans import modeling
 from cohortlens.plans.cohort import source
-from cohortlens.plans.store import Store, digest, table_state
-from cohortlens.session import is_folder
+from cohortlens.plans.store import Store, StreamStore
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming import requests as stream
 
@@ -36,15 +35,8 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_folder(store: Store, *parts: str) -> str:
-    """Where a stream keeps its progress and output.
-
-    It belongs to the data folder and ``parts``, so new request files and changes
-    elsewhere leave it alone.  A single request file can't receive more requests;
-    another version of it is another stream.
-    """
-    path = table_path(store.data_dir, "score_requests")
-    source = [path] if is_folder(store.spark, path) else table_state(store.spark, path)
-    return f"{store.base}/streams/{digest(source, *parts)}"
+    """Where a stream of requests keeps its progress and output."""
+    return StreamStore(store.spark, store.data_dir, ("score_requests",), *parts).base
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

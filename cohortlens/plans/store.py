@@ -20,7 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.session import file_system, store_root
+from cohortlens.session import file_system, is_folder, store_root
 from cohortlens.sources.tables import SOURCE_TABLES, table_path
 
 # Raise this when outputs change for the same sources.
@@ -41,6 +41,7 @@ SOURCES = {
     "patient_feature_export": FEATURE_TABLES,
     "validation_patient_features": FEATURE_TABLES,
     "landmark_cohort": FEATURE_TABLES,
+    "mortality_hazard": FEATURE_TABLES,
     "category_codes": FEATURE_TABLES,
     "model_": FEATURE_TABLES,
     "boosted_": FEATURE_TABLES,
@@ -131,3 +132,22 @@ class Store:
 
     def has_model(self, name: str) -> bool:
         return self.has_table(f"{name}.info")
+
+
+class StreamStore(Store):
+    """Outputs of a stream, which keeps adding to them while its sources grow.
+
+    They belong to the data folder and ``parts``, so new files and changes elsewhere
+    leave them alone.  A table that is a single file can't receive more rows; another
+    version of it is another stream.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables: tuple[str, ...], *parts: str):
+        super().__init__(spark, data_dir)
+        sources = []
+        for path in (table_path(data_dir, t) for t in tables):
+            sources += [path] if is_folder(spark, path) else table_state(spark, path)
+        self.base = f"{self.base}/streams/{digest(sources, *parts)}"
+
+    def path(self, name: str) -> str:
+        return f"{self.base}/{name}"

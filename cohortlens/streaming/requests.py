@@ -19,26 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.requests import parse_requests
-from cohortlens.session import is_folder, path_exists
-from cohortlens.sources.tables import schema_of
+from cohortlens.session import path_exists
+from cohortlens.streaming.deliveries import table_stream
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
-    """Requests as a stream, de-duplicated by id.
-
-    ``source`` is a folder that receives Parquet files, or a single file, in
-    which case its folder is watched for files of that name.
-    """
-    reader = spark.readStream.schema(schema_of("score_requests"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not is_folder(spark, source):
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
-    stream = reader.parquet(source)
-    return stream.dropDuplicates(["request_id"])
+    """Requests as a stream, de-duplicated by id."""
+    return table_stream(spark, source, "score_requests", max_files_per_trigger).dropDuplicates(["request_id"])
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
