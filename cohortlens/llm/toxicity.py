@@ -24,8 +24,8 @@ from cohortlens.llm.textbatch import mix, range_hashes, slices, utf8, word_range
 
 # Most documents of each label that the field learns from.
 SAMPLE_DOCUMENTS = 600
-# Words of one chain; longer texts are several chains.
-CHAIN = 128
+# Words that are worked through at a time; what is known at their edges is passed on.
+BLOCK = 128
 AFFIXES = (4, 5, 6)
 # Least evidence (twice the log-likelihood ratio) for a toxic word or affix, and
 # how much more frequent it must be in toxic documents.
@@ -93,40 +93,68 @@ class Field:
         return self.bias + np.append(self.weights, 0.0)[found].sum(axis=0)
 
 
-def _chains(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each token's chain and its place there."""
-    first = np.searchsorted(docs, docs, side="left")
-    place = np.arange(len(docs)) - first
-    new = place % CHAIN == 0
-    return np.cumsum(new) - 1, place % CHAIN
+def _edges(odds: np.ndarray, real: np.ndarray, follows: np.ndarray, turn: np.ndarray, begin: float) -> tuple[np.ndarray, np.ndarray]:
+    """Toxic-to-clean ratio that enters each block from before and from behind.
+
+    A block changes either ratio like one two-by-two matrix, the product of its
+    tokens' matrices.  So long texts need one step a block here, not one a token.
+    """
+    before, behind = np.ones(len(follows)), np.ones(len(follows))
+    long = np.flatnonzero(follows | np.append(follows[1:], False))
+    if not len(long):
+        return before, behind
+    odds, real = odds[:, long], real[:, long]
+    first = np.array([[0.0, begin], [0.0, 1.0]])
+    whole = np.where(follows[long], turn[:, :, None], first[:, :, None])
+    whole[0] *= odds[0]
+    for i in range(1, len(odds)):
+        step = (turn @ whole.reshape(2, -1)).reshape(whole.shape)
+        step[0] *= odds[i]
+        whole = np.where(real[i], step / step.sum(axis=(0, 1)), whole)
+    (a, b), (c, d) = whole.tolist()
+    for i, block in enumerate(long.tolist()):
+        if follows[block]:
+            ratio = before[block - 1]
+            before[block] = (a[i - 1] * ratio + b[i - 1]) / (c[i - 1] * ratio + d[i - 1])
+    for i, block in reversed(list(enumerate(long.tolist()))):
+        if follows[block]:
+            ratio = behind[block]
+            behind[block - 1] = (a[i] * ratio + c[i]) / (b[i] * ratio + d[i])
+    return before, behind
 
 
 def marginals(scores: np.ndarray, docs: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every token's probability of being toxic, and the expected chain features.
 
-    Both passes keep only the ratio of toxic to clean, which never overflows.
+    A text is one chain, however long.  Both passes keep only the ratio of toxic to
+    clean, which never overflows.
     """
     if not len(scores):
         return np.zeros(0), np.zeros(4)
-    row, place = _chains(docs)
-    odds = np.zeros((CHAIN, int(row[-1]) + 1))
+    opens = np.append(True, docs[1:] != docs[:-1])
+    place = (np.arange(len(docs)) - np.searchsorted(docs, docs, side="left")) % BLOCK
+    row = np.cumsum(place == 0) - 1
+    odds = np.zeros((BLOCK, int(row[-1]) + 1))
     odds[place, row] = np.exp(np.clip(scores, -30, 30))
-    filled = np.zeros(odds.shape, bool)
-    filled[place, row] = True
+    real = np.zeros(odds.shape, bool)
+    real[place, row] = True
     begin, enter, leave, stay = np.exp(np.clip(chain, -20, 20))
-    forward, backward = np.empty_like(odds), np.ones_like(odds)
-    forward[0] = odds[0] * begin
-    for i in range(1, CHAIN):
+    follows = ~opens[place == 0]
+    before, behind = _edges(odds, real, follows, np.array([[stay, enter], [leave, 1.0]]), begin)
+    forward, backward = np.empty_like(odds), np.empty_like(odds)
+    forward[0] = odds[0] * np.where(follows, (enter + stay * before) / (1 + leave * before), begin)
+    for i in range(1, BLOCK):
         forward[i] = odds[i] * (enter + stay * forward[i - 1]) / (1 + leave * forward[i - 1])
-    for i in range(CHAIN - 2, -1, -1):
+    backward[-1] = behind
+    for i in range(BLOCK - 2, -1, -1):
         ahead = odds[i + 1] * backward[i + 1]
-        backward[i] = np.where(filled[i + 1], (leave + stay * ahead) / (1 + enter * ahead), 1.0)
-    both = forward * backward
-    toxic = both / (1 + both)
-    before, ahead, real = forward[:-1], odds[1:] * backward[1:], filled[1:]
-    pairs = np.stack([enter * ahead, leave * before, stay * before * ahead])
+        backward[i] = np.where(real[i + 1], (leave + stay * ahead) / (1 + enter * ahead), behind)
+    forward, backward, odds = forward[place, row], backward[place, row], odds[place, row]
+    toxic = forward * backward / (1 + forward * backward)
+    left, right = forward[:-1][~opens[1:]], (odds * backward)[1:][~opens[1:]]
+    pairs = np.stack([enter * right, leave * left, stay * left * right])
     pairs /= 1 + pairs.sum(axis=0)
-    return toxic[place, row], np.concatenate([[toxic[0].sum()], (pairs * real).sum(axis=(1, 2))])
+    return toxic, np.concatenate([[toxic[opens].sum()], pairs.sum(axis=1)])
 
 
 def summarise(chance: np.ndarray, docs: np.ndarray, count: int) -> np.ndarray:
@@ -192,9 +220,8 @@ def train_field(texts: list[str], toxic: np.ndarray) -> Field:
     if not len(names):
         return NOTHING
     found = field.find(tokens.features)
-    row, place = _chains(docs)
-    linked = place[1:] > 0
-    observed = np.array([labels[place == 0].sum(), (~labels[:-1] & labels[1:] & linked).sum(),
+    linked = docs[1:] == docs[:-1]
+    observed = np.array([labels[np.append(True, ~linked)].sum(), (~labels[:-1] & labels[1:] & linked).sum(),
                          (labels[:-1] & ~labels[1:] & linked).sum(), (labels[:-1] & labels[1:] & linked).sum()])
     squares = np.full(len(names) + 5, 1e-6)
     for _ in range(ROUNDS):

@@ -4,11 +4,15 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
+from cohortlens.llm import toxicity as field_module
 from cohortlens.llm.toxicity import learn_field, marginals, toxicity
 
 
-def test_marginals_match_enumeration():
+@pytest.mark.parametrize("block", [2, 3, 7, 128])
+def test_marginals_match_enumeration(monkeypatch, block):
+    monkeypatch.setattr(field_module, "BLOCK", block)
     rng = np.random.default_rng(2)
     scores, chain = rng.normal(size=7), rng.normal(size=4)
     total, toxic, pairs = 0.0, np.zeros(7), np.zeros(4)
@@ -20,6 +24,16 @@ def test_marginals_match_enumeration():
     assert np.allclose(got, toxic / total) and np.allclose(expected, pairs / total)
 
 
+def test_long_texts_are_one_chain(monkeypatch):
+    rng = np.random.default_rng(5)
+    docs = np.repeat([0, 2, 3, 7], [300, 1, 128, 900])
+    scores, chain = 3 * rng.normal(size=len(docs)), rng.normal(size=4)
+    got = marginals(scores, docs, chain)
+    monkeypatch.setattr(field_module, "BLOCK", 1000)
+    whole = marginals(scores, docs, chain)
+    assert np.allclose(got[0], whole[0], atol=1e-12) and np.allclose(got[1], whole[1])
+
+
 def documents(count):
     # Made-up words stand for insults; some only ever differ in their endings.
     rows = []
