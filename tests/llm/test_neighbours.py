@@ -4,13 +4,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.llm import neighbours
-from cohortlens.llm.neighbours import chi_square_share, nearest_neighbours
+from cohortlens.llm.neighbours import KdTree, chi_square_share, nearest_neighbours, search_cell, stopping_ratio
 
 SCHEMA = "vec_id long, embedding array<float>"
 
 
 def test_recall_and_distances(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 1500)
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 600)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
     rng = np.random.default_rng(1)
     vectors = (rng.standard_normal((4000, 24)) + 4 * rng.standard_normal((8, 24))[rng.integers(0, 8, 4000)]).astype(np.float32)
@@ -37,5 +37,32 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert nearest_neighbours(docs.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 30)] * 3 + [(0, [0.5, 1.0])] * 4
+    got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(i, i, i - 0.5) for i in range(1, 11)]
+
+
+def test_few_vectors_are_verified():
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((6000, 32)) + 5 * rng.standard_normal((40, 32))[rng.integers(0, 40, 6000)]
+    found, verified = search_cell(vectors, vectors[:100], np.full(100, np.inf), 10)
+    distance = np.sqrt(((vectors[:100, None] - vectors[None]) ** 2).sum(axis=2))
+    right = sum(len(set(np.argsort(d)[:10]) & set(rows)) for d, (rows, _) in zip(distance, found))
+    assert right >= 900 and verified < 0.2 * distance.size
+    # What is known from elsewhere spares even more, and nothing nearer is lost.
+    known = np.sort(distance, axis=1)[:, 4]
+    again, fewer = search_cell(vectors, vectors[:100], known, 10)
+    assert fewer < verified and sum(len(rows) for rows, _ in again) >= 450
+
+
+def test_points_fall_into_their_own_leaf():
+    points = np.random.default_rng(4).standard_normal((1000, 4))
+    tree = KdTree(points, 50)
+    leaf = tree.place(points)
+    assert all(set(tree.order[a:b]) == set(np.flatnonzero(leaf == n)) for n, (a, b) in enumerate(tree.ranges) if tree.children[n] is None)
+
+
 def test_chi_square_share():
+    assert abs(stopping_ratio(0.95, 8) - 15.507) < 1e-2
     assert abs(chi_square_share(15.507, 8) - 0.95) < 1e-4 and abs(chi_square_share(2.733, 8) - 0.05) < 1e-4
