@@ -97,16 +97,17 @@ class BundleReader:
         return zstandard.ZstdDecompressor().decompress(self.file.read_at(self.sizes[number], self.starts[number]))
 
     def record(self, page_id: int) -> tuple[dict[str, str], bytes]:
-        """Headers and content of one record, from its frame alone."""
+        """Headers and payload of one record, from its frame alone."""
         number, offset = self.index[page_id]
-        return parse_record(self.frame(number), offset)[:2]
+        headers, content, _ = parse_record(self.frame(number), offset)
+        return headers, http_payload(content)
 
     def records(self, number: int) -> Iterator[tuple[dict[str, str], bytes]]:
-        """Headers and content of every record of one frame."""
+        """Headers and payload of every record of one frame."""
         data, at = self.frame(number), 0
         while at < len(data):
             headers, content, at = parse_record(data, at)
-            yield headers, content
+            yield headers, http_payload(content)
 
 
 def format_record(headers: list[tuple[str, str]], content: bytes) -> bytes:
@@ -125,6 +126,17 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, data[begin:begin + size], begin + size + 4
 
 
+def http_response(payload: bytes) -> bytes:
+    """The page as a server's answer, which is what readers expect in a response record."""
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return head.encode() + payload
+
+
+def http_payload(content: bytes) -> bytes:
+    """What follows the header block of an answer; nothing for records without one."""
+    return content.partition(b"\r\n\r\n")[2]
+
+
 def mark_revisits(pages: DataFrame) -> DataFrame:
     """Add ``payload``, its ``digest`` and ``first_id``, the page that a repeat refers to.
 
@@ -153,8 +165,8 @@ def _page_record(page_id: int | None, url: str | None, payload: str, digest: str
     if first_id is not None:
         headers += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
                     ("WARC-Refers-To", f"<{RECORD_ID}{first_id}>")]
-        content = b""
-    return format_record(headers, content)
+        return format_record(headers, b"")
+    return format_record([*headers, ("Content-Type", "application/http; msgtype=response")], http_response(content))
 
 
 def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
@@ -183,7 +195,7 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
     return mark_revisits(pages).mapInArrow(run, "file string, n_records long")
 
 
-def _describe(headers: dict[str, str], content: bytes) -> dict:
+def _describe(headers: dict[str, str], payload: bytes) -> dict:
     def page(name: str) -> int | None:
         number = headers[name].strip("<>").removeprefix(RECORD_ID)
         return int(number) if number.removeprefix("-").isdigit() else None
@@ -191,9 +203,9 @@ def _describe(headers: dict[str, str], content: bytes) -> dict:
     revisit = headers["WARC-Type"] == "revisit"
     return {
         "page_id": page("WARC-Record-ID"),
-        "payload_bytes": int(headers["Payload-Length"]) if revisit else len(content),
+        "payload_bytes": int(headers["Payload-Length"]) if revisit else len(payload),
         "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha256:") if revisit
-        else hashlib.sha256(content).hexdigest(),
+        else hashlib.sha256(payload).hexdigest(),
         "record_type": headers["WARC-Type"],
         "refers_to": page("WARC-Refers-To") if revisit else None,
         "url": headers["WARC-Target-URI"],
@@ -203,7 +215,7 @@ def _describe(headers: dict[str, str], content: bytes) -> dict:
 def read_bundles(bundles: DataFrame, folder: str) -> DataFrame:
     """A row for every record of the bundles.
 
-    Digest and size of stored payloads are taken from the content; revisits keep
+    Digest and size of stored payloads are taken from the payload; revisits keep
     those that were noted when they were written.
     """
     files = bundles.select("file").repartition(bundles.sparkSession.sparkContext.defaultParallelism * 4, "file")
@@ -213,7 +225,7 @@ def read_bundles(bundles: DataFrame, folder: str) -> DataFrame:
             for name in batch.column("file").to_pylist():
                 bundle = BundleReader(f"{folder}/{name}")
                 for frame in range(bundle.n_frames):
-                    rows = [_describe(headers, content) for headers, content in bundle.records(frame)]
+                    rows = [_describe(headers, payload) for headers, payload in bundle.records(frame)]
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),

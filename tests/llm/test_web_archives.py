@@ -2,12 +2,22 @@
 
 import glob
 import hashlib
+import io
 import tempfile
+from http.client import HTTPResponse
 
 import zstandard
 
 from cohortlens.llm.warc import BundleReader, parse_record, read_bundles, write_bundles
 
+
+class Answer(io.BytesIO):
+    """What a socket would deliver."""
+
+    def makefile(self, *_):
+        return self
+
+
 SCHEMA = "page_id long, url string, html string, digest string"
 
 
@@ -41,7 +51,12 @@ def test_one_record_is_read_from_its_frame(spark):
             data = zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True).read()
         at, count = 0, 0
         while at < len(data):
-            at, count = parse_record(data, at)[2], count + 1
+            headers, content, at = parse_record(data, at)
+            answer = HTTPResponse(Answer(content))
+            answer.begin()
+            assert headers["Content-Type"].startswith("application/http") and answer.status == 200
+            assert answer.read().decode() == rows[int(headers["WARC-Record-ID"].strip("<>").rpartition(":")[2])][2]
+            count += 1
         assert count == len(bundle.index)
     assert found == len(rows)
 
