@@ -3,7 +3,7 @@
 A shard file holds, little-endian:
 
 ====================  ======================================================
-``TOKSHRD1``          8 bytes that name the format
+``TOKSHRD2``          8 bytes that name the format
 ids                   the token ids of its documents, one after the other, as
                       unsigned 16-bit integers (32-bit for larger vocabularies)
 keys                  int64 key of every document, in stored order
@@ -11,7 +11,9 @@ starts                int64 first id of every document within the shard, and the
 documents             int64 document number of every slot
 fingerprints          uint32 of every slot's key
 keyed                 uint8 per document: whether it has a key
-level sizes, bits     the minimal perfect hash that maps a key to its slot
+bits, counts          the minimal perfect hash that maps a key to its slot, and
+                      int64 how many bits are set before every 64 bytes of it
+level sizes           int64 number of bits of every level of the hash
 footer                int64: number of documents, ids, slots, levels and hash
                       bits, and bytes per id
 ====================  ======================================================
@@ -26,6 +28,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,7 @@ from cohortlens.llm import perfect_hash
 from cohortlens.llm.bpe import SLICE_BYTES, load_encoder
 from cohortlens.llm.textbatch import slices, utf8
 
-MAGIC = b"TOKSHRD1"
+MAGIC = b"TOKSHRD2"
 FOOTER = 6 * 8
 # Ids read or written at once.
 BLOCK = 1 << 20
@@ -110,41 +113,78 @@ def _write_index(out: io.IOBase, keys: np.ndarray, keyed: np.ndarray, lengths: n
         out.write(part.astype("<i8").tobytes())
     out.write(perfect_hash.fingerprints(keys[document]).astype("<u4").tobytes())
     out.write(keyed.astype(np.uint8).tobytes())
-    out.write(sizes.astype("<i8").tobytes())
     out.write(np.packbits(bits).tobytes())
+    out.write(perfect_hash.block_counts(bits).astype("<i8").tobytes())
+    out.write(sizes.astype("<i8").tobytes())
     out.write(np.array([len(keys), lengths.sum(), len(stored), len(sizes), len(bits), id_bytes], "<i8").tobytes())
 
 
 class Shard:
-    """Reads one shard file: its keys, and the ids of any of them."""
+    """Reads one shard file: the ids of single keys, or its whole index.
+
+    Opening a shard and looking up one key read a few small pieces, however many
+    documents there are.  The arrays of the index are read when first used.
+    """
 
     def __init__(self, folder: str, name: str):
         store, base = open_store(folder)
         self.file = store.open_input_file(f"{base}/{name}")
         size = self.file.size()
-        n, self.n_tokens, n_slots, n_levels, n_bits, id_bytes = np.frombuffer(
+        n, self.n_tokens, n_slots, n_levels, self.n_bits, id_bytes = np.frombuffer(
             self.file.read_at(FOOTER, size - FOOTER), "<i8").tolist()
         self.dtype = np.dtype(f"<u{id_bytes}")
-        at = len(MAGIC) + self.n_tokens * id_bytes
         if self.file.read_at(len(MAGIC), 0) != MAGIC:
             raise ValueError(f"{name} is not a token shard")
-        index = io.BytesIO(self.file.read_at(size - FOOTER - at, at))
-
-        def part(kind: str, count: int) -> np.ndarray:
-            return np.frombuffer(index.read(np.dtype(kind).itemsize * count), kind)
-
-        self.keys, self.starts, self.documents = part("<i8", n), part("<i8", n + 1), part("<i8", n_slots)
-        self.fingerprints, self.keyed = part("<u4", n_slots), part("u1", n).astype(bool)
-        self.sizes = part("<i8", n_levels)
-        self.bits = np.unpackbits(part("u1", -(-n_bits // 8)), count=n_bits).astype(bool)
+        at, self.parts = len(MAGIC) + self.n_tokens * id_bytes, {}
+        for part, kind, count in (("keys", "<i8", n), ("starts", "<i8", n + 1), ("documents", "<i8", n_slots),
+                                  ("fingerprints", "<u4", n_slots), ("keyed", "u1", n), ("bits", "u1", -(-self.n_bits // 8)),
+                                  ("counts", "<i8", -(-self.n_bits // (8 * perfect_hash.BLOCK_BYTES))), ("sizes", "<i8", n_levels)):
+            self.parts[part] = at, np.dtype(kind), count
+            at += np.dtype(kind).itemsize * count
+        self.sizes = self._part("sizes")
+
+    def _part(self, name: str, first: int = 0, count: int | None = None) -> np.ndarray:
+        """Values of a part of the index, from ``first`` on."""
+        at, kind, total = self.parts[name]
+        count = total - first if count is None else min(count, total - first)
+        return np.frombuffer(self.file.read_at(count * kind.itemsize, at + first * kind.itemsize), kind)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        return self._part("keys")
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return self._part("starts")
+
+    @cached_property
+    def keyed(self) -> np.ndarray:
+        return self._part("keyed").astype(bool)
+
+    @cached_property
+    def hashing(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash's bits, and the document and fingerprint of every slot."""
+        bits = np.unpackbits(self._part("bits"), count=self.n_bits).astype(bool)
+        return bits, self._part("documents"), self._part("fingerprints")
+
+    def ids(self, key: int) -> np.ndarray | None:
+        """The ids of the document with this key; none for an unknown key."""
+        size = perfect_hash.BLOCK_BYTES
+        slot = perfect_hash.slot(key, self.sizes, lambda block: self._part("bits", block * size, size).tobytes(),
+                                 lambda block: int(self._part("counts", block, 1)[0]))
+        if slot < 0 or self._part("fingerprints", slot, 1)[0] != perfect_hash.fingerprints(np.array([key], np.int64))[0]:
+            return None
+        start, end = self._part("starts", int(self._part("documents", slot, 1)[0]), 2).tolist()
+        return self.read(start, end - start)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The document number of every key; -1 for unknown keys."""
-        slot = perfect_hash.slots(keys, self.bits, self.sizes)
+        bits, documents, prints = self.hashing
+        slot = perfect_hash.slots(keys, bits, self.sizes)
         out = np.full(len(keys), -1, np.int64)
         hit = np.flatnonzero(slot >= 0)
-        hit = hit[self.fingerprints[slot[hit]] == perfect_hash.fingerprints(keys[hit])]
-        out[hit] = self.documents[slot[hit]]
+        hit = hit[prints[slot[hit]] == perfect_hash.fingerprints(keys[hit])]
+        out[hit] = documents[slot[hit]]
         return out
 
     def read(self, start: int, length: int) -> np.ndarray:

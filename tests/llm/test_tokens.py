@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlens.llm import perfect_hash
+from cohortlens.llm import perfect_hash, token_shards
 from cohortlens.llm.bpe import FragmentEncoder, encode_texts
 from cohortlens.llm.packing import best_fit, pack_documents, pack_texts, sequence_cost
 from cohortlens.llm.textbatch import utf8
@@ -69,6 +69,33 @@ def test_shards_give_back_every_document(spark, library):
     assert len(os.listdir(folder)) == manifest.count()
 
 
+class CountedFile:
+    """Counts the bytes read from a file."""
+
+    def __init__(self, file):
+        self.file, self.bytes = file, 0
+
+    def read_at(self, size, at):
+        self.bytes += size
+        return self.file.read_at(size, at)
+
+
+def test_one_key_reads_little_of_any_shard(tmp_path):
+    for count in (10, 1000, 100_000):
+        keys = np.arange(count, dtype=np.int64) * 3
+        with open(tmp_path / str(count), "wb") as out:
+            out.write(token_shards.MAGIC + (np.arange(2 * count) % 60_000).astype("<u2").tobytes())
+            token_shards._write_index(out, keys, np.ones(count, bool), np.full(count, 2), 2)
+        shard = Shard(str(tmp_path), str(count))
+        shard.file = CountedFile(shard.file)
+        asked = range(0, count, max(1, count // 200))
+        for i in asked:
+            assert shard.ids(3 * i).tolist() == [2 * i % 60_000, (2 * i + 1) % 60_000]
+            assert shard.ids(3 * i + 1) is None
+        # A block of 64 bytes for each level that is tried, and a few numbers.
+        assert shard.file.bytes / len(asked) < 2000
+
+
 def test_empty_table_writes_no_shard(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     manifest = write_shards(spark.createDataFrame([], "doc_id long, text string"), vocabulary_path(), folder).checkpoint()
