@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlens.ml import tabular, treeshap
-from cohortlens.ml.common import spread
+from cohortlens.ml.common import few_partitions, spread
 from cohortlens.operators import encoding
 from cohortlens.operators.features import MODEL_INPUTS
 from cohortlens.plans import modeling, scoring
@@ -214,3 +214,18 @@ def test_stacker_coefficients(spark, trained):
     rows = {r.input: r.coefficient for r in modeling.stacker_coefficients(spark, folder).collect()}
     assert set(rows) == {"p_boosted", "p_text", "intercept"}
     assert all(np.isfinite(v) for v in rows.values())
+
+
+def test_fits_of_many_passes_use_few_partitions():
+    assert [few_partitions(n) for n in (1, 480, 48_000, 384_000)] == [1, 2, 4, 13]
+
+
+def test_many_rows_are_boosted_once(spark, trained, monkeypatch):
+    rows = Store(spark, trained[0]).read("model_input").where("fold = 'train'")
+    fitted, fit = [], tabular.fit_rounds
+    monkeypatch.setattr(tabular, "fit_rounds", lambda train, rounds, *more: fitted.append(rounds) or fit(train, rounds, *more))
+    monkeypatch.setattr(tabular, "FIRST_ROUNDS", 2)
+    once, several = (monkeypatch.setattr(tabular, "LONG_FIT_ROWS", limit) or tabular.train_boosted(rows, max_rounds=4)
+                     for limit in (1, 5_000))
+    assert fitted == [4, 2, 4]
+    assert once[1] == several[1]
