@@ -8,9 +8,10 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from cohortlens.ml import tabular, treeshap
+from cohortlens.ml import tabular, text_model, treeshap
 from cohortlens.ml.common import few_partitions, spread
 from cohortlens.operators import encoding
 from cohortlens.operators.features import MODEL_INPUTS
@@ -229,3 +230,13 @@ def test_many_rows_are_boosted_once(spark, trained, monkeypatch):
                      for limit in (1, 5_000))
     assert fitted == [4, 2, 4]
     assert once[1] == several[1]
+
+
+def test_text_gradients_come_from_few_partitions(spark, monkeypatch):
+    # Notes made up for this test.
+    notes = spark.createDataFrame([(i, ("severe sepsis " if i % 2 else "routine visit ") * 3, i % 2) for i in range(60)],
+                                  "note_id long, transcription string, DECEASED int").repartition(30)
+    seen, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    text_model.train_text_model(notes)
+    assert seen == [1]
