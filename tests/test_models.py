@@ -8,11 +8,11 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from cohortlens.ml import tabular, text_model, treeshap
-from cohortlens.ml.common import few_partitions, spread
+from cohortlens.ml.common import boosting_partitions, few_partitions, spread
 from cohortlens.operators import encoding
 from cohortlens.operators.features import MODEL_INPUTS
 from cohortlens.plans import modeling, scoring
@@ -240,3 +240,18 @@ def test_text_gradients_come_from_few_partitions(spark, monkeypatch):
     monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
     text_model.train_text_model(notes)
     assert seen == [1]
+
+
+def test_boosting_partitions_grow_slower_than_the_rows():
+    assert [boosting_partitions(n) for n in (1, 480, 48_000, 384_000, 2_300_000)] == [1, 2, 4, 5, 12]
+
+
+def test_rounds_start_from_stored_rows(spark, monkeypatch):
+    # Patients made up for this test.
+    rows = spark.range(200).select(F.col("id").cast("string").alias("Id"), (F.col("id") % 2).cast("int").alias("DECEASED"),
+                                   *[F.rand(i).alias(c) for i, c in enumerate(MODEL_INPUTS)])
+    seen, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: seen.append(df) or fit(self, df))
+    tabular.fit_rounds(rows, 1)
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" in plan and "Exchange" not in plan and "InMemory" not in plan
