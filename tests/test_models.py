@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from cohortlens.ml import tabular, text_model, treeshap
@@ -255,3 +255,13 @@ def test_rounds_start_from_stored_rows(spark, monkeypatch):
     tabular.fit_rounds(rows, 1)
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" in plan and "Exchange" not in plan and "InMemory" not in plan
+
+
+def test_forest_is_fitted_to_few_partitions(spark, monkeypatch):
+    # Patients made up for this test.
+    rows = spark.range(6_400).select(F.col("id").cast("string").alias("Id"), (F.col("id") % 2).cast("int").alias("DECEASED"),
+                                     *[F.rand(i).alias(c) for i, c in enumerate(MODEL_INPUTS)])
+    seen, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    tabular.train_forest(rows, trees=1, depth=2)
+    assert seen == [4]
