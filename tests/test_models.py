@@ -8,10 +8,10 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from cohortlens.ml import tabular, text_model, treeshap
+from cohortlens.ml import boosting, tabular, text_model, treeshap
 from cohortlens.ml.common import boosting_partitions, few_partitions, spread
 from cohortlens.operators import encoding
 from cohortlens.operators.features import MODEL_INPUTS
@@ -223,12 +223,10 @@ def test_fits_of_many_passes_use_few_partitions():
 
 def test_many_rows_are_boosted_once(spark, trained, monkeypatch):
     rows = Store(spark, trained[0]).read("model_input").where("fold = 'train'")
-    fitted, fit = [], tabular.fit_rounds
-    monkeypatch.setattr(tabular, "fit_rounds", lambda train, rounds, *more: fitted.append(rounds) or fit(train, rounds, *more))
-    monkeypatch.setattr(tabular, "FIRST_ROUNDS", 2)
-    once, several = (monkeypatch.setattr(tabular, "LONG_FIT_ROWS", limit) or tabular.train_boosted(rows, max_rounds=4)
-                     for limit in (1, 5_000))
-    assert fitted == [4, 2, 4]
+    fitted, fit = [], tabular.boost
+    monkeypatch.setattr(tabular, "boost", lambda df, inputs, fits: fitted.extend(f.rounds for f in fits) or fit(df, inputs, fits))
+    once, several = (tabular.train_boosted(df, max_rounds=4) for df in (rows, rows.repartition(7)))
+    assert fitted == [4, 4]
     assert once[1] == several[1]
 
 
@@ -250,8 +248,8 @@ def test_rounds_start_from_stored_rows(spark, monkeypatch):
     # Patients made up for this test.
     rows = spark.range(200).select(F.col("id").cast("string").alias("Id"), (F.col("id") % 2).cast("int").alias("DECEASED"),
                                    *[F.rand(i).alias(c) for i, c in enumerate(MODEL_INPUTS)])
-    seen, fit = [], GBTClassifier.fit
-    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: seen.append(df) or fit(self, df))
+    seen, fit = [], tabular.boost
+    monkeypatch.setattr(tabular, "boost", lambda df, *more: seen.append(df) or fit(df, *more))
     tabular.fit_rounds(rows, 1)
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" in plan and "Exchange" not in plan and "InMemory" not in plan
@@ -265,3 +263,28 @@ def test_forest_is_fitted_to_few_partitions(spark, monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
     tabular.train_forest(rows, trees=1, depth=2)
     assert seen == [4]
+
+
+def test_passes_serve_all_growing_trees_and_fits(spark, monkeypatch):
+    # Patients made up for this test.
+    rows = spark.range(400).select(F.col("id").cast("string").alias("Id"), (F.col("id") % 3 == 0).cast("int").alias("DECEASED"),
+                                   *[(F.rand(i) + F.col("id") % 3 / 9).alias(c) for i, c in enumerate(MODEL_INPUTS)]).checkpoint()
+    passes, work = [], boosting.RDD.collect
+    monkeypatch.setattr(boosting.RDD, "collect", lambda self: passes.append(self) or work(self))
+    (slow, fast), = tabular.train_boosted_together([rows], [(6, 0.1), (3, 0.1)], max_rounds=12, patience=12)
+    # One pass finds the bins; trees start in 12 passes, the last ends and is judged in 6 more, and one stores scores.
+    assert len(passes) == 1 + 12 + 6 + 1
+    assert all(tabular.auc_of(model, rows) > 0.7 for model, _ in (slow, fast))
+
+
+def test_splits_are_those_of_all_rows():
+    # One feature parts the labels at 3, so the first split of a tree over two partitions is there.
+    fit = boosting.Fit(0, 1, 1, 0.1, 1, 1.0, 1)
+    tree = boosting.new_tree(fit, 0, 0, 2)
+    sums = 0
+    for part in (np.array([[0, 3, 5, 9], [1, 1, 0, 0]], np.uint8), np.array([[2, 4, 3, 7], [0, 1, 0, 1]], np.uint8)):
+        label = (part[0] > 3).astype(float)
+        sums = sums + boosting.level_sums(tree, part, 8 * (0.5 - label), np.full(4, 2.0))
+    boosting.split_level(tree, sums, fit.rate)
+    assert (tree.feature[0], tree.cut[0]) == (0, 3)
+    assert tree.value[1:] == pytest.approx([-0.1 * 16 / 9, 0.1 * 16 / 9])
