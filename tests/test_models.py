@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import functions as F
 
 from cohortlens.ml import boosting, tabular, text_model, treeshap
-from cohortlens.ml.common import boosting_partitions, few_partitions, spread
+from cohortlens.ml.common import StoredPipeline, boosting_partitions, death_probability, few_partitions, spread
 from cohortlens.operators import encoding
 from cohortlens.operators.features import MODEL_INPUTS
 from cohortlens.plans import modeling, scoring
@@ -288,3 +289,19 @@ def test_splits_are_those_of_all_rows():
     boosting.split_level(tree, sums, fit.rate)
     assert (tree.feature[0], tree.cut[0]) == (0, 3)
     assert tree.value[1:] == pytest.approx([-0.1 * 16 / 9, 0.1 * 16 / 9])
+
+
+def test_trees_become_objects_on_request_only(spark, monkeypatch, tmp_path):
+    # Patients made up for this test.
+    rows = spark.range(200).select(F.col("id").cast("string").alias("Id"), (F.col("id") % 2).cast("int").alias("DECEASED"),
+                                   *[F.rand(i).alias(c) for i, c in enumerate(MODEL_INPUTS)]).checkpoint()
+    for name, model in (("boosted", tabular.fit_rounds(rows, 2)), ("forest", tabular.train_forest(rows, trees=2, depth=2))):
+        ensemble, path = model.stages[-1], str(tmp_path / name)
+        assert "trees" not in vars(ensemble)
+        assert len(ensemble.trees) == 2
+        model.write().save(path)
+        expected = death_probability(model, rows).select("Id", "probability").collect()
+        with monkeypatch.context() as patch:
+            patch.setattr(JavaModel, "__init__", lambda *_: pytest.fail("a stage became a Python object"))
+            stored = StoredPipeline(path)
+        assert death_probability(stored, rows).select("Id", "probability").collect() == expected
