@@ -6,12 +6,13 @@ batches and each micro-batch of a request stream.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import service_risk_level
+from cohortlens.ml.common import StoredPipeline
 
 SCORE_COLUMNS = ("request_id", "boosted_probability", "text_probability", "fusion_probability",
                  "risk_level", "survival_probability")
@@ -22,13 +23,13 @@ class RequestScorer:
 
     def __init__(self, boosted_path: str, text_path: str, stacker_path: str,
                  feature_list: list[str]):
-        self.boosted = PipelineModel.load(boosted_path)
-        self.text = PipelineModel.load(text_path)
-        self.stacker = PipelineModel.load(stacker_path)
+        self.boosted = StoredPipeline(boosted_path)
+        self.text = StoredPipeline(text_path)
+        self.stacker = StoredPipeline(stacker_path)
         self.features = list(feature_list)
 
     @staticmethod
-    def _p(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:
+    def _p(model: Transformer, df: DataFrame, out: str) -> DataFrame:
         scored = model.transform(df)
         return scored.select(*df.columns, vector_to_array("probability")[1].alias(out))
 
